@@ -8,6 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from bahi.operators import ledger as lg
 from bahi.operators import statements as st
 from bahi.plans import defaults as d
 from bahi.sources.tables import Books
@@ -85,3 +86,38 @@ def ledger_export(spark, books_dir) -> DataFrame:
 
 def ledger_totals(spark, books_dir) -> DataFrame:
     return st.ledger_totals(_books(spark, books_dir).ledger_entries)
+
+
+# ---------------------------------------------------------------- ledger, settlement, changes
+
+def post_documents(spark, books_dir) -> DataFrame:
+    return lg.post_documents(_books(spark, books_dir))
+
+
+def settle_payments(spark, books_dir) -> DataFrame:
+    return lg.settle_payments(_books(spark, books_dir))
+
+
+def post_payments(spark, books_dir) -> DataFrame:
+    return lg.post_payments(_books(spark, books_dir))
+
+
+def apply_document_changes(spark, books_dir) -> DataFrame:
+    return lg.changed_documents(_books(spark, books_dir))
+
+
+def delete_documents(spark, books_dir) -> DataFrame:
+    return lg.removed_postings(_books(spark, books_dir))
+
+
+def detach_rates(spark, books_dir) -> DataFrame:
+    b = _books(spark, books_dir)
+    return lg.detach_rates(b.tax_transactions, b.tax_rates)
+
+
+def ledger_reconciliation(spark, books_dir) -> DataFrame:
+    return lg.ledger_reconciliation(_books(spark, books_dir))
+
+
+def payment_audit(spark, books_dir) -> DataFrame:
+    return lg.payment_audit(_books(spark, books_dir))
