@@ -73,13 +73,15 @@ def resolve_period(spec: str, as_of: str | dt.date) -> Period:
     return month_start(today), today
 
 
-def month_period(spec: str, as_of: str | dt.date) -> Period:
+def month_period(spec: str, as_of: str | dt.date | None = None) -> Period:
     """``YYYY-MM`` gives that whole month; invalid input the whole month of ``as_of``."""
     match = re.fullmatch(r"(\d{4})-(\d{1,2})", spec or "")
     if match and 1 <= int(match.group(2)) <= 12:
         first = dt.date(int(match.group(1)), int(match.group(2)), 1)
-    else:
+    elif as_of is not None:
         first = month_start(to_date(as_of))
+    else:
+        raise ValueError(f"not a YYYY-MM month: {spec!r}")
     return first, month_end(first)
 
 

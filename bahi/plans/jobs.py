@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from bahi.operators import ledger as lg
 from bahi.operators import statements as st
+from bahi.operators import tax as tx
 from bahi.plans import defaults as d
 from bahi.sources.tables import Books
 
@@ -121,3 +122,87 @@ def ledger_reconciliation(spark, books_dir) -> DataFrame:
 
 def payment_audit(spark, books_dir) -> DataFrame:
     return lg.payment_audit(_books(spark, books_dir))
+
+
+# ---------------------------------------------------------------- tax
+
+def gst_summary(spark, books_dir, start=d.REPORT_START, end=d.REPORT_END) -> DataFrame:
+    return tx.gst_summary(_books(spark, books_dir), start, end)
+
+
+def tax_position(spark, books_dir, start=d.TAX_START, end=d.TAX_END) -> DataFrame:
+    return tx.tax_position(_books(spark, books_dir).tax_transactions, start, end)
+
+
+def filing_status_counts(spark, books_dir, start=d.REPORT_START, end=d.REPORT_END) -> DataFrame:
+    return tx.filing_status_counts(_books(spark, books_dir).tax_filing, start, end)
+
+
+def recent_tax_transactions(spark, books_dir, k=d.TOP_K) -> DataFrame:
+    b = _books(spark, books_dir)
+    return tx.recent_tax_transactions(b.tax_transactions, b.tax_rates, k)
+
+
+def tax_by_rate(spark, books_dir, fy_start=d.FY_START) -> DataFrame:
+    b = _books(spark, books_dir)
+    return tx.tax_by_rate(b.tax_transactions, b.tax_rates, fy_start)
+
+
+def approx_tax_by_rate(spark, books_dir, fy_start=d.FY_START) -> DataFrame:
+    b = _books(spark, books_dir)
+    return tx.tax_by_rate(b.tax_transactions, b.tax_rates, fy_start, approximate=True)
+
+
+def monthly_tax_trend(spark, books_dir, fy_start=d.FY_START) -> DataFrame:
+    return tx.monthly_tax_trend(_books(spark, books_dir).tax_transactions, fy_start)
+
+
+def tax_calendar(spark, books_dir, year=d.CALENDAR_YEAR) -> DataFrame:
+    return tx.tax_calendar(_books(spark, books_dir).tax_transactions, year)
+
+
+def filing_stats(spark, books_dir, fy_start=d.FY_START) -> DataFrame:
+    return tx.filing_stats(_books(spark, books_dir).tax_filing, fy_start)
+
+
+def hsn_summary(spark, books_dir, fy_start=d.FY_START, k=d.TOP_K) -> DataFrame:
+    b = _books(spark, books_dir)
+    return tx.hsn_summary(b.tax_transactions, b.tax_rates, fy_start, k)
+
+
+def gstr1(spark, books_dir, month=d.TAX_MONTH) -> DataFrame:
+    b = _books(spark, books_dir)
+    return tx.gstr1(b.bills, b.tax_transactions, b.tax_rates, month)
+
+
+def gstr2(spark, books_dir, month=d.TAX_MONTH) -> DataFrame:
+    return tx.gstr2(_books(spark, books_dir).billed_purchases, month)
+
+
+def gstr3b(spark, books_dir, month=d.TAX_MONTH) -> DataFrame:
+    b = _books(spark, books_dir)
+    return tx.gstr3b(b.tax_transactions, b.tax_rates, month)
+
+
+def active_rates(spark, books_dir, as_of=d.RUN_DATE) -> DataFrame:
+    return tx.active_rates(_books(spark, books_dir).tax_rates, as_of)
+
+
+def rate_listing(spark, books_dir) -> DataFrame:
+    return tx.rate_listing(_books(spark, books_dir).tax_rates)
+
+
+def pending_filings(spark, books_dir, as_of=d.FILINGS_AS_OF) -> DataFrame:
+    return tx.pending_filings(_books(spark, books_dir).tax_filing, as_of)
+
+
+def overdue_filings(spark, books_dir, as_of=d.FILINGS_AS_OF) -> DataFrame:
+    return tx.overdue_filings(_books(spark, books_dir).tax_filing, as_of)
+
+
+def filing_listing(spark, books_dir, as_of=d.FILINGS_AS_OF) -> DataFrame:
+    return tx.filing_listing(_books(spark, books_dir).tax_filing, as_of)
+
+
+def gst_reconciliation(spark, books_dir) -> DataFrame:
+    return tx.gst_reconciliation(_books(spark, books_dir))
