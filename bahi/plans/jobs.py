@@ -9,6 +9,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from bahi.operators import ledger as lg
+from bahi.operators import operations as op
+from bahi.operators import prepare as pr
 from bahi.operators import statements as st
 from bahi.operators import tax as tx
 from bahi.plans import defaults as d
@@ -206,3 +208,91 @@ def filing_listing(spark, books_dir, as_of=d.FILINGS_AS_OF) -> DataFrame:
 
 def gst_reconciliation(spark, books_dir) -> DataFrame:
     return tx.gst_reconciliation(_books(spark, books_dir))
+
+
+# ---------------------------------------------------------------- preparation and checks
+
+def conform_documents(spark, books_dir) -> DataFrame:
+    return pr.conform_documents(_books(spark, books_dir))
+
+
+def validate_documents(spark, books_dir) -> DataFrame:
+    return pr.validate_documents(_books(spark, books_dir))
+
+
+def check_keys(spark, books_dir) -> DataFrame:
+    return pr.check_keys(_books(spark, books_dir))
+
+
+def payment_terms(spark, books_dir) -> DataFrame:
+    return pr.payment_terms(_books(spark, books_dir))
+
+
+def audit_bill_pricing(spark, books_dir, default_rate=0) -> DataFrame:
+    return pr.audit_bill_pricing(_books(spark, books_dir).bills, default_rate)
+
+
+def price_purchases(spark, books_dir) -> DataFrame:
+    return pr.price_purchases(_books(spark, books_dir).billed_purchases)
+
+
+def prepare_expenses(spark, books_dir, as_of=d.RUN_DATE) -> DataFrame:
+    return pr.prepare_expenses(_books(spark, books_dir).expenses, as_of)
+
+
+def stamp_documents(spark, books_dir) -> DataFrame:
+    return pr.stamp_documents(_books(spark, books_dir))
+
+
+def backfill_totals(spark, books_dir) -> DataFrame:
+    return pr.backfill_totals(_books(spark, books_dir).bills)
+
+
+def backfill_paid(spark, books_dir) -> DataFrame:
+    return pr.backfill_paid(_books(spark, books_dir))
+
+
+def prepare_filings(spark, books_dir) -> DataFrame:
+    return pr.prepare_filings(_books(spark, books_dir).tax_filing)
+
+
+def seed_default_rates(spark, books_dir) -> DataFrame:
+    return pr.seed_default_rates(_books(spark, books_dir).tax_rates)
+
+
+# ---------------------------------------------------------------- operations
+
+def default_listings(spark, books_dir, table_name=d.LISTING_TABLE) -> DataFrame:
+    table = _books(spark, books_dir).table(table_name)
+    return op.default_listing(table, op.LISTING_DATE[table_name])
+
+
+def latest_sales(spark, books_dir, k=d.LATEST_K) -> DataFrame:
+    return op.latest_sales(_books(spark, books_dir), k)
+
+
+def salary_slips(spark, books_dir, business_name=d.BUSINESS_NAME) -> DataFrame:
+    return op.salary_slips(_books(spark, books_dir).salary, business_name)
+
+
+def expense_kpis(spark, books_dir, as_of=d.RUN_DATE) -> DataFrame:
+    return op.expense_kpis(_books(spark, books_dir).expenses, as_of)
+
+
+def expenses_by_category(spark, books_dir) -> DataFrame:
+    return op.expenses_by_category(_books(spark, books_dir).expenses)
+
+
+def expense_categories(spark, books_dir) -> DataFrame:
+    return op.expense_categories(_books(spark, books_dir).expenses)
+
+
+def search_expenses(spark, books_dir, text=d.SEARCH_TEXT, category=d.SEARCH_CATEGORY,
+                    window=d.SEARCH_WINDOW, as_of=d.RUN_DATE) -> DataFrame:
+    return op.search_expenses(_books(spark, books_dir).expenses, text, category, window, as_of)
+
+
+def paginate_expenses(spark, books_dir, page=d.PAGE, size=d.PAGE_SIZE, text=d.SEARCH_TEXT,
+                      category=d.SEARCH_CATEGORY, window=d.SEARCH_WINDOW, as_of=d.RUN_DATE) -> DataFrame:
+    return op.paginate_expenses(_books(spark, books_dir).expenses, page, size, text=text,
+                                category=category, window=window, as_of=as_of)
