@@ -192,7 +192,11 @@ def changed_documents(books, kinds=DOC_KINDS) -> DataFrame:
     Payment terms restart from the payment type (Credit only when exactly
     ``Credit``); a bill's total is its amount plus GST at the new rate.
     """
-    latest = latest_changes(books.document_changes)
+    return resolve_changes(books, latest_changes(books.document_changes), kinds)
+
+
+def resolve_changes(books, latest: DataFrame, kinds=DOC_KINDS) -> DataFrame:
+    """Resolve aggregated changes (see :func:`latest_changes`) against the existing documents."""
     docs = all_documents(books, ["id"], kinds).withColumnRenamed("id", "document_id")
     known = latest.join(docs, ["kind", "document_id"], "left_semi")
     v = F.col("__latest")
