@@ -250,8 +250,8 @@ def prepare_rates(raw: DataFrame) -> DataFrame:
         "id", "name", F.coalesce(F.nullif(F.col("type"), F.lit("")), F.lit("GST")).alias("type"),
         F.col("rate").cast(RATE).alias("rate"), "description",
         F.col("is_active").eqNullSafe(F.lit("on")).alias("is_active"), "hsn_code",
-        F.try_to_date(F.col("effective_from"), F.lit("yyyy-MM-dd")).alias("effective_from"),
-        F.try_to_date(F.nullif(F.trim("effective_to"), F.lit("")), F.lit("yyyy-MM-dd")).alias("effective_to"))
+        F.try_to_date(F.col("effective_from"), "yyyy-MM-dd").alias("effective_from"),
+        F.try_to_date(F.nullif(F.trim("effective_to"), F.lit("")), "yyyy-MM-dd").alias("effective_to"))
 
 
 # The project's default GST rates: (name, type, rate), in seeding order.
