@@ -336,10 +336,10 @@ def payment_audit(books, kinds=DOC_KINDS, chunk_ids: int = 1 << 16) -> DataFrame
     """
     pays = books.payments.select("id", "kind", "document_id", "amount", "paid_at") \
         .withColumn("__block", F.floor(F.col("id") / F.lit(chunk_ids)))
-    per_id = (pays.repartition("__block").groupBy("__block", "id")
-              .agg(F.count(F.lit(1)).alias("__copies"), F.first("kind").alias("kind"),
-                   F.first("document_id").alias("document_id"), F.first("amount").alias("amount"),
-                   F.first("paid_at").alias("paid_at")))
+    # Copies of a payment are identical, so grouping on every column is grouping by id.
+    per_id = (pays.repartition("__block")
+              .groupBy("__block", "id", "kind", "document_id", "amount", "paid_at")
+              .agg(F.count(F.lit(1)).alias("__copies")))
     earlier = Window.partitionBy("__block").orderBy("id").rangeBetween(Window.unboundedPreceding, -1)
     per_id = per_id.withColumn("__max_before", F.max("paid_at").over(earlier))
     blocks = per_id.groupBy("__block").agg(F.max("paid_at").alias("__block_max"))
@@ -388,7 +388,7 @@ def upsert(table: DataFrame, changes: DataFrame, key: str = "id",
 
 def detach_rates(tax_transactions: DataFrame, tax_rates: DataFrame) -> DataFrame:
     """Rate references to removed rates set to NULL, as the rate key does on delete."""
-    tx = tax_transactions.select("id", "tax_rate_id").dropDuplicates(["id"])
+    tx = tax_transactions.select("id", "tax_rate_id").distinct()
     rate_ids = tax_rates.select(F.col("id").alias("__rid")).distinct()
     joined = tx.join(rate_ids, tx["tax_rate_id"] == rate_ids["__rid"], "left")
     dangling = F.col("tax_rate_id").isNotNull() & F.col("__rid").isNull()

@@ -27,9 +27,18 @@ from bahi.functions.text import eq_ci
 from bahi.schemas import FILING_TYPES, MONEY, RATE_TYPES
 
 
-def distinct_facts(tax_transactions: DataFrame) -> DataFrame:
-    """One row per tax fact id (copies of an import batch are identical)."""
-    return tax_transactions.dropDuplicates(["id"])
+FACT_COLUMNS = ["id", "transaction_type", "reference_id", "reference_type", "tax_rate_id",
+                "taxable_amount", "tax_amount", "hsn_code", "date"]
+
+
+def distinct_facts(tax_transactions: DataFrame, columns: list[str] = FACT_COLUMNS) -> DataFrame:
+    """One row per tax fact id.
+
+    Copies of an import batch are identical in every column, so de-duplicating
+    the projected columns keeps one row per id; the projection keeps the scan
+    pruned and the de-duplication a hash aggregate with map-side combine.
+    """
+    return tax_transactions.select(*columns).distinct()
 
 
 def _collected(c: str = "tax_amount") -> Column:
@@ -68,7 +77,7 @@ def gst_summary(books, start, end, whole_end_day: bool = False) -> DataFrame:
 def tax_position(tax_transactions: DataFrame, start, end) -> DataFrame:
     """Collected, paid, liability and row counts of the tax fact in a period."""
     tx = tax_transactions
-    rows = distinct_facts(tx.filter(in_period(tx, "date", start, end)))
+    rows = distinct_facts(tx.filter(in_period(tx, "date", start, end)), ["id", "transaction_type", "tax_amount"])
     out = rows.agg(money(sum0(_collected())).alias("collected"), money(sum0(_paid())).alias("paid"),
                    F.count(_collected()).alias("collected_count"), F.count(_paid()).alias("paid_count"))
     return out.select("collected", "paid", money(F.col("collected") - F.col("paid")).alias("liability"),
@@ -88,7 +97,7 @@ def filing_status_counts(filings: DataFrame, start, end) -> DataFrame:
 
 def recent_tax_transactions(tax_transactions: DataFrame, tax_rates: DataFrame, k: int = 10) -> DataFrame:
     """The ``k`` latest tax rows (ties: higher id first) with their rate's name and value."""
-    top = (distinct_facts(tax_transactions).orderBy(F.col("date").desc_nulls_last(), F.col("id").desc())
+    top = (distinct_facts(tax_transactions, ["id", "transaction_type", "reference_type", "taxable_amount", "tax_amount", "date", "tax_rate_id"]).orderBy(F.col("date").desc_nulls_last(), F.col("id").desc())
            .limit(k))
     joined = top.join(_rates(tax_rates), top["tax_rate_id"] == F.col("__rate_id"), "left")
     return (joined.select("id", "transaction_type", "reference_type", "taxable_amount", "tax_amount",
@@ -106,7 +115,7 @@ def tax_by_rate(tax_transactions: DataFrame, tax_rates: DataFrame, fy_start,
     """
     start, end = fiscal_year_from(fy_start)
     tx = tax_transactions
-    rows = distinct_facts(tx.filter(in_period(tx, "date", start, end)))
+    rows = distinct_facts(tx.filter(in_period(tx, "date", start, end)), ["id", "transaction_type", "reference_id", "tax_rate_id", "tax_amount"])
     joined = rows.join(_rates(tax_rates), rows["tax_rate_id"] == F.col("__rate_id"), "left")
     if approximate:
         def count(c):
@@ -128,7 +137,7 @@ def monthly_tax_trend(tax_transactions: DataFrame, fy_start) -> DataFrame:
     """Collected, paid and liability per month of the year that has tax rows."""
     start, end = fiscal_year_from(fy_start)
     tx = tax_transactions
-    rows = distinct_facts(tx.filter(in_period(tx, "date", start, end)))
+    rows = distinct_facts(tx.filter(in_period(tx, "date", start, end)), ["id", "transaction_type", "tax_amount", "date"])
     out = rows.groupBy(F.trunc("date", "month").alias("__m")).agg(
         money(sum0(_collected())).alias("collected"), money(sum0(_paid())).alias("paid"))
     return out.select(month_key(F.col("__m")).alias("month"),
@@ -139,7 +148,7 @@ def monthly_tax_trend(tax_transactions: DataFrame, fy_start) -> DataFrame:
 def tax_calendar(tax_transactions: DataFrame, year: int) -> DataFrame:
     """Twelve rows, January to December, zero-filled."""
     tx = tax_transactions
-    rows = distinct_facts(tx.filter(in_period(tx, "date", dt.date(year, 1, 1), dt.date(year, 12, 31))))
+    rows = distinct_facts(tx.filter(in_period(tx, "date", dt.date(year, 1, 1), dt.date(year, 12, 31))), ["id", "transaction_type", "tax_amount", "date"])
     agg = rows.groupBy(F.month("date").alias("month")).agg(
         sum0(_collected()).alias("c"), sum0(_paid()).alias("p"))
     spark = tax_transactions.sparkSession
@@ -168,7 +177,7 @@ def hsn_summary(tax_transactions: DataFrame, tax_rates: DataFrame, fy_start, k:
     """Top ``k`` (goods code, rate) groups of a financial year by taxable value."""
     start, end = fiscal_year_from(fy_start)
     tx = tax_transactions
-    rows = distinct_facts(tx.filter(in_period(tx, "date", start, end) & F.col("hsn_code").isNotNull()))
+    rows = distinct_facts(tx.filter(in_period(tx, "date", start, end) & F.col("hsn_code").isNotNull()), ["id", "hsn_code", "tax_rate_id", "taxable_amount", "tax_amount"])
     joined = rows.join(_rates(tax_rates), rows["tax_rate_id"] == F.col("__rate_id"), "left")
     out = joined.groupBy("hsn_code", "tax_rate").agg(
         money(sum0("taxable_amount")).alias("total_taxable"), money(sum0("tax_amount")).alias("total_tax"),
@@ -206,9 +215,11 @@ def gstr1(bills: DataFrame, tax_transactions: DataFrame, tax_rates: DataFrame, m
     """
     start, end = month_period(month, as_of)
     month_bills = bills.filter(on_days(bills, "date", start, end))
-    facts = distinct_facts(tax_transactions.filter(F.col("reference_type") == "Bill")).select(
+    facts = tax_transactions.filter(F.col("reference_type") == "Bill").select(
         F.col("id").alias("tax_transaction_id"), F.col("reference_id").alias("__ref"), "tax_rate_id")
-    with_tax = month_bills.join(facts, month_bills["id"] == F.col("__ref"), "left")
+    # Join first, then drop repeated fact copies: only facts of the month's bills are shuffled.
+    with_tax = month_bills.join(facts, month_bills["id"] == F.col("__ref"), "left").dropDuplicates(
+        ["id", "tax_transaction_id"])
     joined = with_tax.join(_rates(tax_rates), F.col("tax_rate_id") == F.col("__rate_id"), "left")
     gstin = F.when(F.upper("customer_number").contains("GSTIN"), F.col("customer_number")).otherwise(F.lit(""))
     return joined.select(
@@ -240,7 +251,7 @@ def gstr3b(tax_transactions: DataFrame, tax_rates: DataFrame, month: str, as_of=
     ``TOTAL`` and ``NET TAX PAYABLE`` (outward less inward tax), present even with no data."""
     start, end = month_period(month, as_of)
     tx = tax_transactions
-    rows = distinct_facts(tx.filter(in_period(tx, "date", start, end)))
+    rows = distinct_facts(tx.filter(in_period(tx, "date", start, end)), ["id", "transaction_type", "tax_rate_id", "taxable_amount", "tax_amount"])
     joined = rows.join(_rates(tax_rates), rows["tax_rate_id"] == F.col("__rate_id"), "left")
     groups = joined.groupBy("tax_rate").agg(
         sum0(_collected("taxable_amount")).alias("outward_taxable"),
@@ -344,7 +355,7 @@ def gst_reconciliation(books) -> DataFrame:
             month_key(day).alias("month"), dc.cast(exact).alias("dc"), dp.cast(exact).alias("dp"),
             fc.cast(exact).alias("fc"), fp.cast(exact).alias("fp"))
 
-    facts = distinct_facts(books.tax_transactions)
+    facts = distinct_facts(books.tax_transactions, ["id", "transaction_type", "tax_amount", "date"])
     union = (arm(bills, F.to_date("date"), dc=F.col("gst_amount"))
              .unionByName(arm(bp, F.col("date"), dp=pct_of(F.col("amount"), F.col("gst_percentage"))))
              .unionByName(arm(facts, F.col("date"), fc=_collected(), fp=_paid())))
