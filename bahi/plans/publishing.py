@@ -105,7 +105,7 @@ def report_download(spark: SparkSession, books_dir: str, name: str = "income_sta
         written = store.read(table, version, fmt="json")
         return written.agg(F.count(F.lit(1)).alias("rows_written")).select(
             F.lit(name).alias("report_name"), "rows_written")
-    export_csv(store, frame, table, version)
+    export_csv(store, frame, table, version, timestamp_format="yyyy-MM-dd")
     return _written(store, "report_name", [(name, table, version)])
 
 
