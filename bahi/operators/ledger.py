@@ -361,6 +361,31 @@ def payment_audit(books, kinds=DOC_KINDS, chunk_ids: int = 1 << 16) -> DataFrame
 
 # ---------------------------------------------------------------- generic table changes
 
+def append_rows(table: DataFrame, rows: DataFrame, order: list[Column], key: str = "id",
+                stamp_col: str | None = "created_at", stamp=None) -> DataFrame:
+    """``table`` with ``rows`` inserted under ascending ids above its maximum, in ``order``.
+
+    Columns ``rows`` lacks are NULL; ``stamp_col`` is set to ``stamp`` (a literal
+    entry time) where the row has none.
+    """
+    cols = table.columns
+    fill = [F.col(c) if c in rows.columns else F.lit(None).cast(table.schema[c].dataType).alias(c)
+            for c in cols if c != key]
+    new = rows.select(*fill)
+    if stamp_col and stamp_col in cols and stamp is not None:
+        new = new.withColumn(stamp_col, F.coalesce(F.col(stamp_col), F.lit(stamp).cast(
+            table.schema[stamp_col].dataType)))
+    added = assign_ids(table, new, order, id_col=key)
+    return table.unionByName(added.select(*cols))
+
+
+def lookup(table: DataFrame, keys, key: str = "id") -> DataFrame:
+    """Rows of ``table`` with the given keys: a literal list, or a frame of keys (semi-join)."""
+    if isinstance(keys, DataFrame):
+        return table.join(keys.select(key).distinct(), key, "left_semi")
+    return table.filter(F.col(key).isin(list(keys)))
+
+
 def delete_rows(table: DataFrame, keys: DataFrame, key: str = "id") -> DataFrame:
     """Rows of ``table`` whose key is not in ``keys``; no cascade."""
     return table.join(keys.select(key).distinct(), key, "left_anti")

@@ -118,9 +118,19 @@ LISTING_DATE = {"bills": "date", "non_billed_sales": "date", "billed_purchases":
                 "purchases": "date", "ledger_entries": "date", "expenses": "date", "salary": "date"}
 
 
-def default_listing(table: DataFrame, date_col: str = "date") -> DataFrame:
-    """Every row with its list position: business date descending (NULL last), then id descending."""
-    rows = table.select("id", F.col(date_col).cast(T.TimestampNTZType()).alias("listed_at"))
+# Tables listed by another column (newest first), or by id alone (None).
+LISTING_OTHER = {"stock": None, "employees": None, "employee_targets": "created_at"}
+
+
+def default_listing(table: DataFrame, date_col: str | None = "date") -> DataFrame:
+    """Every row with its list position: ``date_col`` descending (NULL last), then id descending.
+
+    With no date column (stock, staff) rows are listed by id descending and
+    ``listed_at`` is NULL.
+    """
+    listed = (F.col(date_col).cast(T.TimestampNTZType()) if date_col
+              else F.lit(None).cast(T.TimestampNTZType()))
+    rows = table.select("id", listed.alias("listed_at"))
     out = number_rows(rows, [F.col("listed_at").desc_nulls_last(), F.col("id").desc()])
     return out.orderBy("position")
 

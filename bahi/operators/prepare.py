@@ -262,16 +262,26 @@ DEFAULT_RATES = [
 DEFAULT_RATES_FROM = "2025-01-01"
 
 
-def seed_default_rates(tax_rates: DataFrame, defaults=DEFAULT_RATES, effective_from=DEFAULT_RATES_FROM) -> DataFrame:
+def seed_default_rates(tax_rates: DataFrame, defaults=DEFAULT_RATES, effective_from=DEFAULT_RATES_FROM,
+                       mode: str = "missing") -> DataFrame:
     """Existing rates (seeded false) plus each default whose (name, type) is missing,
-    compared ignoring case and accents, with ids above the current maximum."""
+    compared ignoring case and accents, with ids above the current maximum.
+
+    With ``mode="empty"`` the defaults are added only when the table has no rows at all.
+    """
     spark = tax_rates.sparkSession
     seed = spark.createDataFrame(
         [(i, n, t, Decimal(r)) for i, (n, t, r) in enumerate(defaults)],
         "__ord int, name string, type string, rate decimal(10,2)")
     have = tax_rates.select(ci_ai("name").alias("__n"), ci_ai("type").alias("__t")).distinct()
-    missing = seed.join(have, (ci_ai(seed["name"]) == F.col("__n")) & (ci_ai(seed["type"]) == F.col("__t")),
-                        "left_anti")
+    if mode == "empty":
+        rows_now = tax_rates.select(F.count(F.lit(1))).scalar()
+        missing = seed.filter(rows_now == 0)
+    elif mode == "missing":
+        missing = seed.join(have, (ci_ai(seed["name"]) == F.col("__n")) & (ci_ai(seed["type"]) == F.col("__t")),
+                            "left_anti")
+    else:
+        raise ValueError(f"unknown seeding mode {mode!r}")
     from bahi.functions.numbering import assign_ids
     added = assign_ids(tax_rates, missing, [F.col("__ord")])
     existing = tax_rates.select("id", "name", "type", "rate", "is_active", "effective_from",

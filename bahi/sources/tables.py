@@ -88,3 +88,18 @@ class Books:
     def from_frames(cls, spark: SparkSession, **frames: DataFrame) -> "Books":
         """Books made of in-memory frames, as tests and streams supply them."""
         return cls(spark, "", overrides=frames)
+
+
+def read_jdbc(spark: SparkSession, url: str, table: str, name: str, lower_id: int, upper_id: int,
+              partitions: int, properties: dict | None = None) -> DataFrame:
+    """Scan a book table from a database in ``partitions`` parallel id ranges, cast to its schema."""
+    df = spark.read.jdbc(url, table, column="id", lowerBound=lower_id, upperBound=upper_id,
+                         numPartitions=partitions, properties=properties or {})
+    schema = SCHEMAS[name]
+    return df.select(*[df[f.name].cast(f.dataType).alias(f.name) for f in schema.fields])
+
+
+def write_jdbc(df: DataFrame, url: str, table: str, mode: str = "append",
+               properties: dict | None = None) -> None:
+    """Write rows to a database table (one connection per task)."""
+    df.write.jdbc(url, table, mode=mode, properties=properties or {})

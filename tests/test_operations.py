@@ -3,6 +3,8 @@
 import os
 from decimal import Decimal
 
+from pyspark.sql import functions as F
+
 from bahi.operators import operations as op
 from bahi.plans import jobs
 from tests.books import table
@@ -59,3 +61,27 @@ def test_stock_names_fold(spark):
     assert got == {"Widget": 5, "widget ": 4, "Gear": None}
     (totals,) = op.stock_totals(stock).collect()
     assert (totals["distinct_items"], totals["total_quantity"]) == (3, 9)
+
+
+def test_seeding_modes_and_append(spark):
+    from bahi.operators import ledger as lg
+    from bahi.operators import prepare as pr
+    rates = table(spark, "tax_rates", [{"id": 4, "name": "gst 18%", "type": "GST", "rate": Decimal("18.00"),
+                                        "is_active": True}])
+    seeded = pr.seed_default_rates(rates).filter("seeded").orderBy("id").collect()
+    assert [(r["id"], r["name"]) for r in seeded][:2] == [(5, "GST 5%"), (6, "GST 12%")]
+    assert "GST 18%" not in [r["name"] for r in seeded] and len(seeded) == 6
+    assert pr.seed_default_rates(rates, mode="empty").filter("seeded").count() == 0
+    empty = table(spark, "tax_rates", [])
+    assert pr.seed_default_rates(empty, mode="empty").filter("seeded").count() == 7
+    salary = table(spark, "salary", [{"id": 10, "employee_name": "Ravi", "amount": Decimal("5.00")}])
+    new = spark.createDataFrame([("Uma", Decimal("7.00"))], "employee_name string, amount decimal(18,2)")
+    out = lg.append_rows(salary, new, [F.col("employee_name")], stamp_col=None).orderBy("id").collect()
+    assert [(r["id"], r["employee_name"]) for r in out] == [(10, "Ravi"), (11, "Uma")]
+    assert [r["id"] for r in lg.lookup(salary, [10, 99]).collect()] == [10]
+
+
+def test_listing_without_date(spark):
+    stock = spark.createDataFrame([(3, "a"), (9, "b"), (5, "c")], "id bigint, item_name string")
+    got = [(r["id"], r["position"]) for r in op.default_listing(stock, None).collect()]
+    assert got == [(9, 1), (5, 2), (3, 3)]
