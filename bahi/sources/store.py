@@ -2,7 +2,7 @@
 
 A table version lives at ``{root}/{table}/version={key}/attempt={uuid}``.
 An attempt counts once Spark has committed it, and it is then recorded in a
-small commit log (``{root}/_commits``, appended as JSON). A rerun with the
+small commit log (``{root}/_commits``, one JSON record folder per commit). A rerun with the
 same key finds the commit and writes nothing; a restart after a stop
 writes a fresh attempt beside the unfinished one, which nothing reads.
 The store never deletes or overwrites a folder, so a version can never
@@ -16,6 +16,7 @@ from __future__ import annotations
 
 import hashlib
 import uuid
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -50,7 +51,7 @@ class TableStore:
         if self._known is None:
             self._known = {}
             try:
-                rows = self.spark.read.schema(COMMIT_SCHEMA).json(f"{self.root}/_commits").collect()
+                rows = self.spark.read.schema(COMMIT_SCHEMA).json(f"{self.root}/_commits/*").collect()
             except AnalysisException:
                 rows = []
             for r in sorted(rows, key=lambda r: r["path"], reverse=True):
@@ -88,11 +89,24 @@ class TableStore:
         if partition_by:
             writer = writer.partitionBy(partition_by)
         writer.save(path)
+        # One folder per commit record: concurrent writers never share an output folder.
         entry = self.spark.createDataFrame([(table, version, path)], COMMIT_SCHEMA)
-        entry.coalesce(1).write.mode("append").json(f"{self.root}/_commits")
+        entry.coalesce(1).write.mode("errorifexists").json(f"{self.root}/_commits/{uuid.uuid4().hex}")
         self._log()[(table, version)] = path
         return path
 
+    def write_many(self, writes: list[tuple], parallel: int = 4) -> list[str]:
+        """Write several independent versions at once: ``(df, table, version, partition_by)`` each.
+
+        Spark runs jobs submitted from several driver threads side by side, so
+        small writes overlap instead of leaving executors idle between them.
+        """
+        self._log()
+        with ThreadPoolExecutor(max_workers=parallel) as pool:
+            futures = [pool.submit(self.write, df, table, version, partition_by)
+                       for df, table, version, partition_by in writes]
+            return [f.result() for f in futures]
+
     def read(self, table: str, version: str, fmt: str = "parquet", schema=None,
              options: dict | None = None) -> DataFrame:
         path = self.committed(table, version)
