@@ -18,7 +18,7 @@ from bahi.operators.documents import (
 from bahi.schemas import DOC_KINDS, DOC_TABLE, MONEY, PCT
 
 
-def _by_kind(kind_col: Column, mapping: dict[str, str]) -> Column:
+def by_kind(kind_col: Column, mapping: dict[str, str]) -> Column:
     out = None
     for key, value in mapping.items():
         out = (F.when(kind_col == key, F.lit(value)) if out is None
@@ -41,7 +41,7 @@ def post_documents(books, kinds=DOC_KINDS) -> DataFrame:
             .select(F.col("kind").alias("reference_type"), F.col("id").alias("reference_id"),
                     F.col("business_time").alias("date"),
                     money("posting_amount").alias("amount"),
-                    _by_kind(F.col("kind"), POSTING_SIDE).alias("transaction_type"),
+                    by_kind(F.col("kind"), POSTING_SIDE).alias("transaction_type"),
                     F.col("posting_description").alias("description")))
 
 
@@ -100,7 +100,7 @@ def payment_totals(payments: DataFrame) -> DataFrame:
         F.sum("__n").alias("payment_count"))
 
 
-def _settled_terms(target: Column, start: Column, total: Column, max_prefix: Column):
+def settled_terms(target: Column, start: Column, total: Column, max_prefix: Column):
     t = F.coalesce(target, F.lit(0))
     p0 = F.coalesce(start, F.lit(0))
     paid = money(total + F.least(p0, t - max_prefix))
@@ -128,7 +128,7 @@ def settle_payments(books, kinds=DOC_KINDS, settle_gross: bool = False) -> DataF
             F.col("kind") == "billed_purchase",
             round_money(gross(F.col("settlement_amount"), rate))).otherwise(F.col("settlement_amount")))
     joined = totals.join(docs.withColumnRenamed("id", "document_id"), ["kind", "document_id"])
-    paid, status, ptype = _settled_terms(F.col("settlement_amount"), F.col("paid_amount"),
+    paid, status, ptype = settled_terms(F.col("settlement_amount"), F.col("paid_amount"),
                                          F.col("paid_sum"), F.col("max_prefix"))
     return joined.select("kind", "document_id", paid.alias("paid_amount"),
                          status.alias("payment_status"), ptype.alias("payment_type"))
@@ -156,11 +156,11 @@ def post_payments(books, kinds=DOC_KINDS) -> DataFrame:
             .repartition("kind", "document_id").dropDuplicates())
     docs = all_documents(books, ["id"], kinds).withColumnRenamed("id", "document_id")
     known = pays.join(docs, ["kind", "document_id"], "left_semi")
-    side = _by_kind(F.col("kind"), POSTING_SIDE)
-    noun = _by_kind(F.col("kind"), PAYMENT_NOUN)
+    side = by_kind(F.col("kind"), POSTING_SIDE)
+    noun = by_kind(F.col("kind"), PAYMENT_NOUN)
     return known.select(
         F.col("id").alias("payment_id"),
-        _by_kind(F.col("kind"), PAYMENT_REFERENCE).alias("reference_type"),
+        by_kind(F.col("kind"), PAYMENT_REFERENCE).alias("reference_type"),
         F.col("document_id").alias("reference_id"), F.col("paid_at").alias("date"), "amount",
         side.alias("transaction_type"),
         F.concat(F.lit("Partial payment for "), noun, F.lit(" #"),

@@ -40,6 +40,14 @@ def distinct_facts(tax_transactions: DataFrame, columns: list[str] = FACT_COLUMN
     """
     return tax_transactions.select(*columns).distinct()
 
+# Columns each query needs from the tax fact (de-duplication keeps only these).
+_AMOUNTS = ["id", "transaction_type", "tax_amount"]
+_LISTED = ["id", "transaction_type", "reference_type", "taxable_amount", "tax_amount", "date", "tax_rate_id"]
+_BY_RATE = ["id", "transaction_type", "reference_id", "tax_rate_id", "tax_amount"]
+_BY_MONTH = ["id", "transaction_type", "tax_amount", "date"]
+_BY_CODE = ["id", "hsn_code", "tax_rate_id", "taxable_amount", "tax_amount"]
+_RETURN = ["id", "transaction_type", "tax_rate_id", "taxable_amount", "tax_amount"]
+
 
 def _collected(c: str = "tax_amount") -> Column:
     return F.when(eq_ci("transaction_type", "Collected"), F.col(c))
@@ -77,7 +85,7 @@ def gst_summary(books, start, end, whole_end_day: bool = False) -> DataFrame:
 def tax_position(tax_transactions: DataFrame, start, end) -> DataFrame:
     """Collected, paid, liability and row counts of the tax fact in a period."""
     tx = tax_transactions
-    rows = distinct_facts(tx.filter(in_period(tx, "date", start, end)), ["id", "transaction_type", "tax_amount"])
+    rows = distinct_facts(tx.filter(in_period(tx, "date", start, end)), _AMOUNTS)
     out = rows.agg(money(sum0(_collected())).alias("collected"), money(sum0(_paid())).alias("paid"),
                    F.count(_collected()).alias("collected_count"), F.count(_paid()).alias("paid_count"))
     return out.select("collected", "paid", money(F.col("collected") - F.col("paid")).alias("liability"),
@@ -97,8 +105,8 @@ def filing_status_counts(filings: DataFrame, start, end) -> DataFrame:
 
 def recent_tax_transactions(tax_transactions: DataFrame, tax_rates: DataFrame, k: int = 10) -> DataFrame:
     """The ``k`` latest tax rows (ties: higher id first) with their rate's name and value."""
-    top = (distinct_facts(tax_transactions, ["id", "transaction_type", "reference_type", "taxable_amount", "tax_amount", "date", "tax_rate_id"]).orderBy(F.col("date").desc_nulls_last(), F.col("id").desc())
-           .limit(k))
+    top = (distinct_facts(tax_transactions, _LISTED)
+           .orderBy(F.col("date").desc_nulls_last(), F.col("id").desc()).limit(k))
     joined = top.join(_rates(tax_rates), top["tax_rate_id"] == F.col("__rate_id"), "left")
     return (joined.select("id", "transaction_type", "reference_type", "taxable_amount", "tax_amount",
                           "date", "tax_name", "tax_rate")
@@ -115,7 +123,7 @@ def tax_by_rate(tax_transactions: DataFrame, tax_rates: DataFrame, fy_start,
     """
     start, end = fiscal_year_from(fy_start)
     tx = tax_transactions
-    rows = distinct_facts(tx.filter(in_period(tx, "date", start, end)), ["id", "transaction_type", "reference_id", "tax_rate_id", "tax_amount"])
+    rows = distinct_facts(tx.filter(in_period(tx, "date", start, end)), _BY_RATE)
     joined = rows.join(_rates(tax_rates), rows["tax_rate_id"] == F.col("__rate_id"), "left")
     if approximate:
         def count(c):
@@ -137,7 +145,7 @@ def monthly_tax_trend(tax_transactions: DataFrame, fy_start) -> DataFrame:
     """Collected, paid and liability per month of the year that has tax rows."""
     start, end = fiscal_year_from(fy_start)
     tx = tax_transactions
-    rows = distinct_facts(tx.filter(in_period(tx, "date", start, end)), ["id", "transaction_type", "tax_amount", "date"])
+    rows = distinct_facts(tx.filter(in_period(tx, "date", start, end)), _BY_MONTH)
     out = rows.groupBy(F.trunc("date", "month").alias("__m")).agg(
         money(sum0(_collected())).alias("collected"), money(sum0(_paid())).alias("paid"))
     return out.select(month_key(F.col("__m")).alias("month"),
@@ -148,7 +156,8 @@ def monthly_tax_trend(tax_transactions: DataFrame, fy_start) -> DataFrame:
 def tax_calendar(tax_transactions: DataFrame, year: int) -> DataFrame:
     """Twelve rows, January to December, zero-filled."""
     tx = tax_transactions
-    rows = distinct_facts(tx.filter(in_period(tx, "date", dt.date(year, 1, 1), dt.date(year, 12, 31))), ["id", "transaction_type", "tax_amount", "date"])
+    in_year = in_period(tx, "date", dt.date(year, 1, 1), dt.date(year, 12, 31))
+    rows = distinct_facts(tx.filter(in_year), _BY_MONTH)
     agg = rows.groupBy(F.month("date").alias("month")).agg(
         sum0(_collected()).alias("c"), sum0(_paid()).alias("p"))
     spark = tax_transactions.sparkSession
@@ -177,7 +186,8 @@ def hsn_summary(tax_transactions: DataFrame, tax_rates: DataFrame, fy_start, k:
     """Top ``k`` (goods code, rate) groups of a financial year by taxable value."""
     start, end = fiscal_year_from(fy_start)
     tx = tax_transactions
-    rows = distinct_facts(tx.filter(in_period(tx, "date", start, end) & F.col("hsn_code").isNotNull()), ["id", "hsn_code", "tax_rate_id", "taxable_amount", "tax_amount"])
+    coded = in_period(tx, "date", start, end) & F.col("hsn_code").isNotNull()
+    rows = distinct_facts(tx.filter(coded), _BY_CODE)
     joined = rows.join(_rates(tax_rates), rows["tax_rate_id"] == F.col("__rate_id"), "left")
     out = joined.groupBy("hsn_code", "tax_rate").agg(
         money(sum0("taxable_amount")).alias("total_taxable"), money(sum0("tax_amount")).alias("total_tax"),
@@ -251,7 +261,7 @@ def gstr3b(tax_transactions: DataFrame, tax_rates: DataFrame, month: str, as_of=
     ``TOTAL`` and ``NET TAX PAYABLE`` (outward less inward tax), present even with no data."""
     start, end = month_period(month, as_of)
     tx = tax_transactions
-    rows = distinct_facts(tx.filter(in_period(tx, "date", start, end)), ["id", "transaction_type", "tax_rate_id", "taxable_amount", "tax_amount"])
+    rows = distinct_facts(tx.filter(in_period(tx, "date", start, end)), _RETURN)
     joined = rows.join(_rates(tax_rates), rows["tax_rate_id"] == F.col("__rate_id"), "left")
     groups = joined.groupBy("tax_rate").agg(
         sum0(_collected("taxable_amount")).alias("outward_taxable"),
@@ -355,7 +365,7 @@ def gst_reconciliation(books) -> DataFrame:
             month_key(day).alias("month"), dc.cast(exact).alias("dc"), dp.cast(exact).alias("dp"),
             fc.cast(exact).alias("fc"), fp.cast(exact).alias("fp"))
 
-    facts = distinct_facts(books.tax_transactions, ["id", "transaction_type", "tax_amount", "date"])
+    facts = distinct_facts(books.tax_transactions, _BY_MONTH)
     union = (arm(bills, F.to_date("date"), dc=F.col("gst_amount"))
              .unionByName(arm(bp, F.col("date"), dp=pct_of(F.col("amount"), F.col("gst_percentage"))))
              .unionByName(arm(facts, F.col("date"), fc=_collected(), fp=_paid())))

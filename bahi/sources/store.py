@@ -118,3 +118,13 @@ class TableStore:
         for k, v in (options or {}).items():
             reader = reader.option(k, v)
         return reader.load(path)
+
+    def read_all(self, table: str) -> DataFrame | None:
+        """Every committed version of a table, unioned (None when there is none)."""
+        frames = [self.read(table, v) for v in self.versions(table)]
+        if not frames:
+            return None
+        out = frames[0]
+        for f in frames[1:]:
+            out = out.unionByName(f)
+        return out

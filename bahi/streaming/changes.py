@@ -17,7 +17,6 @@ from pyspark.sql import functions as F
 from bahi.operators import ledger as lg
 from bahi.schemas import DOC_KINDS, DOC_TABLE
 from bahi.sources.store import TableStore
-from bahi.streaming.settlement import _read_versions
 from bahi.streaming.sources import read_stream
 
 
@@ -58,7 +57,7 @@ def run_changes(spark: SparkSession, books, changes_path: str, folder: str,
 
 def current_changes(spark: SparkSession, folder: str) -> DataFrame:
     """The latest resolved change of every changed document."""
-    deltas = _read_versions(TableStore(spark, folder), "changed_documents")
+    deltas = TableStore(spark, folder).read_all("changed_documents")
     if deltas is None:
         raise FileNotFoundError(f"no processed changes under {folder}")
     latest = Window.partitionBy("kind", "document_id").orderBy(F.col("batch_id").desc())

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from bahi.functions.money import money
 from bahi.operators.documents import POSTING_SIDE, kind_frame
-from bahi.operators.ledger import _by_kind
+from bahi.operators.ledger import by_kind
 from bahi.schemas import DOC_TABLE
 from bahi.streaming.sources import read_stream
 
@@ -28,7 +28,7 @@ def postings_stream(spark: SparkSession, sources: dict[str, str], max_files: int
     return (out.filter(F.col("posting_amount").isNotNull() & F.col("business_time").isNotNull())
             .select(F.col("kind").alias("reference_type"), F.col("id").alias("reference_id"),
                     F.col("business_time").alias("date"), money("posting_amount").alias("amount"),
-                    _by_kind(F.col("kind"), POSTING_SIDE).alias("transaction_type"),
+                    by_kind(F.col("kind"), POSTING_SIDE).alias("transaction_type"),
                     F.col("posting_description").alias("description")))
 
 

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from bahi.operators.documents import all_documents
-from bahi.operators.ledger import _settled_terms, payment_totals
+from bahi.operators.ledger import settled_terms, payment_totals
 from bahi.schemas import DOC_KINDS
 from bahi.sources.store import TableStore
 from bahi.streaming.sources import read_stream
@@ -24,16 +24,6 @@ from bahi.streaming.sources import read_stream
 SETTLED = ["kind", "document_id", "paid_amount", "payment_status", "payment_type"]
 
 
-def _read_versions(store: TableStore, table: str) -> DataFrame | None:
-    frames = [store.read(table, v) for v in store.versions(table)]
-    if not frames:
-        return None
-    out = frames[0]
-    for f in frames[1:]:
-        out = out.unionByName(f)
-    return out
-
-
 def run_settlement(spark: SparkSession, books, payments_path: str, folder: str, buckets: int = 64,
                    max_files: int | None = None, available_now: bool = True, kinds=DOC_KINDS):
     """Start the settlement stream; ``books`` supplies the (static) document tables."""
@@ -50,12 +40,12 @@ def run_settlement(spark: SparkSession, books, payments_path: str, folder: str,
         if store.committed("settlement", version):
             return
         touched = logged.select("kind", "document_id", "bucket").distinct()
-        history = _read_versions(store, "payment_log")
+        history = store.read_all("payment_log")
         mine = history.join(F.broadcast(touched.select("bucket").distinct()), "bucket", "left_semi") \
             .join(touched.drop("bucket"), ["kind", "document_id"], "left_semi")
         totals = payment_totals(mine.select(*cols))
         joined = totals.join(docs, ["kind", "document_id"])
-        paid, status, ptype = _settled_terms(F.col("settlement_amount"), F.col("paid_amount"),
+        paid, status, ptype = settled_terms(F.col("settlement_amount"), F.col("paid_amount"),
                                              F.col("paid_sum"), F.col("max_prefix"))
         delta = joined.select("kind", "document_id", paid.alias("paid_amount"),
                               status.alias("payment_status"), ptype.alias("payment_type"),
@@ -71,7 +61,7 @@ def run_settlement(spark: SparkSession, books, payments_path: str, folder: str,
 def current_settlement(spark: SparkSession, folder: str) -> DataFrame:
     """The latest settled terms of every document the stream has seen payments for."""
     store = TableStore(spark, folder)
-    deltas = _read_versions(store, "settlement")
+    deltas = store.read_all("settlement")
     if deltas is None:
         return spark.createDataFrame([], "kind string, document_id bigint, paid_amount decimal(18,2), "
                                          "payment_status string, payment_type string")
