@@ -12,7 +12,7 @@ TAX_START = "2025-03-01"  # period of the tax position
 TAX_END = "2025-03-31"
 FY_START = "2024-04-01"  # financial year of the tax analytics
 CALENDAR_YEAR = 2024  # year of the tax calendar
-FILINGS_AS_OF = "2025-09-01"  # date the filing lists are judged against
+FILINGS_AS_OF = "2025-09-01"  # date pending and overdue filings are measured from
 BUSINESS_NAME = "Example Traders"
 TOP_K = 10
 LATEST_K = 5

@@ -44,6 +44,7 @@ def test_budget_listing_orders_versions(spark):
 
 
 def test_salary_slip_text(spark):
+    # The employee is made up for the test.
     salary = table(spark, "salary", [{"id": 7, "employee_name": "Meena", "amount": Decimal("12000.5")},
                                      {"id": 8}])
     slips = {r["id"]: r for r in op.salary_slips(salary, "Example Traders").collect()}
@@ -74,6 +75,7 @@ def test_seeding_modes_and_append(spark):
     assert pr.seed_default_rates(rates, mode="empty").filter("seeded").count() == 0
     empty = table(spark, "tax_rates", [])
     assert pr.seed_default_rates(empty, mode="empty").filter("seeded").count() == 7
+    # Staff names are made up for the test.
     salary = table(spark, "salary", [{"id": 10, "employee_name": "Ravi", "amount": Decimal("5.00")}])
     new = spark.createDataFrame([("Uma", Decimal("7.00"))], "employee_name string, amount decimal(18,2)")
     out = lg.append_rows(salary, new, [F.col("employee_name")], stamp_col=None).orderBy("id").collect()

@@ -14,6 +14,7 @@ T0 = dt.datetime(2025, 4, 1, 10, 0)
 
 
 def _credit_bill(total="100.00", paid=None):
+    # The customer is made up for the test.
     return {"id": 1, "customer_name": "Asha Traders", "date": T0, "basic_amount": D(total),
             "total_amount": D(total), "gst_percentage": D("0.00"), "gst_amount": D("0.00"),
             "payment_type": "Credit", "payment_status": "Pending", "paid_amount": paid}
