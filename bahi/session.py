@@ -34,7 +34,10 @@ def shared_dir(spark: SparkSession) -> str:
     It is the session's checkpoint folder (``spark.checkpoint.dir`` or
     ``SparkContext.setCheckpointDir``); without one, the SQL warehouse folder.
     """
-    folder = spark.sparkContext.getCheckpointDir()
+    try:
+        folder = spark.sparkContext.getCheckpointDir()
+    except Exception:  # sessions without a local SparkContext (Spark Connect) expose only the conf
+        folder = None
     if not folder:
         folder = spark.conf.get("spark.checkpoint.dir", None)
     if not folder:

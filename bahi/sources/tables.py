@@ -89,6 +89,18 @@ class Books:
         """Books made of in-memory frames, as tests and streams supply them."""
         return cls(spark, "", overrides=frames)
 
+    @classmethod
+    def from_store(cls, store, version: str, fallback: "Books | None" = None) -> "Books":
+        """Books made of the tables one job wrote to a table store under ``version``.
+
+        Tables that version does not hold come from ``fallback`` when given.
+        """
+        frames = {name: store.read(name, version).select(*SCHEMAS[name].fieldNames())
+                  for name in SCHEMAS if store.committed(name, version)}
+        if fallback is not None:
+            return fallback.replace(**frames)
+        return cls.from_frames(store.spark, **frames)
+
 
 def read_jdbc(spark: SparkSession, url: str, table: str, name: str, lower_id: int, upper_id: int,
               partitions: int, properties: dict | None = None) -> DataFrame:

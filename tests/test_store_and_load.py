@@ -57,3 +57,18 @@ def test_load_books_fails_on_mismatched_table(spark, scratch, data_root):
         .write.parquet(os.path.join(books_dir, "expenses.parquet"))
     with pytest.raises(SchemaMismatch):
         bookkeeping.load_books(spark, books_dir, out_dir=os.path.join(scratch, "out"))
+
+
+def test_loaded_books_feed_other_jobs(spark, scratch, data_root):
+    from bahi.operators import statements
+    from bahi.sources.tables import Books
+
+    books_dir = os.path.join(data_root, "sf0.001")
+    counts = {r["table_name"]: r for r in bookkeeping.load_books(spark, books_dir, out_dir=scratch).collect()}
+    raw = Books(spark, books_dir)
+    version = bookkeeping.load_version(raw)
+    loaded = Books.from_store(TableStore(spark, scratch), version)
+    assert loaded.bills.count() == counts["bills"]["rows_accepted"]
+    assert loaded.bills.filter("quantity IS NULL OR payment_type IS NULL").count() == 0
+    assert statements.ledger_totals(loaded.ledger_entries).collect() == \
+        statements.ledger_totals(raw.ledger_entries).collect()
