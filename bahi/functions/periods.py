@@ -115,6 +115,25 @@ def filing_period(period_type: str, as_of: str | dt.date, fy_start_month: int =
     return start, current_start - dt.timedelta(days=1)
 
 
+# Written book tables are partitioned by the month (yyyy-MM) of their business date.
+PARTITION_COLUMN = "business_month"
+
+
+def _month_prune(df: DataFrame, column: str, start: dt.date | None, end: dt.date) -> Column | None:
+    """A predicate on the month partition column matching a range on the business date,
+    so the scan skips whole month folders; None when the frame is not partitioned so."""
+    if column != "date" or PARTITION_COLUMN not in df.columns:
+        return None
+    cond = F.col(PARTITION_COLUMN) <= F.lit(end.strftime("%Y-%m"))
+    if start is not None:
+        cond = cond & (F.col(PARTITION_COLUMN) >= F.lit(start.strftime("%Y-%m")))
+    return cond
+
+
+def _with_prune(cond: Column, prune: Column | None) -> Column:
+    return cond if prune is None else cond & prune
+
+
 def _is_timestamp(df: DataFrame, column: str) -> bool:
     return isinstance(df.schema[column].dataType, (T.TimestampType, T.TimestampNTZType))
 
@@ -128,22 +147,24 @@ def in_period(df: DataFrame, column: str, start: str | dt.date, end: str | dt.da
     """Inclusive period predicate on the bare column, so it is pushed to the scan."""
     start, end = to_date(start), to_date(end)
     c = F.col(column)
+    prune = _month_prune(df, column, start, end)
     if not _is_timestamp(df, column):
-        return (c >= F.lit(start)) & (c <= F.lit(end))
+        return _with_prune((c >= F.lit(start)) & (c <= F.lit(end)), prune)
     if whole_end_day:
-        return (c >= _ts(start)) & (c < _ts(end + dt.timedelta(days=1)))
-    return (c >= _ts(start)) & (c <= _ts(end))
+        return _with_prune((c >= _ts(start)) & (c < _ts(end + dt.timedelta(days=1))), prune)
+    return _with_prune((c >= _ts(start)) & (c <= _ts(end)), prune)
 
 
 def up_to(df: DataFrame, column: str, as_of: str | dt.date, whole_end_day: bool = False) -> Column:
     """Rows dated on or before ``as_of`` (timestamps up to ``as_of`` 00:00:00)."""
     as_of = to_date(as_of)
     c = F.col(column)
+    prune = _month_prune(df, column, None, as_of)
     if not _is_timestamp(df, column):
-        return c <= F.lit(as_of)
+        return _with_prune(c <= F.lit(as_of), prune)
     if whole_end_day:
-        return c < _ts(as_of + dt.timedelta(days=1))
-    return c <= _ts(as_of)
+        return _with_prune(c < _ts(as_of + dt.timedelta(days=1)), prune)
+    return _with_prune(c <= _ts(as_of), prune)
 
 
 def on_days(df: DataFrame, column: str, start: str | dt.date, end: str | dt.date) -> Column:

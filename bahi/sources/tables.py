@@ -95,8 +95,13 @@ class Books:
 
         Tables that version does not hold come from ``fallback`` when given.
         """
-        frames = {name: store.read(name, version).select(*SCHEMAS[name].fieldNames())
-                  for name in SCHEMAS if store.committed(name, version)}
+        frames = {}
+        for name in SCHEMAS:
+            if store.committed(name, version):
+                # Keep the month partition column so period filters can prune folders.
+                df = store.read(name, version)
+                extra = [c for c in df.columns if c == "business_month"]
+                frames[name] = df.select(*SCHEMAS[name].fieldNames(), *extra)
         if fallback is not None:
             return fallback.replace(**frames)
         return cls.from_frames(store.spark, **frames)

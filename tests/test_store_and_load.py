@@ -72,3 +72,20 @@ def test_loaded_books_feed_other_jobs(spark, scratch, data_root):
     assert loaded.bills.filter("quantity IS NULL OR payment_type IS NULL").count() == 0
     assert statements.ledger_totals(loaded.ledger_entries).collect() == \
         statements.ledger_totals(raw.ledger_entries).collect()
+
+
+def test_period_filters_prune_month_folders(spark, scratch, data_root):
+    from bahi.operators import statements
+    from bahi.sources.tables import Books
+
+    books_dir = os.path.join(data_root, "sf0.001")
+    bookkeeping.load_books(spark, books_dir, out_dir=scratch).collect()
+    raw = Books(spark, books_dir)
+    loaded = Books.from_store(TableStore(spark, scratch), bookkeeping.load_version(raw))
+    df = statements.income_statement(loaded, "2024-04-01", "2025-03-31")
+    plan = df._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: [isnotnull(business_month" in plan
+    accepted = Books.from_frames(spark, **{t: loaded.table(t).drop("business_month")
+                                           for t in ("bills", "non_billed_sales", "billed_purchases",
+                                                     "expenses", "salary")})
+    assert df.collect() == statements.income_statement(accepted, "2024-04-01", "2025-03-31").collect()
