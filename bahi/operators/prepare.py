@@ -64,7 +64,7 @@ def document_reasons(table: DataFrame, kind: str) -> Column:
     for c in REQUIRED[kind]:
         missing = F.col(c).isNull()
         if isinstance(table.schema[c].dataType, T.StringType):
-            missing = missing | (F.trim(F.col(c)) == "")
+            missing = missing | F.col(c).rlike(r"^\s*$")
         checks.append(F.when(missing, F.lit(f"missing_{c}")))
     checks.append(F.when(F.col("quantity") < 1, F.lit("quantity_below_1")))
     amount = "basic_amount" if kind == "bill" else "amount"

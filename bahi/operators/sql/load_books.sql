@@ -5,15 +5,15 @@ WITH rejected AS (
      OR gst_percentage < 0 OR gst_percentage > 100
      OR (payment_status IS NOT NULL AND payment_status NOT IN ('Pending', 'Partially Paid', 'Paid'))
   UNION ALL SELECT 'non_billed_sales', count(*) FROM non_billed_sales
-  WHERE customer_name IS NULL OR trim(customer_name) = '' OR amount IS NULL OR date IS NULL OR quantity < 1 OR amount < 0
+  WHERE customer_name IS NULL OR regexp_matches(customer_name, '^\s*$') OR amount IS NULL OR date IS NULL OR quantity < 1 OR amount < 0
      OR (payment_status IS NOT NULL AND payment_status NOT IN ('Pending', 'Partially Paid', 'Paid'))
   UNION ALL SELECT 'billed_purchases', count(*) FROM billed_purchases
-  WHERE vendor_name IS NULL OR trim(vendor_name) = '' OR amount IS NULL OR date IS NULL OR quantity < 1 OR amount < 0
+  WHERE vendor_name IS NULL OR regexp_matches(vendor_name, '^\s*$') OR amount IS NULL OR date IS NULL OR quantity < 1 OR amount < 0
      OR gst_percentage < 0 OR gst_percentage > 100
      OR (payment_status IS NOT NULL AND payment_status NOT IN ('Pending', 'Partially Paid', 'Paid'))
   UNION ALL SELECT 'purchases', count(*) FROM purchases
-  WHERE vendor_name IS NULL OR trim(vendor_name) = '' OR amount IS NULL OR date IS NULL
-     OR item_details IS NULL OR trim(item_details) = '' OR quantity < 1 OR amount < 0
+  WHERE vendor_name IS NULL OR regexp_matches(vendor_name, '^\s*$') OR amount IS NULL OR date IS NULL
+     OR item_details IS NULL OR regexp_matches(item_details, '^\s*$') OR quantity < 1 OR amount < 0
      OR (payment_status IS NOT NULL AND payment_status NOT IN ('Pending', 'Partially Paid', 'Paid'))
 ),
 reads AS (

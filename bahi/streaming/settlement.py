@@ -3,11 +3,12 @@
 Settlement is an ordered fold, and payments can arrive late, out of order and
 twice, so a document's result can change when an earlier-dated payment
 arrives. Each micro-batch therefore (1) appends its payments to a payment log,
-stored write-once by batch id and bucketed by document, and (2) settles again
-only the documents the batch touched, from their whole logged history, with
-the same operator as the batch job. The result of each batch is stored as a
-delta; the current state is the latest delta per document. A batch replayed
-after a restart finds its writes already committed and changes nothing.
+one table partitioned by a hash bucket of the document, and (2) settles again
+only the documents the batch touched, reading only their buckets of the log,
+with the same operator as the batch job. The result of each batch is stored
+as a write-once delta named by the batch id; the current state is the latest
+delta per document. The log may receive a batch twice if a batch is replayed
+after a stop, which is harmless: settlement counts identical payment rows once.
 """
 
 from __future__ import annotations
@@ -32,17 +33,22 @@ def run_settlement(spark: SparkSession, books, payments_path: str, folder: str,
         .withColumnRenamed("id", "document_id")
     cols = ["id", "kind", "document_id", "amount", "paid_at"]
 
+    log_path = f"{store.root}/payment_log"
+
     def apply(batch: DataFrame, batch_id: int) -> None:
         version = f"{batch_id:012d}"
-        logged = batch.select(*cols).withColumn(
-            "bucket", F.pmod(F.xxhash64("kind", "document_id"), F.lit(buckets)))
-        store.write(logged, "payment_log", version, partition_by="bucket")
         if store.committed("settlement", version):
             return
+        logged = batch.select(*cols).withColumn(
+            "bucket", F.pmod(F.xxhash64("kind", "document_id"), F.lit(buckets)).cast("int"))
+        logged.write.mode("append").partitionBy("bucket").parquet(log_path)
         touched = logged.select("kind", "document_id", "bucket").distinct()
-        history = store.read_all("payment_log")
-        mine = history.join(F.broadcast(touched.select("bucket").distinct()), "bucket", "left_semi") \
-            .join(touched.drop("bucket"), ["kind", "document_id"], "left_semi")
+        # At most ``buckets`` small integers: the partitions of the log this batch must read.
+        hit = [r["bucket"] for r in touched.select("bucket").distinct().collect()]
+        if not hit:
+            return
+        history = spark.read.parquet(log_path).filter(F.col("bucket").isin(hit))
+        mine = history.join(touched.drop("bucket"), ["kind", "document_id"], "left_semi")
         totals = payment_totals(mine.select(*cols))
         joined = totals.join(docs, ["kind", "document_id"])
         paid, status, ptype = settled_terms(F.col("settlement_amount"), F.col("paid_amount"),
