@@ -23,20 +23,23 @@ def _books(spark: SparkSession, books_dir: str) -> Books:
 
 # ---------------------------------------------------------------- statements and registers
 
-def financial_summary(spark, books_dir, start=d.REPORT_START, end=d.REPORT_END) -> DataFrame:
-    return st.financial_summary(_books(spark, books_dir), start, end)
+def financial_summary(spark, books_dir, start=d.REPORT_START, end=d.REPORT_END,
+                      whole_end_day=False) -> DataFrame:
+    return st.financial_summary(_books(spark, books_dir), start, end, whole_end_day)
 
 
-def income_statement(spark, books_dir, start=d.REPORT_START, end=d.REPORT_END) -> DataFrame:
-    return st.income_statement(_books(spark, books_dir), start, end)
+def income_statement(spark, books_dir, start=d.REPORT_START, end=d.REPORT_END, whole_end_day=False,
+                     include_non_billed_purchases=False) -> DataFrame:
+    return st.income_statement(_books(spark, books_dir), start, end, whole_end_day,
+                               include_non_billed_purchases)
 
 
 def income_statement_by_month(spark, books_dir) -> DataFrame:
     return st.income_statement_by_month(_books(spark, books_dir))
 
 
-def balance_sheet(spark, books_dir, as_of=d.BALANCE_AS_OF) -> DataFrame:
-    return st.balance_sheet(_books(spark, books_dir), as_of)
+def balance_sheet(spark, books_dir, as_of=d.BALANCE_AS_OF, whole_end_day=False) -> DataFrame:
+    return st.balance_sheet(_books(spark, books_dir), as_of, whole_end_day)
 
 
 def balance_sheet_by_year(spark, books_dir) -> DataFrame:
@@ -97,8 +100,8 @@ def post_documents(spark, books_dir) -> DataFrame:
     return lg.post_documents(_books(spark, books_dir))
 
 
-def settle_payments(spark, books_dir) -> DataFrame:
-    return lg.settle_payments(_books(spark, books_dir))
+def settle_payments(spark, books_dir, settle_gross=False) -> DataFrame:
+    return lg.settle_payments(_books(spark, books_dir), settle_gross=settle_gross)
 
 
 def post_payments(spark, books_dir) -> DataFrame:

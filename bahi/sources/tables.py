@@ -32,20 +32,26 @@ def check_schema(found: T.StructType, declared: T.StructType, name: str) -> None
 
 
 def read_table(spark: SparkSession, path: str, name: str, fmt: str = "parquet",
-               strict: bool = False) -> DataFrame:
+               strict: bool = False, options: dict | None = None) -> DataFrame:
     """Scan one book table with its declared schema.
 
     With ``strict`` the stored schema is compared with the declared one first and a
-    mismatch fails. Otherwise the declared schema is applied directly, which skips
+    mismatch fails. ``options`` go to the reader (for CSV, say, a ``nullValue`` that
+    tells missing values from empty text). Otherwise the declared schema is applied directly, which skips
     schema inference and keeps column pruning and filter pushdown at the scan.
     """
     schema = SCHEMAS[name]
+    if strict and fmt != "parquet":
+        raise ValueError("the stored schema can only be checked for parquet tables")
     if strict:
         found = spark.read.format(fmt).load(path).schema
         check_schema(found, schema, name)
     reader = spark.read.format(fmt).schema(schema)
     if fmt == "csv":
-        reader = reader.option("header", True)
+        # Pasted addresses and notes hold line breaks inside quoted fields.
+        reader = reader.option("header", True).option("multiLine", True)
+    for key, value in (options or {}).items():
+        reader = reader.option(key, value)
     return reader.load(path)
 
 

@@ -84,3 +84,21 @@ def test_assign_ids_continue_above_max(spark):
     rows = spark.createDataFrame([("b",), ("a",)], "name string")
     got = sorted((r["id"], r["name"]) for r in assign_ids(existing, rows, [F.col("name")]).collect())
     assert got == [(42, "a"), (43, "b")]
+
+
+def test_statement_options(spark, data_root):
+    import os
+
+    from bahi.plans import jobs
+    books_dir = os.path.join(data_root, "sf0.01")
+
+    def line(df, category):
+        return {r["category"]: r["amount"] for r in df.collect()}[category]
+
+    narrow = jobs.income_statement(spark, books_dir)
+    whole = jobs.income_statement(spark, books_dir, whole_end_day=True)
+    assert line(whole, "Billed Sales") >= line(narrow, "Billed Sales")
+    summary = jobs.financial_summary(spark, books_dir).collect()[0]
+    with_pu = jobs.income_statement(spark, books_dir, include_non_billed_purchases=True)
+    # With non-billed purchases the income statement's net equals the summary's net profit.
+    assert line(with_pu, "Net Income") == summary["net_profit"]

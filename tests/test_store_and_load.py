@@ -89,3 +89,16 @@ def test_period_filters_prune_month_folders(spark, scratch, data_root):
                                            for t in ("bills", "non_billed_sales", "billed_purchases",
                                                      "expenses", "salary")})
     assert df.collect() == statements.income_statement(accepted, "2024-04-01", "2025-03-31").collect()
+
+
+@pytest.mark.parametrize("fmt", ["csv", "json"])
+def test_typed_read_round_trips_text_formats(spark, scratch, data_root, fmt):
+    src = spark.read.parquet(os.path.join(data_root, "sf0.01", "bills.parquet"))
+    path = os.path.join(scratch, f"bills.{fmt}")
+    text = {"header": True, "nullValue": "\\N", "ignoreLeadingWhiteSpace": False,
+            "ignoreTrailingWhiteSpace": False}
+    writer = src.write.options(**text) if fmt == "csv" else src.write
+    getattr(writer, fmt)(path)
+    back = read_table(spark, path, "bills", fmt=fmt, options={"nullValue": "\\N"} if fmt == "csv" else None)
+    assert back.schema == read_table(spark, os.path.join(data_root, "sf0.01", "bills.parquet"), "bills").schema
+    assert sorted(map(tuple, back.collect())) == sorted(map(tuple, src.collect()))
