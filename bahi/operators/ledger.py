@@ -100,6 +100,39 @@ def payment_totals(payments: DataFrame) -> DataFrame:
         F.sum("__n").alias("payment_count"))
 
 
+def payment_timeline(books, kinds=DOC_KINDS) -> DataFrame:
+    """Paid amount, status and type of a document after each of its payments.
+
+    One row per distinct payment on an existing document, in (paid_at, id)
+    order. After payment k the fold has reached ``S_k + min(p0, T - M_k)``,
+    with ``S_k`` the sum of the first k payments and ``M_k`` the largest such
+    sum so far. Both are computed per (document, day) and carried across days
+    from a per-day table, so no task holds a whole busy document.
+    """
+    distinct = _distinct_payments(books.payments)
+    in_day = Window.partitionBy("kind", "document_id", "__day").orderBy("paid_at", "id")
+    running = in_day.rowsBetween(Window.unboundedPreceding, 0)
+    local = (distinct.withColumn("__s", F.sum("amount").over(running))
+             .withColumn("__m", F.max("__s").over(running)))
+    days = local.groupBy("kind", "document_id", "__day").agg(
+        F.sum("amount").alias("__day_s"), F.max("__s").alias("__day_m"))
+    before = Window.partitionBy("kind", "document_id").orderBy("__day") \
+        .rowsBetween(Window.unboundedPreceding, -1)
+    days = days.withColumn("__c", F.coalesce(F.sum("__day_s").over(before), F.lit(0)))
+    days = days.withColumn("__mx", F.max(F.col("__c") + F.col("__day_m")).over(before)) \
+        .select("kind", "document_id", "__day", "__c", "__mx")
+    steps = local.join(days, ["kind", "document_id", "__day"])
+    prefix = F.col("__c") + F.col("__s")
+    top = F.greatest(F.col("__mx"), F.col("__c") + F.col("__m"))
+    docs = all_documents(books, ["id", "settlement_amount", "paid_amount"], kinds) \
+        .withColumnRenamed("id", "document_id")
+    joined = steps.join(docs, ["kind", "document_id"])
+    paid, status, ptype = settled_terms(F.col("settlement_amount"), F.col("paid_amount"), prefix, top)
+    return joined.select("kind", "document_id", F.col("id").alias("payment_id"), "paid_at", "amount",
+                         paid.alias("paid_after"), status.alias("payment_status"),
+                         ptype.alias("payment_type"))
+
+
 def settled_terms(target: Column, start: Column, total: Column, max_prefix: Column):
     t = F.coalesce(target, F.lit(0))
     p0 = F.coalesce(start, F.lit(0))

@@ -444,6 +444,30 @@ def party_balances(books) -> DataFrame:
         .orderBy("side", F.col("outstanding").desc(), "party")
 
 
+AGE_BUCKETS = (("d0_30", 0, 30), ("d31_60", 31, 60), ("d61_90", 61, 90), ("over_90", 91, None))
+
+
+def receivables_ageing(books, as_of) -> DataFrame:
+    """Open credit-sale balances per customer by age on ``as_of``: 0-30, 31-60, 61-90
+    and over 90 days since the sale date. Sales dated after ``as_of`` are left out;
+    customers equal ignoring case and accents are merged under their smallest spelling."""
+    day = F.lit(to_date(as_of))
+    open_sales = credit_sales(books).filter(
+        (F.col("balance") > 0) & (F.to_date("date") <= day))
+    age = F.datediff(day, F.to_date("date"))
+    cols = []
+    for name, lo, hi in AGE_BUCKETS:
+        inside = age >= lo if hi is None else (age >= lo) & (age <= hi)
+        cols.append(F.sum(F.when(inside, F.col("balance"))).alias(name))
+    spelled = open_sales.groupBy(F.col("customer_name").alias("party")).agg(
+        F.count(F.lit(1)).alias("open_documents"), *cols, F.sum("balance").alias("outstanding"))
+    names = [n for n, _, _ in AGE_BUCKETS]
+    out = fold_spellings(spelled, "party", sums=("open_documents", *names, "outstanding"))
+    return out.select("party", F.col("open_documents").cast("bigint"),
+                      *[money(F.coalesce(n, F.lit(0))).alias(n) for n in names],
+                      money("outstanding").alias("outstanding")).orderBy(F.col("outstanding").desc(), "party")
+
+
 # ---------------------------------------------------------------- R13, R14: ledger
 
 # Display label of each ledger reference type.

@@ -82,6 +82,10 @@ def credit_purchases(spark, books_dir) -> DataFrame:
     return st.credit_purchases(_books(spark, books_dir))
 
 
+def receivables_ageing(spark, books_dir, as_of=d.BALANCE_AS_OF) -> DataFrame:
+    return st.receivables_ageing(_books(spark, books_dir), as_of)
+
+
 def party_balances(spark, books_dir) -> DataFrame:
     return st.party_balances(_books(spark, books_dir))
 
@@ -104,6 +108,10 @@ def settle_payments(spark, books_dir, settle_gross=False) -> DataFrame:
     return lg.settle_payments(_books(spark, books_dir), settle_gross=settle_gross)
 
 
+def payment_timeline(spark, books_dir) -> DataFrame:
+    return lg.payment_timeline(_books(spark, books_dir))
+
+
 def post_payments(spark, books_dir) -> DataFrame:
     return lg.post_payments(_books(spark, books_dir))
 

@@ -5,7 +5,7 @@ import pytest
 from bahi.plans import jobs
 from tests.oracle import assert_same, sql_text
 
-QUERIES = ["post_documents", "settle_payments", "post_payments", "apply_document_changes",
+QUERIES = ["post_documents", "settle_payments", "post_payments", "apply_document_changes", "payment_timeline",
            "delete_documents", "detach_rates", "ledger_reconciliation", "payment_audit"]
 
 

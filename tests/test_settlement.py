@@ -82,3 +82,18 @@ def test_matches_sequential_fold(spark, cents, start_cents, total_cents, rnd):
     total = D(total_cents) / 100
     assert row["payment_status"] == ("Paid" if expected >= total else
                                      "Partially Paid" if expected > 0 else "Pending")
+
+
+@settings(max_examples=15, deadline=None)
+@given(st.lists(st.integers(min_value=-5000, max_value=9000), min_size=1, max_size=10),
+       st.integers(min_value=0, max_value=10000))
+def test_timeline_matches_each_step_of_the_fold(spark, cents, total_cents):
+    amounts = [D(c) / 100 for c in cents]
+    pays = _payments([str(a) for a in amounts])
+    for i, p in enumerate(pays):
+        p["paid_at"] = T0 + dt.timedelta(days=i // 4, minutes=i)
+    total = D(total_cents) / 100
+    b = books(spark, bills=[_credit_bill(str(total))], payments=pays)
+    steps = [r["paid_after"] for r in lg.payment_timeline(b).orderBy("paid_at", "payment_id").collect()]
+    expected = [_fold(total, D(0), amounts[: k + 1]) for k in range(len(amounts))]
+    assert steps == expected
