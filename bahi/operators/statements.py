@@ -451,15 +451,24 @@ def receivables_ageing(books, as_of) -> DataFrame:
     """Open credit-sale balances per customer by age on ``as_of``: 0-30, 31-60, 61-90
     and over 90 days since the sale date. Sales dated after ``as_of`` are left out;
     customers equal ignoring case and accents are merged under their smallest spelling."""
+    return _ageing(credit_sales(books).withColumnRenamed("customer_name", "__party"), as_of)
+
+
+def payables_ageing(books, as_of) -> DataFrame:
+    """Open credit-purchase balances (pre-tax) per vendor by age on ``as_of``, as
+    :func:`receivables_ageing` does for customers."""
+    return _ageing(credit_purchases(books).withColumnRenamed("vendor_name", "__party"), as_of)
+
+
+def _ageing(rows: DataFrame, as_of) -> DataFrame:
     day = F.lit(to_date(as_of))
-    open_sales = credit_sales(books).filter(
-        (F.col("balance") > 0) & (F.to_date("date") <= day))
+    open_sales = rows.filter((F.col("balance") > 0) & (F.to_date("date") <= day))
     age = F.datediff(day, F.to_date("date"))
     cols = []
     for name, lo, hi in AGE_BUCKETS:
         inside = age >= lo if hi is None else (age >= lo) & (age <= hi)
         cols.append(F.sum(F.when(inside, F.col("balance"))).alias(name))
-    spelled = open_sales.groupBy(F.col("customer_name").alias("party")).agg(
+    spelled = open_sales.groupBy(F.col("__party").alias("party")).agg(
         F.count(F.lit(1)).alias("open_documents"), *cols, F.sum("balance").alias("outstanding"))
     names = [n for n, _, _ in AGE_BUCKETS]
     out = fold_spellings(spelled, "party", sums=("open_documents", *names, "outstanding"))

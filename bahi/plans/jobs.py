@@ -86,6 +86,10 @@ def receivables_ageing(spark, books_dir, as_of=d.BALANCE_AS_OF) -> DataFrame:
     return st.receivables_ageing(_books(spark, books_dir), as_of)
 
 
+def payables_ageing(spark, books_dir, as_of=d.BALANCE_AS_OF) -> DataFrame:
+    return st.payables_ageing(_books(spark, books_dir), as_of)
+
+
 def party_balances(spark, books_dir) -> DataFrame:
     return st.party_balances(_books(spark, books_dir))
 
