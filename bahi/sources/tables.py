@@ -76,14 +76,6 @@ class Books:
                                             strict=self.strict)
         return self._frames[name]
 
-    def has(self, name: str) -> bool:
-        """Whether table ``name`` is supplied (optional tables such as ``stock`` may be absent)."""
-        if name in self._frames:
-            return True
-        jvm_path = self.spark._jvm.org.apache.hadoop.fs.Path(table_path(self.root, name))
-        fs = jvm_path.getFileSystem(self.spark._jsc.hadoopConfiguration())
-        return bool(fs.exists(jvm_path))
-
     def replace(self, **frames: DataFrame) -> "Books":
         """A copy of these books with some tables replaced by new versions."""
         merged = dict(self._frames)
