@@ -1,5 +1,7 @@
 """Physical plans: no Python UDFs, date filters reach the scan, no cartesian products."""
 
+import contextlib
+import io
 import os
 
 import pytest
@@ -13,7 +15,10 @@ READ_ONLY = ["income_statement", "financial_summary", "balance_sheet", "cash_flo
 
 
 def _plan(df) -> str:
-    return df._jdf.queryExecution().executedPlan().toString()
+    out = io.StringIO()
+    with contextlib.redirect_stdout(out):
+        df.explain()
+    return out.getvalue()
 
 
 @pytest.mark.parametrize("name", READ_ONLY)

@@ -1,5 +1,7 @@
 """Write-once table versions and the typed load of a books folder."""
 
+import contextlib
+import io
 import os
 import shutil
 
@@ -83,7 +85,10 @@ def test_period_filters_prune_month_folders(spark, scratch, data_root):
     raw = Books(spark, books_dir)
     loaded = Books.from_store(TableStore(spark, scratch), bookkeeping.load_version(raw))
     df = statements.income_statement(loaded, "2024-04-01", "2025-03-31")
-    plan = df._jdf.queryExecution().executedPlan().toString()
+    out = io.StringIO()
+    with contextlib.redirect_stdout(out):
+        df.explain()
+    plan = out.getvalue()
     assert "PartitionFilters: [isnotnull(business_month" in plan
     accepted = Books.from_frames(spark, **{t: loaded.table(t).drop("business_month")
                                            for t in ("bills", "non_billed_sales", "billed_purchases",
