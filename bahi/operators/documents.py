@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from bahi.functions.money import DEFAULT_PURCHASE_RATE, gross, money, round_money
+from bahi.functions.templates import render
 from bahi.schemas import DOC_KINDS, DOC_TABLE, MONEY, PCT
 
 # Kind -> side of the ledger its posting goes to, payment reference type, and noun.
@@ -76,25 +77,21 @@ def posting_amount(kind: str) -> Column:
     return F.col("amount")
 
 
-def _text(c: Column) -> Column:
-    return F.coalesce(c, F.lit(""))
-
-
-def _qty_text(c: Column) -> Column:
-    return F.coalesce(c, F.lit(1)).cast("string")
+# Ledger descriptions of document postings, as the books write them.
+POSTING_TEXT = {
+    "bill": "Bill for {party}",
+    "non_billed_sale": "Sale to {party}: {details} (Qty: {quantity})",
+    "billed_purchase": "Purchase from {party}: {details} (Qty: {quantity})",
+    "purchase": "Purchase from {party}: {details} (Qty: {quantity})",
+}
+# Ledger description of a payment posting.
+PAYMENT_TEXT = "Partial payment for {noun} #{document_id}"
 
 
 def posting_description(kind: str) -> Column:
     """Ledger description of a document's posting; NULL text renders empty, NULL quantity as 1."""
-    if kind == "bill":
-        return F.concat(F.lit("Bill for "), _text(F.col("customer_name")))
-    if kind == "non_billed_sale":
-        return F.concat(F.lit("Sale to "), _text(F.col("customer_name")), F.lit(": "),
-                        _text(F.col("item_details")), F.lit(" (Qty: "),
-                        _qty_text(F.col("quantity")), F.lit(")"))
-    details = F.col("description" if kind == "billed_purchase" else "item_details")
-    return F.concat(F.lit("Purchase from "), _text(F.col("vendor_name")), F.lit(": "),
-                    _text(details), F.lit(" (Qty: "), _qty_text(F.col("quantity")), F.lit(")"))
+    return render(POSTING_TEXT[kind], party=_party(kind), details=_details(kind),
+                  quantity=F.coalesce(F.col("quantity"), F.lit(1)))
 
 
 def _typed_null(dtype: T.DataType) -> Column:

@@ -12,9 +12,9 @@ from pyspark.sql import types as T
 
 from bahi.functions.money import bill_gst, money
 from bahi.functions.numbering import assign_ids
+from bahi.functions.templates import render
 from bahi.operators.documents import (
-    FIELDS, PAYMENT_NOUN, PAYMENT_REFERENCE, POSTING_SIDE, all_documents, posting_amount,
-    posting_description)
+    PAYMENT_NOUN, PAYMENT_REFERENCE, PAYMENT_TEXT, POSTING_SIDE, all_documents)
 from bahi.schemas import DOC_KINDS, DOC_TABLE, MONEY, PCT
 
 
@@ -196,8 +196,7 @@ def post_payments(books, kinds=DOC_KINDS) -> DataFrame:
         by_kind(F.col("kind"), PAYMENT_REFERENCE).alias("reference_type"),
         F.col("document_id").alias("reference_id"), F.col("paid_at").alias("date"), "amount",
         side.alias("transaction_type"),
-        F.concat(F.lit("Partial payment for "), noun, F.lit(" #"),
-                 F.col("document_id").cast("string")).alias("description"))
+        render(PAYMENT_TEXT, noun=noun, document_id=F.col("document_id")).alias("description"))
 
 
 # ---------------------------------------------------------------- L2, L3: document changes

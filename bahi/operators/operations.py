@@ -11,6 +11,7 @@ from pyspark.sql import types as T
 from bahi.functions.money import money, sum0
 from bahi.functions.numbering import number_rows
 from bahi.functions.periods import add_months, month_end, to_date
+from bahi.functions.templates import render
 from bahi.functions.text import fold_spellings
 from bahi.schemas import BUDGET_VERSIONS, MONEY
 
@@ -145,17 +146,18 @@ def latest_sales(books, k: int = 5) -> DataFrame:
 
 # ---------------------------------------------------------------- salary slips
 
+# The four lines of a salary slip, and its file stem.
+SLIP_LINES = ["Salary Slip - {business}", "Employee: {employee}", "Amount: Rs. {amount}", "Date: {date}"]
+SLIP_STEM = "salary_slip_{id}"
+
+
 def salary_slips(salary: DataFrame, business_name: str) -> DataFrame:
     """One four-line text slip per salary row, with its file stem."""
-    def text(c):
-        return F.coalesce(c, F.lit(""))
-    amount = F.coalesce(F.col("amount").cast("decimal(18,2)").cast("string"), F.lit(""))
-    slip = F.concat_ws("\n", F.lit(f"Salary Slip - {business_name}"),
-                       F.concat(F.lit("Employee: "), text(F.col("employee_name"))),
-                       F.concat(F.lit("Amount: Rs. "), amount),
-                       F.concat(F.lit("Date: "), text(F.date_format("date", "yyyy-MM-dd"))))
-    return salary.select("id", F.concat(F.lit("salary_slip_"), F.col("id").cast("string")).alias("file_stem"),
-                         slip.alias("slip_text"))
+    fields = {"business": F.lit(business_name), "employee": F.col("employee_name"),
+              "amount": F.col("amount").cast("decimal(18,2)"),
+              "date": F.date_format("date", "yyyy-MM-dd"), "id": F.col("id")}
+    slip = render("\n".join(SLIP_LINES), **fields)
+    return salary.select("id", render(SLIP_STEM, **fields).alias("file_stem"), slip.alias("slip_text"))
 
 
 # ---------------------------------------------------------------- stock, targets, budget
