@@ -2,9 +2,8 @@
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.utils import AnalysisException
 
 from bahi.schemas import SCHEMAS
 from bahi.session import shared_dir
@@ -19,12 +18,24 @@ def read_stream(spark: SparkSession, path: str, name: str, max_files: int | None
     reader = spark.readStream.schema(SCHEMAS[name])
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
-    if path.endswith(".parquet") and not os.path.isdir(path):
-        folder, file_name = os.path.split(path.rstrip("/"))
+    if _is_single_file(spark, path, name):
+        folder, file_name = path.rstrip("/").rsplit("/", 1)
         return reader.option("pathGlobFilter", file_name).parquet(folder)
     return reader.parquet(path)
 
 
+def _is_single_file(spark: SparkSession, path: str, name: str) -> bool:
+    """Whether ``path`` names one parquet file rather than a folder files arrive in."""
+    if not path.rstrip("/").endswith(".parquet"):
+        return False
+    try:
+        files = spark.read.schema(SCHEMAS[name]).parquet(path).inputFiles()
+    except AnalysisException:
+        return False
+    leaf = path.rstrip("/").rsplit("/", 1)[-1]
+    return len(files) == 1 and files[0].rstrip("/").endswith("/" + leaf)
+
+
 def stream_root(spark: SparkSession, job: str, key: str, root: str | None = None) -> str:
     """Folder of one stream's sink and checkpoint (default: under the shared folder)."""
     base = (root or f"{shared_dir(spark)}/bahi").rstrip("/")
