@@ -37,6 +37,21 @@ def _exact(c: Column) -> Column:
     return c.cast(EXACT)
 
 
+def _date_span(tables: list[tuple[DataFrame, str]]) -> DataFrame:
+    """One row: the smallest and largest business date over several tables.
+
+    Each per-table aggregate reads only the date column of its table (a partial
+    aggregate per task); mapping a date to its month or year close is monotonic,
+    so the span of the keys follows from the span of the dates.
+    """
+    out = None
+    for df, c in tables:
+        one = df.agg(F.min(c).cast(T.TimestampNTZType()).alias("lo"),
+                     F.max(c).cast(T.TimestampNTZType()).alias("hi"))
+        out = one if out is None else out.unionByName(one)
+    return out.agg(F.min("lo").alias("lo"), F.max("hi").alias("hi"))
+
+
 def _stack(df: DataFrame, rows: list[tuple], names: tuple[str, ...]) -> DataFrame:
     """Turn columns of a frame into rows: each spec is (label..., amount column)."""
     structs = []
@@ -205,10 +220,14 @@ def balance_sheet_by_year(books, first_close=None, last_close=None,
         union = union.unionByName(a)
     union = union.filter(F.col("__eff").isNotNull()).withColumn(
         "__key_close", _close_of(F.col("__eff"), fy_start_month))
-    span = union.agg(F.min("__key_close").alias("lo"), F.max("__day").alias("hi"))
-    hi_close = F.date_sub(F.make_date(F.year(F.add_months(F.col("hi"), -(fy_start_month - 1))),
+    span = _date_span([(bills, "date"), (nbs, "date"), (bp, "date"), (pu, "date"), (ex, "date"),
+                       (sa, "date"), (le, "date")])
+    first_day = F.to_date("lo")
+    first_eff = F.when(F.col("lo") == first_day.cast(T.TimestampNTZType()), first_day).otherwise(
+        F.date_add(first_day, 1))
+    hi_close = F.date_sub(F.make_date(F.year(F.add_months(F.to_date("hi"), -(fy_start_month - 1))),
                                       F.lit(fy_start_month), F.lit(1)), 1)
-    lo = F.lit(to_date(first_close)) if first_close else F.col("lo")
+    lo = F.lit(to_date(first_close)) if first_close else _close_of(first_eff, fy_start_month)
     hi = F.lit(to_date(last_close)) if last_close else hi_close
     closes = span.select(F.explode(F.sequence(lo, hi, F.expr("INTERVAL 1 YEAR"))).alias("__key_close"))
     bucket = F.col("__key_close")
@@ -317,10 +336,10 @@ def income_statement_by_month(books, include_non_billed_purchases: bool = False)
     ex = books.expenses
     ex_m = ex.filter(F.col("date").isNotNull()).select(
         month_key(F.to_date("date")).alias("__key_month"), "category", "amount")
-    months_seen = arms.select("__key_month").unionByName(ex_m.select("__key_month"))
-    span = months_seen.agg(F.min("__key_month").alias("lo"), F.max("__key_month").alias("hi"))
+    span = _date_span([(books.bills, "date"), (books.non_billed_sales, "date"),
+                       (books.billed_purchases, "date"), (ex, "date"), (books.salary, "date")])
     spine = span.select(F.explode(F.sequence(
-        F.to_date(F.concat("lo", F.lit("-01"))), F.to_date(F.concat("hi", F.lit("-01"))),
+        F.trunc(F.to_date("lo"), "month"), F.trunc(F.to_date("hi"), "month"),
         F.expr("INTERVAL 1 MONTH"))).alias("m")).select(month_key(F.col("m")).alias("__key_month"))
     fixed = spine.join(_fixed_sums(arms, ["__key_month"]), "__key_month", "left").select(
         "__key_month", *[F.coalesce(F.col(tag), F.lit(0).cast(EXACT)).alias(tag)
