@@ -15,7 +15,7 @@ from bahi.functions.numbering import assign_ids
 from bahi.functions.templates import render
 from bahi.operators.documents import (
     PAYMENT_NOUN, PAYMENT_REFERENCE, PAYMENT_TEXT, POSTING_SIDE, all_documents)
-from bahi.schemas import DOC_KINDS, DOC_TABLE, MONEY, PCT
+from bahi.schemas import DOC_KINDS, PCT
 
 
 def by_kind(kind_col: Column, mapping: dict[str, str]) -> Column:

@@ -17,9 +17,6 @@ Conventions kept from the books' own reports:
 
 from __future__ import annotations
 
-import datetime as dt
-from decimal import Decimal
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -27,8 +24,7 @@ from pyspark.sql import types as T
 from bahi.functions.money import as_gross, gross, money, round_money, sum0
 from bahi.functions.periods import day_of, in_period, month_key, to_date, up_to
 from bahi.functions.text import eq_ci, fold_spellings
-from bahi.operators.documents import kind_frame
-from bahi.schemas import GROSS, MONEY
+from bahi.schemas import MONEY
 
 EXACT = T.DecimalType(38, 6)
 
