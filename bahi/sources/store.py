@@ -15,6 +15,7 @@ input always lands in the same version.
 from __future__ import annotations
 
 import hashlib
+import json
 import uuid
 from concurrent.futures import ThreadPoolExecutor
 
@@ -107,17 +108,58 @@ class TableStore:
                        for df, table, version, partition_by in writes]
             return [f.result() for f in futures]
 
-    def read(self, table: str, version: str, fmt: str = "parquet", schema=None,
-             options: dict | None = None) -> DataFrame:
-        path = self.committed(table, version)
-        if path is None:
-            raise FileNotFoundError(f"{table} version {version} is not committed under {self.root}")
+    def write_months(self, changed: DataFrame, table: str, version: str, base: str,
+                     months: list[str], partition_by: str = "business_month") -> str:
+        """Write a version that replaces only some month partitions of a base version.
+
+        ``changed`` holds the new rows of exactly the ``months`` given; every other
+        month is read from ``base`` (a committed version's path), which stays as it
+        is. Nothing is copied for untouched months.
+        """
+        done = self.committed(table, version)
+        if done:
+            return done
+        new = None
+        if months:
+            new = f"{self.root}/{table}/version={version}/attempt={uuid.uuid4().hex}"
+            (changed.repartitionByRange(F.col(partition_by), F.col(changed.columns[0]))
+             .write.mode("errorifexists").partitionBy(partition_by).parquet(new))
+        spec = "months:" + json.dumps({"base": base, "replaced": sorted(months, key=lambda m: m or ""),
+                                       "new": new, "column": partition_by})
+        entry = self.spark.createDataFrame([(table, version, spec)], COMMIT_SCHEMA)
+        entry.coalesce(1).write.mode("errorifexists").json(f"{self.root}/_commits/{uuid.uuid4().hex}")
+        self._log()[(table, version)] = spec
+        return spec
+
+    def _load(self, spec: str, fmt: str, schema, options) -> DataFrame:
+        if spec.startswith("months:"):
+            parts = json.loads(spec[len("months:"):])
+            month = F.col(parts["column"])
+            named = [m for m in parts["replaced"] if m is not None]
+            untouched = ~month.isin(named) if named else F.lit(True)
+            # Rows without a business date sit in a NULL month partition.
+            if None in parts["replaced"]:
+                untouched = month.isNotNull() & untouched
+            else:
+                untouched = month.isNull() | untouched
+            kept = self._load(parts["base"], fmt, schema, options).filter(untouched)
+            if parts["new"] is None:
+                return kept
+            fresh = self._load(parts["new"], fmt, schema, options)
+            return kept.unionByName(fresh.select(*kept.columns))
         reader = self.spark.read.format(fmt)
         if schema is not None:
             reader = reader.schema(schema)
         for k, v in (options or {}).items():
             reader = reader.option(k, v)
-        return reader.load(path)
+        return reader.load(spec)
+
+    def read(self, table: str, version: str, fmt: str = "parquet", schema=None,
+             options: dict | None = None) -> DataFrame:
+        path = self.committed(table, version)
+        if path is None:
+            raise FileNotFoundError(f"{table} version {version} is not committed under {self.root}")
+        return self._load(path, fmt, schema, options)
 
     def read_all(self, table: str) -> DataFrame | None:
         """Every committed version of a table, unioned (None when there is none)."""

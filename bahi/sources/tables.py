@@ -59,11 +59,14 @@ class Books:
     """The book tables of one business, read lazily from a folder of parquet tables."""
 
     def __init__(self, spark: SparkSession, root: str, strict: bool = False,
-                 overrides: dict[str, DataFrame] | None = None):
+                 overrides: dict[str, DataFrame] | None = None,
+                 stored: dict[str, str] | None = None):
         self.spark = spark
         self.root = root
         self.strict = strict
         self._frames: dict[str, DataFrame] = dict(overrides or {})
+        # Table name -> stored version path, for tables read from a table store.
+        self.stored: dict[str, str] = dict(stored or {})
 
     def __getattr__(self, name: str) -> DataFrame:
         if name.startswith("_") or name not in SCHEMAS:
@@ -80,7 +83,8 @@ class Books:
         """A copy of these books with some tables replaced by new versions."""
         merged = dict(self._frames)
         merged.update(frames)
-        return Books(self.spark, self.root, self.strict, merged)
+        stored = {k: v for k, v in self.stored.items() if k not in frames}
+        return Books(self.spark, self.root, self.strict, merged, stored)
 
     @classmethod
     def from_frames(cls, spark: SparkSession, **frames: DataFrame) -> "Books":
@@ -93,16 +97,18 @@ class Books:
 
         Tables that version does not hold come from ``fallback`` when given.
         """
-        frames = {}
+        frames, stored = {}, {}
         for name in SCHEMAS:
             if store.committed(name, version):
                 # Keep the month partition column so period filters can prune folders.
                 df = store.read(name, version)
                 extra = [c for c in df.columns if c == "business_month"]
                 frames[name] = df.select(*SCHEMAS[name].fieldNames(), *extra)
-        if fallback is not None:
-            return fallback.replace(**frames)
-        return cls.from_frames(store.spark, **frames)
+                if extra:
+                    stored[name] = store.committed(name, version)
+        base = fallback.replace(**frames) if fallback is not None else cls.from_frames(store.spark, **frames)
+        base.stored.update(stored)
+        return base
 
 
 def read_jdbc(spark: SparkSession, url: str, table: str, name: str, lower_id: int, upper_id: int,

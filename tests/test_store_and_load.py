@@ -107,3 +107,40 @@ def test_typed_read_round_trips_text_formats(spark, scratch, data_root, fmt):
     back = read_table(spark, path, "bills", fmt=fmt, options={"nullValue": "\\N"} if fmt == "csv" else None)
     assert back.schema == read_table(spark, os.path.join(data_root, "sf0.01", "bills.parquet"), "bills").schema
     assert sorted(map(tuple, back.collect())) == sorted(map(tuple, src.collect()))
+
+
+def test_settling_loaded_books_rewrites_only_touched_months(spark, scratch, data_root):
+    from bahi.operators import ledger as lg
+    from bahi.schemas import DOC_TABLE
+    from bahi.sources.tables import Books
+    from tests.oracle import bag
+
+    books_dir = os.path.join(data_root, "sf0.01")
+    bookkeeping.load_books(spark, books_dir, out_dir=scratch).collect()
+    store = TableStore(spark, scratch)
+    loaded = Books.from_store(store, bookkeeping.load_version(Books(spark, books_dir)))
+    settled = bookkeeping.settle_books(loaded, store, "settle-1").collect()
+    after = Books.from_store(TableStore(spark, scratch), "settle-1")
+    settled_df = spark.createDataFrame(settled)
+    for kind, table in DOC_TABLE.items():
+        assert store.committed(table, "settle-1").startswith("months:")
+        expected = lg.apply_settlement(loaded.table(table).drop("business_month"), kind, settled_df)
+        assert bag(after.table(table).drop("business_month").collect()) == bag(expected.collect())
+
+
+def test_deleting_from_loaded_books_keeps_rows_without_a_date(spark, scratch, data_root):
+    from bahi.operators import ledger as lg
+    from bahi.sources.tables import Books
+    from tests.oracle import bag
+
+    books_dir = os.path.join(data_root, "odd")
+    bookkeeping.load_books(spark, books_dir, out_dir=scratch).collect()
+    store = TableStore(spark, scratch)
+    loaded = Books.from_store(store, bookkeeping.load_version(Books(spark, books_dir)))
+    removed = bookkeeping.delete_from_books(loaded, store, "delete-1")
+    after = Books.from_store(TableStore(spark, scratch), "delete-1")
+    expected = lg.delete_rows(loaded.ledger_entries.drop("business_month"), removed.select("id"))
+    assert bag(after.ledger_entries.drop("business_month").collect()) == bag(expected.collect())
+    gone = lg.delete_requests(loaded).filter("kind = 'bill'").select(F.col("document_id").alias("id"))
+    expected_bills = lg.delete_rows(loaded.bills.drop("business_month"), gone)
+    assert bag(after.bills.drop("business_month").collect()) == bag(expected_bills.collect())
