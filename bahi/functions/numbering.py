@@ -5,13 +5,22 @@ rows are range-partitioned on the sort keys, numbered inside each partition,
 and shifted by the row counts of the partitions before them. The offsets table
 has one row per partition, so broadcasting it is bounded by the partition
 count, not the data.
+
+The range bounds come from sampling, which is not repeatable, so the
+partitioned and numbered rows are materialised once (a reliable checkpoint in
+the session's checkpoint folder, else a table written to the shared folder);
+the per-partition counts and the positions are then read from the same rows.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from bahi.session import shared_dir
+
 _PART_BITS = 33  # monotonically_increasing_id puts the partition index above bit 33
 
 
@@ -25,13 +34,10 @@ def number_rows(df: DataFrame, order: list[Column], name: str = "position",
     spark = df.sparkSession
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     ranged = df.repartitionByRange(n, *order).sortWithinPartitions(*order)
-    tagged = (ranged.withColumn("__rid", F.monotonically_increasing_id())
-              .withColumn("__part", F.shiftright("__rid", _PART_BITS))
-              .withColumn("__idx", F.col("__rid").bitwiseAND((1 << _PART_BITS) - 1)))
-    # The counting branch reads every column, like the numbering branch, so both
-    # share one range exchange (and one set of sampled bounds) instead of two.
-    counts = tagged.groupBy("__part").agg(
-        F.count(F.lit(1)).alias("__n"), F.max(F.xxhash64(*df.columns)).alias("__h"))
+    tagged = _materialize(ranged.withColumn("__rid", F.monotonically_increasing_id())
+                          .withColumn("__part", F.shiftright("__rid", _PART_BITS))
+                          .withColumn("__idx", F.col("__rid").bitwiseAND((1 << _PART_BITS) - 1)))
+    counts = tagged.groupBy("__part").agg(F.count(F.lit(1)).alias("__n"))
     before = Window.orderBy("__part").rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.select(
         "__part",
@@ -47,6 +53,20 @@ def number_rows(df: DataFrame, order: list[Column], name: str = "position",
     return out.select(*keep)
 
 
+def _materialize(df: DataFrame) -> DataFrame:
+    """Store ``df`` once, so every later use reads the same rows."""
+    spark = df.sparkSession
+    try:
+        has_dir = bool(spark.sparkContext.getCheckpointDir())
+    except Exception:  # sessions without a local SparkContext (Spark Connect) expose only the conf
+        has_dir = False
+    if has_dir:
+        return df.checkpoint(eager=True)
+    path = f"{shared_dir(spark)}/bahi/numbering/{uuid.uuid4().hex}"
+    df.write.mode("errorifexists").parquet(path)
+    return spark.read.parquet(path)
+
+
 def assign_ids(existing: DataFrame, rows: DataFrame, order: list[Column],
                id_col: str = "id") -> DataFrame:
     """Give ``rows`` ascending ids above the current maximum of ``existing``, in ``order``."""

@@ -54,11 +54,16 @@ def ledger_rows(postings: DataFrame, created_at: Column | None = None) -> DataFr
         F.lit(None).cast("string").alias("narration"))
 
 
+def new_ledger_rows(ledger: DataFrame, postings: DataFrame) -> DataFrame:
+    """``postings`` as ledger rows with ascending ids above the ledger's maximum,
+    in (date, reference type, reference id) order."""
+    return assign_ids(ledger, ledger_rows(postings),
+                      [F.col("date"), F.col("reference_type"), F.col("reference_id")])
+
+
 def append_to_ledger(ledger: DataFrame, postings: DataFrame) -> DataFrame:
     """The ledger with ``postings`` appended under ids above its current maximum."""
-    rows = assign_ids(ledger, ledger_rows(postings),
-                      [F.col("date"), F.col("reference_type"), F.col("reference_id")])
-    return ledger.unionByName(rows.select(*ledger.columns))
+    return ledger.unionByName(new_ledger_rows(ledger, postings).select(*ledger.columns))
 
 
 # ---------------------------------------------------------------- L4: settlement

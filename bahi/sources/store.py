@@ -131,9 +131,34 @@ class TableStore:
         self._log()[(table, version)] = spec
         return spec
 
+    def write_append(self, rows: DataFrame, table: str, version: str, base: str,
+                     partition_by: str | None = "business_month") -> str:
+        """Write a version that is ``base`` plus ``rows``: only the new rows are written."""
+        done = self.committed(table, version)
+        if done:
+            return done
+        new = f"{self.root}/{table}/version={version}/attempt={uuid.uuid4().hex}"
+        writer_df = rows
+        if partition_by:
+            writer_df = rows.repartitionByRange(F.col(partition_by), F.col(rows.columns[0]))
+        writer = writer_df.write.mode("errorifexists")
+        if partition_by:
+            writer = writer.partitionBy(partition_by)
+        writer.parquet(new)
+        spec = "months:" + json.dumps({"base": base, "replaced": [], "new": new,
+                                       "column": partition_by or ""})
+        entry = self.spark.createDataFrame([(table, version, spec)], COMMIT_SCHEMA)
+        entry.coalesce(1).write.mode("errorifexists").json(f"{self.root}/_commits/{uuid.uuid4().hex}")
+        self._log()[(table, version)] = spec
+        return spec
+
     def _load(self, spec: str, fmt: str, schema, options) -> DataFrame:
         if spec.startswith("months:"):
             parts = json.loads(spec[len("months:"):])
+            if not parts["replaced"]:
+                base = self._load(parts["base"], fmt, schema, options)
+                fresh = self._load(parts["new"], fmt, schema, options)
+                return base.unionByName(fresh.select(*base.columns))
             month = F.col(parts["column"])
             named = [m for m in parts["replaced"] if m is not None]
             untouched = ~month.isin(named) if named else F.lit(True)

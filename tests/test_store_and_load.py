@@ -144,3 +144,38 @@ def test_deleting_from_loaded_books_keeps_rows_without_a_date(spark, scratch, da
     gone = lg.delete_requests(loaded).filter("kind = 'bill'").select(F.col("document_id").alias("id"))
     expected_bills = lg.delete_rows(loaded.bills.drop("business_month"), gone)
     assert bag(after.bills.drop("business_month").collect()) == bag(expected_bills.collect())
+
+
+def test_posting_to_a_stored_ledger_writes_only_new_rows(spark, scratch, data_root):
+    from bahi.operators import ledger as lg
+    from bahi.sources.tables import Books
+
+    books_dir = os.path.join(data_root, "sf0.001")
+    bookkeeping.load_books(spark, books_dir, out_dir=scratch).collect()
+    store = TableStore(spark, scratch)
+    loaded = Books.from_store(store, bookkeeping.load_version(Books(spark, books_dir)))
+    postings = bookkeeping.post_books(loaded, store, "post-1")
+    after = Books.from_store(TableStore(spark, scratch), "post-1").ledger_entries
+    before = loaded.ledger_entries
+    top = before.agg(F.max("id")).first()[0]
+    assert after.count() == before.count() + postings.count()
+    new = after.filter(F.col("id") > top)
+    assert new.count() == postings.count()
+    assert sorted(r["id"] for r in new.collect()) == list(range(top + 1, top + 1 + postings.count()))
+    assert store.committed("ledger_entries", "post-1").startswith("months:")
+    expected = lg.append_to_ledger(before.drop("business_month"), postings)
+    assert sorted(map(tuple, after.drop("business_month").collect())) == sorted(map(tuple, expected.collect()))
+
+
+def test_written_ledger_ids_are_dense_and_unique(spark, scratch, data_root):
+    from bahi.sources.tables import Books
+
+    books_dir = os.path.join(data_root, "sf0.01")
+    postings = bookkeeping.post_documents(spark, books_dir, out_dir=scratch)
+    raw = Books(spark, books_dir)
+    version = bookkeeping._versions("post_documents", raw, [
+        "bills", "non_billed_sales", "billed_purchases", "purchases", "ledger_entries"])
+    ledger = TableStore(spark, scratch).read("ledger_entries", version)
+    top = raw.ledger_entries.agg(F.max("id")).first()[0]
+    new = sorted(r["id"] for r in ledger.filter(F.col("id") > top).select("id").collect())
+    assert new == list(range(top + 1, top + 1 + postings.count()))
