@@ -179,3 +179,26 @@ def test_written_ledger_ids_are_dense_and_unique(spark, scratch, data_root):
     top = raw.ledger_entries.agg(F.max("id")).first()[0]
     new = sorted(r["id"] for r in ledger.filter(F.col("id") > top).select("id").collect())
     assert new == list(range(top + 1, top + 1 + postings.count()))
+
+
+def test_changing_loaded_books_matches_a_whole_rewrite(spark, scratch, data_root):
+    from bahi.operators import ledger as lg
+    from bahi.schemas import DOC_TABLE
+    from bahi.sources.tables import Books
+    from tests.oracle import bag
+
+    books_dir = os.path.join(data_root, "sf0.01")
+    bookkeeping.load_books(spark, books_dir, out_dir=scratch).collect()
+    store = TableStore(spark, scratch)
+    loaded = Books.from_store(store, bookkeeping.load_version(Books(spark, books_dir)))
+    changed = bookkeeping.change_books(loaded, store, "change-1")
+    after = Books.from_store(TableStore(spark, scratch), "change-1")
+    plain = Books.from_frames(spark, **{t: loaded.table(t).drop("business_month")
+                                        for t in [*DOC_TABLE.values(), "ledger_entries", "document_changes"]})
+    for kind, table in DOC_TABLE.items():
+        assert store.committed(table, "change-1").startswith("months:")
+        expected = lg.apply_changes_to_table(plain.table(table), kind, changed)
+        assert bag(after.table(table).drop("business_month").collect()) == bag(expected.collect())
+    new_docs = plain.replace(**{t: after.table(t).drop("business_month") for t in DOC_TABLE.values()})
+    expected_ledger = lg.repost_changed(plain.ledger_entries, new_docs, changed)
+    assert bag(after.ledger_entries.drop("business_month").collect()) == bag(expected_ledger.collect())
