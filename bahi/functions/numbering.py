@@ -19,7 +19,7 @@ import uuid
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from bahi.session import shared_dir
+from bahi.session import checkpoint_dir, shared_dir
 
 _PART_BITS = 33  # monotonically_increasing_id puts the partition index above bit 33
 
@@ -56,12 +56,11 @@ def number_rows(df: DataFrame, order: list[Column], name: str = "position",
 def _materialize(df: DataFrame) -> DataFrame:
     """Store ``df`` once, so every later use reads the same rows."""
     spark = df.sparkSession
-    try:
-        has_dir = bool(spark.sparkContext.getCheckpointDir())
-    except Exception:  # sessions without a local SparkContext (Spark Connect) expose only the conf
-        has_dir = False
-    if has_dir:
-        return df.checkpoint(eager=True)
+    if checkpoint_dir(spark):
+        try:
+            return df.checkpoint(eager=True)
+        except Exception:  # a folder named only in the conf is not set on a running context
+            pass
     path = f"{shared_dir(spark)}/bahi/numbering/{uuid.uuid4().hex}"
     df.write.mode("errorifexists").parquet(path)
     return spark.read.parquet(path)

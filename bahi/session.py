@@ -28,18 +28,19 @@ def build_session(master: str | None = None, app_name: str = "bahi", **conf: str
     return builder.getOrCreate()
 
 
-def shared_dir(spark: SparkSession) -> str:
-    """The cluster-wide folder for written tables and stream checkpoints.
-
-    It is the session's checkpoint folder (``spark.checkpoint.dir`` or
-    ``SparkContext.setCheckpointDir``); without one, the SQL warehouse folder.
-    """
+def checkpoint_dir(spark: SparkSession) -> str | None:
+    """The session's checkpoint folder (``spark.checkpoint.dir`` or ``setCheckpointDir``), if set."""
     try:
         folder = spark.sparkContext.getCheckpointDir()
     except Exception:  # sessions without a local SparkContext (Spark Connect) expose only the conf
         folder = None
-    if not folder:
-        folder = spark.conf.get("spark.checkpoint.dir", None)
-    if not folder:
-        folder = spark.conf.get("spark.sql.warehouse.dir")
+    return folder or spark.conf.get("spark.checkpoint.dir", None)
+
+
+def shared_dir(spark: SparkSession) -> str:
+    """The cluster-wide folder for written tables and stream checkpoints.
+
+    It is the session's checkpoint folder; without one, the SQL warehouse folder.
+    """
+    folder = checkpoint_dir(spark) or spark.conf.get("spark.sql.warehouse.dir")
     return folder.rstrip("/")
