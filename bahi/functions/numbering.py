@@ -7,19 +7,16 @@ has one row per partition, so broadcasting it is bounded by the partition
 count, not the data.
 
 The range bounds come from sampling, which is not repeatable, so the
-partitioned and numbered rows are materialised once (a reliable checkpoint in
-the session's checkpoint folder, else a table written to the shared folder);
-the per-partition counts and the positions are then read from the same rows.
+partitioned and numbered rows are checkpointed once; the per-partition counts
+and the positions are then read from the same rows.
 """
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from bahi.session import checkpoint_dir, shared_dir
+from bahi.session import checkpointed
 
 _PART_BITS = 33  # monotonically_increasing_id puts the partition index above bit 33
 
@@ -34,7 +31,7 @@ def number_rows(df: DataFrame, order: list[Column], name: str = "position",
     spark = df.sparkSession
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     ranged = df.repartitionByRange(n, *order).sortWithinPartitions(*order)
-    tagged = _materialize(ranged.withColumn("__rid", F.monotonically_increasing_id())
+    tagged = checkpointed(ranged.withColumn("__rid", F.monotonically_increasing_id())
                           .withColumn("__part", F.shiftright("__rid", _PART_BITS))
                           .withColumn("__idx", F.col("__rid").bitwiseAND((1 << _PART_BITS) - 1)))
     counts = tagged.groupBy("__part").agg(F.count(F.lit(1)).alias("__n"))
@@ -53,19 +50,6 @@ def number_rows(df: DataFrame, order: list[Column], name: str = "position",
     return out.select(*keep)
 
 
-def _materialize(df: DataFrame) -> DataFrame:
-    """Store ``df`` once, so every later use reads the same rows."""
-    spark = df.sparkSession
-    if checkpoint_dir(spark):
-        try:
-            return df.checkpoint(eager=True)
-        except Exception:  # a folder named only in the conf is not set on a running context
-            pass
-    path = f"{shared_dir(spark)}/bahi/numbering/{uuid.uuid4().hex}"
-    df.write.mode("errorifexists").parquet(path)
-    return spark.read.parquet(path)
-
-
 def assign_ids(existing: DataFrame, rows: DataFrame, order: list[Column],
                id_col: str = "id") -> DataFrame:
     """Give ``rows`` ascending ids above the current maximum of ``existing``, in ``order``."""

@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import SparkSession
+import tempfile
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 # Settings that suit the jobs: adaptive execution re-plans joins and
 # partition counts at run time, and coalesces small shuffle outputs.
@@ -28,19 +31,34 @@ def build_session(master: str | None = None, app_name: str = "bahi", **conf: str
     return builder.getOrCreate()
 
 
-def checkpoint_dir(spark: SparkSession) -> str | None:
-    """The session's checkpoint folder (``spark.checkpoint.dir`` or ``setCheckpointDir``), if set."""
-    try:
-        folder = spark.sparkContext.getCheckpointDir()
-    except Exception:  # sessions without a local SparkContext (Spark Connect) expose only the conf
-        folder = None
-    return folder or spark.conf.get("spark.checkpoint.dir", None)
-
-
 def shared_dir(spark: SparkSession) -> str:
-    """The cluster-wide folder for written tables and stream checkpoints.
+    """The folder that every executor and the driver can reach, the same in every session.
 
-    It is the session's checkpoint folder; without one, the SQL warehouse folder.
+    It is ``spark.checkpoint.dir``, else the folder given to ``setCheckpointDir``. A session
+    in one process needs no shared storage and falls back to a folder in the machine's
+    temporary folder; on a cluster a missing setting is an error, since each machine would
+    otherwise write to a disk of its own.
     """
-    folder = checkpoint_dir(spark) or spark.conf.get("spark.sql.warehouse.dir")
+    context = spark.sparkContext
+    folder = context.getConf().get("spark.checkpoint.dir")
+    if not folder and context.getCheckpointDir():
+        folder = context.getCheckpointDir().rstrip("/").rpartition("/")[0]  # Spark adds a folder per session
+    if not folder:
+        master = context.master
+        if not master.startswith("local") or master.startswith("local-cluster"):
+            raise RuntimeError("set spark.checkpoint.dir to a folder that all machines share")
+        folder = f"{tempfile.gettempdir()}/bahi"
     return folder.rstrip("/")
+
+
+def checkpointed(df: DataFrame) -> DataFrame:
+    """``df`` computed once and kept in the shared folder, so that lost executors cost nothing."""
+    context = df.sparkSession.sparkContext
+    if not context.getCheckpointDir():
+        context.setCheckpointDir(shared_dir(df.sparkSession))
+    return df.checkpoint(eager=True)
+
+
+def small_side(stored: DataFrame, rows: int = 200_000) -> DataFrame:
+    """A stored table for a join: broadcast if it has few rows, else left for Spark to shuffle and split."""
+    return F.broadcast(stored) if stored.count() <= rows else stored
