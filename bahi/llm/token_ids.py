@@ -9,7 +9,9 @@ from __future__ import annotations
 
 import os
 import re
+from array import array
 from functools import lru_cache
+from itertools import chain
 
 import numpy as np
 from tokenizers import Tokenizer
@@ -18,9 +20,18 @@ from tokenizers import Tokenizer
 # before the last character of a text, could part a piece.
 _INSIDE_SPACES = re.compile(r"\s (?=\s|\Z)")
 _SPACE = re.compile(r"\s")
+# A word that a tokenizer splits into letters (with the space before them) and marks.
+_LETTERS_MARKS = re.compile(r"( ?[^\W\d_]+)([^\w\s]*)")
 _GROUP = 128  # texts whose words are held at once
 
 
+def _byte_letters() -> dict[int, int]:
+    """Byte-level vocabularies write printable bytes as they are and the others from U+0100 on."""
+    plain = {*range(33, 127), *range(161, 173), *range(174, 256)}
+    others = (b for b in range(256) if b not in plain)
+    return {b: b for b in plain} | {b: 256 + i for i, b in enumerate(others)}
+
+
 class WordEncoder:
     """Encodes texts to ids (bytes of ``dtype``), equal to encoding each whole text.
 
@@ -39,6 +50,7 @@ class WordEncoder:
         self.mark = "\n" if self.keeps_space else "\x01"
         self.joint = "\n" if self.keeps_space else " \x01 "
         (self.mark_id,) = self._ids(self.mark)
+        self.letters = _byte_letters()
         self.remember = remember
         self.known: dict[str, bytes] = {"": b""}
 
@@ -46,7 +58,7 @@ class WordEncoder:
         return self.tokenizer.encode(text, add_special_tokens=False).ids
 
     def _pack(self, ids) -> bytes:
-        return np.asarray(ids, self.dtype).tobytes()
+        return array(self.dtype.char, ids).tobytes()
 
     def _words(self, text: str) -> list[str]:
         if not self.keeps_space:
@@ -55,13 +67,33 @@ class WordEncoder:
             return [text]
         return text.replace(" ", "\0 ").split("\0")
 
-    def _learn(self, words: list[str]) -> dict[str, bytes]:
+    def _letters_and_marks(self, word: str) -> bytes | None:
+        """Ids of letters followed by marks, straight from the merges; None for other words."""
+        if self.tokenizer.normalizer is not None:
+            word = self.tokenizer.normalizer.normalize_str(word).strip(" ")
+        parts = _LETTERS_MARKS.fullmatch(word)
+        if parts is None or not parts[1].lstrip(" ").isalpha():
+            return None
+        merged = self.tokenizer.model.tokenize(parts[1].encode().decode("latin-1").translate(self.letters))
+        ids = self._pack([token.id for token in merged])
+        if parts[2]:
+            marks = self.known.get(parts[2])
+            if marks is None:
+                marks = self._pack(self._ids(parts[2]))
+            ids += marks
+        return ids
+
+    def _learn(self, words: set[str]) -> dict[str, bytes]:
         """Ids of new words; those with white space or the mark inside are encoded one by one."""
-        alone, joined = [], []
+        new, alone, joined = {}, [], []
         for word in words:
+            ids = self._letters_and_marks(word)
+            if ids is not None:
+                new[word] = ids
+                continue
             plain = word != " " and self.mark not in word and not _SPACE.search(word, word[0] == " ")
             (joined if plain else alone).append(word)
-        new = {word: self._pack(self._ids(word)) for word in alone}
+        new.update((word, self._pack(self._ids(word))) for word in alone)
         for start in range(0, len(joined), 10_000):
             part = joined[start:start + 10_000]
             ids = np.asarray(self._ids(self.joint.join(part)), self.dtype)
@@ -70,23 +102,19 @@ class WordEncoder:
             for word, end in zip(part, ends.tolist(), strict=True):
                 new[word] = ids[at:end].tobytes()
                 at = end + 1
-        if len(self.known) < self.remember:
-            # Whole odd texts are not worth remembering.
-            self.known.update((w, i) for w, i in new.items() if len(w) < 64)
         return new
 
     def encode(self, texts: list[str | None]):
         """Yield the ids of each text; a null text has none."""
         for start in range(0, len(texts), _GROUP):
             words = [self._words(text or "") for text in texts[start:start + _GROUP]]
-            found = [list(map(self.known.get, w)) for w in words]
-            missing = {w for ws, fs in zip(words, found, strict=True) if None in fs
-                       for w, f in zip(ws, fs, strict=True) if f is None}
-            new = self._learn(list(missing)) if missing else {}
-            for ws, fs in zip(words, found, strict=True):
-                if None in fs:
-                    fs = [new[w] if f is None else f for w, f in zip(ws, fs, strict=True)]
-                yield b"".join(fs)
+            missing = set(chain.from_iterable(words)).difference(self.known)
+            self.known.update(self._learn(missing))
+            for text_words in words:
+                yield b"".join(map(self.known.__getitem__, text_words))
+            full = len(self.known) > self.remember
+            for word in missing if full else [w for w in missing if len(w) > 64]:
+                del self.known[word]  # whole odd texts, and what came when the memory was full
 
 
 @lru_cache(maxsize=4)
