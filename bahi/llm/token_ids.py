@@ -52,6 +52,7 @@ class WordEncoder:
         (self.mark_id,) = self._ids(self.mark)
         self.letters = _byte_letters()
         self.remember = remember
+        self.marks: dict[str, bytes] = {}  # short runs of punctuation, of which there are few
         self.known: dict[str, bytes] = {"": b""}
 
     def _ids(self, text: str) -> list[int]:
@@ -77,10 +78,11 @@ class WordEncoder:
         merged = self.tokenizer.model.tokenize(parts[1].encode().decode("latin-1").translate(self.letters))
         ids = self._pack([token.id for token in merged])
         if parts[2]:
-            marks = self.known.get(parts[2])
-            if marks is None:
-                marks = self._pack(self._ids(parts[2]))
-            ids += marks
+            if len(parts[2]) > 8:
+                return None
+            if parts[2] not in self.marks:
+                self.marks[parts[2]] = self._pack(self._ids(parts[2]))
+            ids += self.marks[parts[2]]
         return ids
 
     def _learn(self, words: set[str]) -> dict[str, bytes]:
