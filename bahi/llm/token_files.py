@@ -127,10 +127,9 @@ def count_ids(encoded: DataFrame, dtype: str, vocabulary: int) -> np.ndarray:
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(vocabulary, np.int64)
         for batch in batches:
-            for ids in batch.column(0):
-                total += np.bincount(np.frombuffer(ids.as_buffer(), dtype), minlength=vocabulary) if len(ids.as_buffer()) > 8 * vocabulary else 0
-                if len(ids.as_buffer()) <= 8 * vocabulary:
-                    np.add.at(total, np.frombuffer(ids.as_buffer(), dtype), 1)
+            for start in range(0, batch.num_rows, 1000):
+                ids = np.frombuffer(b"".join(batch.column(0).slice(start, 1000).to_pylist()), dtype)
+                total += np.bincount(ids, minlength=vocabulary)
         used = np.flatnonzero(total)
         yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(total[used])], names=["id", "n"])
 

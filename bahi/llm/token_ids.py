@@ -39,7 +39,7 @@ class WordEncoder:
     the number of remembered words; beyond it new words are encoded each time they occur.
     """
 
-    def __init__(self, path: str, remember: int = 600_000):
+    def __init__(self, path: str, remember: int = 1_500_000):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs a task for each core
         self.tokenizer = Tokenizer.from_file(path)
         # Texts are data: a special token's name inside one is ordinary text.
