@@ -47,7 +47,7 @@ class GradeModel:
 
 
 def fit_grades(features: list[np.ndarray], grades: np.ndarray, least_documents: int = 8, steps: int = 150,
-               rate: float = 0.1, decay: float = 2e-4, evenness: float = 0.5) -> GradeModel:
+               rate: float = 0.1, decay: float = 1e-3, evenness: float = 0.5) -> GradeModel:
     """Fit by full-batch Adam steps; features of fewer than ``least_documents`` texts get no weight.
 
     ``evenness`` 1 gives rare grades as much say as common ones, 0 gives every text the same.
