@@ -45,32 +45,32 @@ def month_end(d: dt.date) -> dt.date:
     return add_months(d, 1) - dt.timedelta(days=1)
 
 
+# Months in each named calendar unit.
+_UNIT_MONTHS = {"month": 1, "quarter": 3, "year": 12}
+
+
+def unit_start(day: dt.date, months: int) -> dt.date:
+    """First day of the calendar unit of ``months`` months that holds ``day``."""
+    return add_months(day, -((day.month - 1) % months))
+
+
 def resolve_period(spec: str, as_of: str | dt.date) -> Period:
-    """Named reporting ranges, each ending at ``as_of``.
+    """The inclusive period that a report range names, seen from ``as_of``.
 
-    ``today``; ``week`` (from Monday); ``month``, ``quarter``, ``year`` (calendar,
-    to date); ``last_month`` (the whole previous month); ``YYYY-MM-DD_YYYY-MM-DD``;
-    anything else is month-to-date.
+    ``month``, ``quarter`` and ``year`` run from the start of that calendar unit to ``as_of``,
+    ``week`` from Monday, ``today`` is one day and ``last_month`` the whole month before.
+    Two ISO dates joined by ``_`` stand for themselves. Other text means ``month``.
     """
     today = to_date(as_of)
-    if spec == "today":
-        return today, today
-    if spec == "week":
-        return today - dt.timedelta(days=today.weekday()), today
-    if spec == "quarter":
-        return dt.date(today.year, 3 * ((today.month - 1) // 3) + 1, 1), today
-    if spec == "year":
-        return dt.date(today.year, 1, 1), today
-    if spec == "last_month":
-        first = add_months(today, -1)
-        return first, month_end(first)
-    match = re.fullmatch(r"(\d{4}-\d{2}-\d{2})_(\d{4}-\d{2}-\d{2})", spec or "")
-    if match:
-        try:
-            return to_date(match.group(1)), to_date(match.group(2))
-        except ValueError:
-            pass
-    return month_start(today), today
+    starts = {name: unit_start(today, months) for name, months in _UNIT_MONTHS.items()}
+    starts |= {"today": today, "week": today - dt.timedelta(days=today.weekday())}
+    periods = {name: (start, today) for name, start in starts.items()}
+    periods["last_month"] = (add_months(today, -1), month_start(today) - dt.timedelta(days=1))
+    try:
+        first, last = map(dt.date.fromisoformat, (spec or "").split("_"))
+        return first, last
+    except ValueError:
+        return periods.get(spec, periods["month"])
 
 
 def month_period(spec: str, as_of: str | dt.date | None = None) -> Period:
@@ -103,16 +103,9 @@ def filing_period(period_type: str, as_of: str | dt.date, fy_start_month: int =
     """The last closed period before ``as_of``: previous month (Monthly), previous
     calendar quarter (Quarterly), else the last completed financial year."""
     today = to_date(as_of)
-    if period_type == "Monthly":
-        first = add_months(today, -1)
-        return first, month_end(first)
-    if period_type == "Quarterly":
-        this_quarter = dt.date(today.year, 3 * ((today.month - 1) // 3) + 1, 1)
-        first = add_months(this_quarter, -3)
-        return first, add_months(first, 3) - dt.timedelta(days=1)
-    current_start, _ = fiscal_year(today, fy_start_month)
-    start = add_months(current_start, -12)
-    return start, current_start - dt.timedelta(days=1)
+    months = {"Monthly": 1, "Quarterly": 3}.get(period_type)
+    current = unit_start(today, months) if months else fiscal_year(today, fy_start_month)[0]
+    return add_months(current, -(months or 12)), current - dt.timedelta(days=1)
 
 
 # Written book tables are partitioned by the month (yyyy-MM) of their business date.

@@ -298,14 +298,18 @@ def apply_changes_to_table(table: DataFrame, kind: str, changed: DataFrame) -> D
 def repost_changed(ledger: DataFrame, books_after, changed: DataFrame) -> DataFrame:
     """The ledger with postings of edited documents rewritten and of deleted ones removed.
 
-    Payment postings and manual entries stay as they are.
+    An edit that leaves a document without amount or date removes its posting, as such a document
+    would not be posted. Payment postings and manual entries stay as they are.
     """
-    edited = changed.filter(~F.col("deleted")).select("kind", "document_id")
-    fresh = post_documents(books_after).join(
-        edited.withColumnRenamed("kind", "reference_type").withColumnRenamed("document_id", "reference_id"),
-        ["reference_type", "reference_id"], "left_semi")
-    gone = changed.filter(F.col("deleted")).select(F.col("kind").alias("__k"),
-                                                   F.col("document_id").alias("__d"))
+    edited = changed.filter(~F.col("deleted")).select(
+        F.col("kind").alias("reference_type"), F.col("document_id").alias("reference_id"),
+        F.when(F.col("kind") == "bill", F.format_string(
+            "Bill from %s (Qty: %s)", F.coalesce("party_name", F.lit("")), F.coalesce(F.col("quantity").cast("string"), F.lit("0")))
+        ).alias("edit_text"))
+    fresh = (post_documents(books_after).join(edited, ["reference_type", "reference_id"])
+             .withColumn("description", F.coalesce("edit_text", "description")).drop("edit_text"))
+    gone = changed.select(F.col("kind").alias("__k"), F.col("document_id").alias("__d")).join(
+        fresh.select(F.col("reference_type").alias("__k"), F.col("reference_id").alias("__d")), ["__k", "__d"], "left_anti")
     key_type = F.lower(F.col("reference_type"))
     kept = ledger.join(gone, (key_type == F.col("__k")) & (F.col("reference_id") == F.col("__d")),
                        "left_anti")
@@ -360,7 +364,7 @@ def ledger_reconciliation(books, kinds=DOC_KINDS) -> DataFrame:
                    F.lit("amount_differs")))
     return both.select("kind", "document_id", issue.alias("issue"), "expected_amount",
                        money("posted_amount").alias("posted_amount"),
-                       F.col("posting_count").cast("bigint")).filter(F.col("issue").isNotNull())
+                       n.cast("bigint").alias("posting_count")).filter(F.col("issue").isNotNull())
 
 
 def payment_audit(books, kinds=DOC_KINDS, chunk_ids: int = 1 << 16) -> DataFrame:
@@ -432,13 +436,17 @@ def upsert(table: DataFrame, changes: DataFrame, key: str = "id",
            order: list[Column] | None = None) -> DataFrame:
     """Rows with a key update that row (an unknown key is a no-op); rows without are inserted.
 
+    Of several updates of one key the greatest counts, compared column by column.
+
     Updates set every column, NULL included. Inserted rows get ids above the
     current maximum, in ``order`` (default: the table's columns).
     """
     cols = table.columns
     updates = changes.filter(F.col(key).isNotNull())
     inserts = changes.filter(F.col(key).isNull())
-    upd = updates.select(F.col(key).alias("__key"), *[F.col(c).alias(f"__u_{c}") for c in cols if c != key])
+    values = F.struct(*[F.col(c) for c in cols if c != key])
+    upd = (updates.groupBy(F.col(key).alias("__key")).agg(F.max(values).alias("__u"))
+           .select("__key", *[F.col("__u")[c].alias(f"__u_{c}") for c in cols if c != key]))
     joined = table.join(upd, table[key] == upd["__key"], "left")
     hit = F.col("__key").isNotNull()
     updated = joined.select(*[F.col(c) if c == key else

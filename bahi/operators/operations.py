@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -61,11 +61,11 @@ def expense_categories(expenses: DataFrame) -> DataFrame:
 
 
 def search_expenses(expenses: DataFrame, text: str = "", category: str = "", window: str = "",
-                    as_of=None) -> DataFrame:
+                    as_of=None, keep: list[str] | None = None) -> DataFrame:
     """Expenses whose name contains ``text`` (ignoring case), in ``category`` (exactly),
     dated in ``window`` (this-month, last-month or this-year of ``as_of``, whole days).
 
-    Empty ``text``, ``category`` or ``window`` means no filter on it.
+    Empty ``text``, ``category`` or ``window`` means no filter on it. ``keep`` adds columns.
     """
     cond = F.lit(True)
     if text:
@@ -84,17 +84,18 @@ def search_expenses(expenses: DataFrame, text: str = "", category: str = "", win
         else:
             raise ValueError(f"unknown window {window!r}")
         cond = cond & (F.col("date") >= _ts(lo)) & (F.col("date") < _ts(hi + dt.timedelta(days=1)))
-    return (expenses.filter(cond).select("id", "date", "expense_name", "category", "amount")
+    return (expenses.filter(cond).select("id", "date", "expense_name", "category", "amount", *(keep or []))
             .orderBy(F.col("date").desc_nulls_last(), F.col("id").desc()))
 
 
 def paginate(rows: DataFrame, order: list[Column], page: int, size: int = 10) -> DataFrame:
     """One page of ``rows`` in ``order``, with its positions and the page count."""
-    numbered = number_rows(rows, order, name="position", with_total="__total")
-    lo, hi = (page - 1) * size + 1, page * size
-    return (numbered.filter((F.col("position") >= lo) & (F.col("position") <= hi))
-            .withColumn("page_count", F.ceil(F.col("__total") / F.lit(size)).cast("bigint"))
-            .drop("__total").orderBy("position"))
+    total = rows.agg(F.count(F.lit(1))).scalar()
+    # Each task keeps its first page x size rows, so only those are sorted together and numbered.
+    first = rows.orderBy(*order).limit(page * size)
+    return (first.withColumn("position", F.row_number().over(Window.orderBy(*order)).cast("bigint"))
+            .filter(F.col("position") > (page - 1) * size)
+            .withColumn("page_count", F.ceil(total / F.lit(size)).cast("bigint")).orderBy("position"))
 
 
 def expense_list_order() -> list[Column]:

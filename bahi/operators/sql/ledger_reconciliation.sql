@@ -26,7 +26,7 @@ SELECT kind, document_id,
             WHEN posting_count > 1 THEN 'duplicate_posting'
             WHEN posting_count = 1 AND expected_amount IS DISTINCT FROM posted_amount THEN 'amount_differs' END AS issue,
        CAST(expected_amount AS DECIMAL(18,2)) AS expected_amount, CAST(posted_amount AS DECIMAL(18,2)) AS posted_amount,
-       posting_count
+       coalesce(posting_count, 0) AS posting_count
 FROM both_sides
 WHERE CASE WHEN NOT doc_exists THEN 'orphan_posting'
             WHEN coalesce(posting_count, 0) = 0 AND expected_amount IS NOT NULL THEN 'missing_posting'

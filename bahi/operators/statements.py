@@ -216,8 +216,11 @@ def balance_sheet_by_year(books, first_close=None, last_close=None,
         union = union.unionByName(a)
     union = union.filter(F.col("__eff").isNotNull()).withColumn(
         "__key_close", _close_of(F.col("__eff"), fy_start_month))
-    span = _date_span([(bills, "date"), (nbs, "date"), (bp, "date"), (pu, "date"), (ex, "date"),
-                       (sa, "date"), (le, "date")])
+    if first_close and last_close:
+        span = books.spark.range(1).select(F.lit(None).cast(T.TimestampNTZType()).alias("lo"), F.lit(None).cast(T.TimestampNTZType()).alias("hi"))
+    else:
+        span = _date_span([(bills, "date"), (nbs, "date"), (bp, "date"), (pu, "date"), (ex, "date"),
+                           (sa, "date"), (le, "date")])
     first_day = F.to_date("lo")
     first_eff = F.when(F.col("lo") == first_day.cast(T.TimestampNTZType()), first_day).otherwise(
         F.date_add(first_day, 1))

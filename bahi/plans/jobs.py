@@ -46,9 +46,9 @@ def balance_sheet(spark, books_dir, as_of=d.BALANCE_AS_OF, whole_end_day=False)
     return st.balance_sheet(_books(spark, books_dir), as_of, whole_end_day)
 
 
-def balance_sheet_by_year(spark, books_dir) -> DataFrame:
-    """Balance sheet at every financial-year close in the books, in one pass."""
-    return st.balance_sheet_by_year(_books(spark, books_dir))
+def balance_sheet_by_year(spark, books_dir, first_close="2020-03-31", last_close="2025-03-31") -> DataFrame:
+    """Balance sheet at every financial-year close between two closes, in one pass."""
+    return st.balance_sheet_by_year(_books(spark, books_dir), first_close=first_close, last_close=last_close)
 
 
 def cash_flow(spark, books_dir, start=d.REPORT_START, end=d.REPORT_END) -> DataFrame:

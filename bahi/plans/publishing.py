@@ -1,8 +1,7 @@
 """Jobs that write reports and returns as files.
 
-Each writes CSV or JSON folders through the table store (write-once,
-keyed by job, parameters and input) and returns how many rows it wrote,
-counted by reading the written files back.
+Each writes CSV or JSON folders into a new run folder and returns how many
+rows it wrote, counted by reading the written files back.
 """
 
 from __future__ import annotations
@@ -16,37 +15,30 @@ from bahi.operators import operations as op
 from bahi.operators import statements as st
 from bahi.operators import tax as tx
 from bahi.plans import defaults as d
-from bahi.sources.exports import export_csv, export_json, read_csv
-from bahi.sources.store import TableStore, run_key
+from bahi.functions.periods import resolve_period
+from bahi.sources.exports import export_csv, export_json
+from bahi.sources.store import run_folder
 from bahi.sources.tables import Books
 
 
-def _written(store: TableStore, label: str, entries: list[tuple[str, str, str]]) -> DataFrame:
-    """(label, rows_written) per written folder, counted from the files themselves."""
-    seed = store.spark.createDataFrame([(name, 0) for name, _, _ in entries], f"{label} string, n int")
-    union = seed
-    for name, table, version in entries:
-        files = read_csv(store, table, version)
-        union = union.unionByName(files.select(F.lit(name).alias(label), F.lit(1).alias("n")))
-    return union.groupBy(label).agg(F.sum("n").cast("bigint").alias("rows_written"))
+def _count(spark: SparkSession, label: str, written: dict[str, DataFrame]) -> DataFrame:
+    """(label, rows_written) per written folder, zero for one without rows."""
+    rows = spark.createDataFrame([(name, 0) for name in written], f"{label} string, n int")
+    for name, frame in written.items():
+        rows = rows.unionByName(frame.select(F.lit(name).alias(label), F.lit(1).alias("n")))
+    return rows.groupBy(label).agg(F.sum("n").cast("bigint").alias("rows_written"))
 
 
 def gst_return_exports(spark: SparkSession, books_dir: str, month: str = d.TAX_MONTH,
                        out_dir: str | None = None) -> DataFrame:
     """The month's GSTR-1, GSTR-2 and GSTR-3B as CSV folders with headers in fixed column order."""
-    books = Books(spark, books_dir)
-    store = TableStore(spark, out_dir)
+    books, folder = Books(spark, books_dir), run_folder(spark, "gst_returns", out_dir)
     returns = {
         "gstr1": tx.gstr1(books.bills, books.tax_transactions, books.tax_rates, month),
         "gstr2": tx.gstr2(books.billed_purchases, month),
         "gstr3b": tx.gstr3b(books.tax_transactions, books.tax_rates, month),
     }
-    entries = []
-    for name, frame in returns.items():
-        version = run_key("gst_return", name, month, inputs=[frame])
-        export_csv(store, frame, f"returns/{name}", version)
-        entries.append((name, f"returns/{name}", version))
-    return _written(store, "return_name", entries)
+    return _count(spark, "return_name", {name: export_csv(frame, f"{folder}/{name}") for name, frame in returns.items()})
 
 
 # Report name -> (builder over books and period, display names in fixed column order).
@@ -93,20 +85,18 @@ def report(books: Books, name: str, start, end) -> DataFrame:
 
 def report_download(spark: SparkSession, books_dir: str, name: str = "income_statement",
                     start=d.REPORT_START, end=d.REPORT_END, fmt: str = "csv",
-                    out_dir: str | None = None) -> DataFrame:
-    """Write one named report as a CSV (or JSON) download; returns rows written."""
-    books = Books(spark, books_dir)
-    store = TableStore(spark, out_dir)
-    frame = report(books, name, start, end)
-    version = run_key("report", name, start, end, fmt, inputs=[frame])
-    table = f"reports/{name}"
-    if fmt == "json":
-        export_json(store, frame, table, version)
-        written = store.read(table, version, fmt="json")
-        return written.agg(F.count(F.lit(1)).alias("rows_written")).select(
-            F.lit(name).alias("report_name"), "rows_written")
-    export_csv(store, frame, table, version, timestamp_format="yyyy-MM-dd")
-    return _written(store, "report_name", [(name, table, version)])
+                    out_dir: str | None = None, period: str | None = None, as_of=d.RUN_DATE) -> DataFrame:
+    """Write one named report as a CSV (or JSON) download; returns rows written.
+
+    ``period`` names a range up to ``as_of`` (``today``, ``week``, ``month``, ``quarter``, ``year``,
+    ``last_month`` or two dates joined by ``_``) and goes before ``start`` and ``end``.
+    """
+    if period:
+        start, end = resolve_period(period, as_of)
+    frame = report(Books(spark, books_dir), name, start, end)
+    path = f"{run_folder(spark, 'reports', out_dir)}/{name}"
+    written = export_json(frame, path) if fmt == "json" else export_csv(frame, path, timestamp_format="yyyy-MM-dd")
+    return _count(spark, "report_name", {name: written})
 
 
 EXPENSE_CSV_HEADER = {"date": "Date", "expense_name": "Expense", "category": "Category",
@@ -116,26 +106,17 @@ EXPENSE_CSV_HEADER = {"date": "Date", "expense_name": "Expense", "category": "Ca
 def export_expense_list(spark: SparkSession, books_dir: str, text=d.SEARCH_TEXT, category=d.SEARCH_CATEGORY,
                         window=d.SEARCH_WINDOW, as_of=d.RUN_DATE, out_dir: str | None = None) -> DataFrame:
     """The whole expense search result (every page) as a CSV with header Date,Expense,Category,Amount,GST."""
-    books = Books(spark, books_dir)
-    store = TableStore(spark, out_dir)
-    ex = books.expenses
-    found = op.search_expenses(ex, text, category, window, as_of).select("id")
-    rows = (ex.join(found, "id", "left_semi").orderBy(*op.expense_list_order())
-            .select(F.to_date("date").alias("date"), "expense_name", "category",
-                    F.col("amount").cast("decimal(18,2)").alias("amount"),
-                    F.col("gst").cast("decimal(18,2)").alias("gst")))
-    version = run_key("expense_list", text, category, window, as_of, inputs=[ex])
-    export_csv(store, rows, "exports/expense_list", version, headers=EXPENSE_CSV_HEADER)
-    return _written(store, "name", [("expense_list", "exports/expense_list", version)]).select("rows_written")
+    found = op.search_expenses(Books(spark, books_dir).expenses, text, category, window, as_of, keep=["gst"])
+    rows = found.orderBy(*op.expense_list_order()).select(
+        F.to_date("date").alias("date"), "expense_name", "category",
+        F.col("amount").cast("decimal(18,2)").alias("amount"), F.col("gst").cast("decimal(18,2)").alias("gst"))
+    written = export_csv(rows, f"{run_folder(spark, 'exports', out_dir)}/expense_list", headers=EXPENSE_CSV_HEADER)
+    return _count(spark, "name", {"expense_list": written}).select("rows_written")
 
 
 def export_report_json(spark: SparkSession, books_dir: str, start=d.REPORT_START, end=d.REPORT_END,
                        out_dir: str | None = None) -> DataFrame:
     """The sales register as JSON records: amounts as numbers, dates as yyyy-MM-dd."""
-    books = Books(spark, books_dir)
-    store = TableStore(spark, out_dir)
-    frame = st.sales_register(books, start, end)
-    version = run_key("sales_json", start, end, inputs=[frame])
-    export_json(store, frame, "exports/sales_register", version)
-    written = store.read("exports/sales_register", version, fmt="json")
+    frame = st.sales_register(Books(spark, books_dir), start, end)
+    written = export_json(frame, f"{run_folder(spark, 'exports', out_dir)}/sales_register")
     return written.agg(F.count(F.lit(1)).alias("records_written"))

@@ -1,21 +1,22 @@
 """Stream jobs over a books folder: run until every arrived row is processed, then
 return the stream's current result. The sink and checkpoint live in a folder keyed
-by the job and its input files, so running again resumes where the last run stopped."""
+by the job and its input files, in every session the same, so running again resumes where the
+last run stopped. Input that was rewritten meanwhile gets a folder, and so a start, of its own."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from bahi.plans.bookkeeping import write_changed_books
 from bahi.schemas import DOC_TABLE
-from bahi.sources.store import run_key
+from bahi.sources.store import input_key, run_folder
 from bahi.sources.tables import Books, table_path
 from bahi.streaming import changes, ledger_totals, postings, settlement
 from bahi.streaming.sources import stream_root
 
 
 def _folder(spark, job, books: Books, tables, out_dir):
-    key = run_key(job, inputs=[books.table(t) for t in tables])
-    return stream_root(spark, job, key, out_dir)
+    return stream_root(spark, job, input_key(*[books.table(t) for t in tables]), out_dir)
 
 
 def stream_postings(spark: SparkSession, books_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -44,8 +45,10 @@ def stream_ledger_totals(spark: SparkSession, books_dir: str, out_dir: str | Non
 
 
 def stream_document_changes(spark: SparkSession, books_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Apply the change-feed stream to the document tables."""
+    """Apply the change-feed stream, then write the document tables and the ledger as it leaves them."""
     books = Books(spark, books_dir)
     folder = _folder(spark, "stream_document_changes", books, [*DOC_TABLE.values(), "document_changes"], out_dir)
     changes.run_changes(spark, books, table_path(books_dir, "document_changes"), folder).awaitTermination()
-    return changes.current_changes(spark, folder)
+    changed = changes.current_changes(spark, books, folder)
+    write_changed_books(books, changed, run_folder(spark, "changed_books", out_dir))
+    return changed

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from bahi.sources.store import TableStore
+from bahi.sources.store import write_table
 
 
 def plain_text(df: DataFrame, date_format: str = "yyyy-MM-dd",
@@ -31,28 +31,31 @@ def plain_text(df: DataFrame, date_format: str = "yyyy-MM-dd",
     return df.select(*cols)
 
 
-def export_csv(store: TableStore, df: DataFrame, name: str, version: str,
-               headers: dict[str, str] | None = None, **formats) -> str:
-    """Write ``df`` as a CSV folder with a header row; ``headers`` renames columns for display."""
+# Text stays as it is: outer spaces are kept, and quotes inside fields are doubled as usual in CSV.
+CSV = {"header": "true", "emptyValue": "", "nullValue": "", "quote": '"', "escape": '"', "multiLine": "true",
+       "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
+
+
+def export_csv(df: DataFrame, path: str, headers: dict[str, str] | None = None, **formats) -> DataFrame:
+    """Write ``df`` as a new CSV folder with a header row, and return the written rows.
+
+    ``headers`` renames columns for display.
+    """
     text = plain_text(df, **formats)
     if headers:
         text = text.select(*[F.col(c).alias(headers.get(c, c)) for c in text.columns])
-    return store.write(text, name, version, fmt="csv",
-                       options={"header": "true", "emptyValue": "", "nullValue": ""})
+    return write_table(text, path, fmt="csv", options=CSV)
 
 
-def export_json(store: TableStore, df: DataFrame, name: str, version: str,
-                date_format: str = "yyyy-MM-dd") -> str:
-    """Write ``df`` as JSON records: amounts stay numbers, dates and times become ``yyyy-MM-dd``."""
+def export_json(df: DataFrame, path: str, date_format: str = "yyyy-MM-dd") -> DataFrame:
+    """Write ``df`` as a new folder of JSON records and return them.
+
+    Amounts stay numbers, dates and times become ``yyyy-MM-dd``.
+    """
     cols = []
     for f in df.schema.fields:
         c = F.col(f.name)
         if isinstance(f.dataType, (T.DateType, T.TimestampType, T.TimestampNTZType)):
             c = F.date_format(c, date_format)
         cols.append(c.alias(f.name))
-    return store.write(df.select(*cols), name, version, fmt="json",
-                       options={"ignoreNullFields": "false"})
-
-
-def read_csv(store: TableStore, name: str, version: str) -> DataFrame:
-    return store.read(name, version, fmt="csv", options={"header": "true"})
+    return write_table(df.select(*cols), path, fmt="json", options={"ignoreNullFields": "false"})

@@ -1,197 +1,88 @@
-"""Versioned book tables that a rerun or a restart writes exactly once.
-
-A table version lives at ``{root}/{table}/version={key}/attempt={uuid}``.
-An attempt counts once Spark has committed it, and it is then recorded in a
-small commit log (``{root}/_commits``, one JSON record folder per commit). A rerun with the
-same key finds the commit and writes nothing; a restart after a stop
-writes a fresh attempt beside the unfinished one, which nothing reads.
-The store never deletes or overwrites a folder, so a version can never
-vanish under a reader.
-
-The key names the input and parameters (see :func:`run_key`), so the same
-input always lands in the same version.
+"""Written tables: every run writes a new folder, so a result always follows from the present input.
+
+A run's tables lie at ``{root}/{job}/run={time}-{id}/{table}.parquet``. Spark shows a folder's
+files only once it is complete, nothing is ever deleted or overwritten, and a run that is
+started again after a stop writes a folder of its own. Written book tables can be read back by
+pointing :class:`~bahi.sources.tables.Books` at the run's folder.
 """
 
 from __future__ import annotations
 
-import hashlib
-import json
+import datetime as dt
 import uuid
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.utils import AnalysisException
+from pyspark.sql.types import StructType
 
 from bahi.session import shared_dir
 
-COMMIT_SCHEMA = "table_name string, version string, path string"
+_SALTS = 16
+
+
+def run_name() -> str:
+    """A name that sorts by time and is never used twice."""
+    return f"{dt.datetime.now(dt.timezone.utc):%Y%m%dT%H%M%S%f}-{uuid.uuid4().hex[:8]}"
+
+
+def run_folder(spark: SparkSession, job: str, out_dir: str | None = None) -> str:
+    """A new folder for one run of a job, under ``out_dir`` or the shared folder."""
+    return f"{(out_dir or f'{shared_dir(spark)}/bahi').rstrip('/')}/{job}/run={run_name()}"
+
+
+def write_table(df: DataFrame, path: str, partition_by: str | None = None, key: str | None = None,
+                fmt: str = "parquet", options: dict | None = None) -> DataFrame:
+    """Write ``df`` to the new folder ``path`` and return what was written, also when it is empty.
+
+    With ``partition_by`` rows are dealt by that column and a salt from ``key``, so a task writes
+    few partition folders and a busy partition is still shared by several tasks.
+    """
+    rows = df
+    if partition_by:
+        rows = df.repartition(F.col(partition_by), F.pmod(F.xxhash64(key or df.columns[0]), F.lit(_SALTS)))
+    writer = rows.write.mode("errorifexists").format(fmt).options(**(options or {}))
+    if partition_by:
+        writer = writer.partitionBy(partition_by)
+    writer.save(path)
+    return df.sparkSession.read.schema(_nullable(df.schema)).format(fmt).options(**(options or {})).load(path)
 
 
-def run_key(job: str, *parts, inputs: list[DataFrame] = ()) -> str:
-    """A short stable key of a job, its parameters and the files its inputs read."""
-    h = hashlib.sha1(job.encode())
-    for p in parts:
-        h.update(b"\0" + str(p).encode())
+def write_tables(frames: dict[str, DataFrame], folder: str, partition_by: dict[str, str | None] | None = None,
+                 parallel: int = 4) -> dict[str, DataFrame]:
+    """Write independent tables side by side as ``{folder}/{name}.parquet`` and return them."""
+    partition_by = partition_by or {}
+    with ThreadPoolExecutor(max_workers=parallel) as pool:
+        written = {name: pool.submit(write_table, df, f"{folder}/{name}.parquet", partition_by.get(name))
+                   for name, df in frames.items()}
+        return {name: job.result() for name, job in written.items()}
+
+
+def _nullable(schema: StructType) -> StructType:
+    out = StructType.fromJson(schema.jsonValue())
+    for field in out.fields:
+        field.nullable = True
+    return out
+
+
+def input_key(*inputs: DataFrame) -> str:
+    """A key of the inputs' files: the same while they stay as they are, another once one is rewritten."""
+    parts = []
     for df in inputs:
-        for f in sorted(df.inputFiles()):
-            h.update(b"\1" + f.encode())
-    return h.hexdigest()[:16]
-
-
-class TableStore:
-    """Write-once table versions under ``root`` (default: ``{shared folder}/bahi``)."""
-
-    def __init__(self, spark: SparkSession, root: str | None = None):
-        self.spark = spark
-        self.root = (root or f"{shared_dir(spark)}/bahi").rstrip("/")
-        self._known: dict[tuple[str, str], str] | None = None
-
-    def _log(self) -> dict[tuple[str, str], str]:
-        """The commit log, read once per store (it holds one small row per version)."""
-        if self._known is None:
-            self._known = {}
-            try:
-                rows = self.spark.read.schema(COMMIT_SCHEMA).json(f"{self.root}/_commits/*").collect()
-            except AnalysisException:
-                rows = []
-            for r in sorted(rows, key=lambda r: r["path"], reverse=True):
-                self._known[(r["table_name"], r["version"])] = r["path"]
-        return self._known
-
-    def versions(self, table: str) -> list[str]:
-        """Committed versions of a table, in ascending order."""
-        return sorted(v for (t, v) in self._log() if t == table)
-
-    def committed(self, table: str, version: str) -> str | None:
-        """Path of the committed attempt of a table version, if any."""
-        return self._log().get((table, version))
-
-    def write(self, df: DataFrame, table: str, version: str, partition_by: str | None = None,
-              fmt: str = "parquet", options: dict | None = None) -> str:
-        """Write ``df`` as a version of ``table`` unless that version is already committed.
-
-        With ``partition_by`` rows are range-partitioned on that column (and the
-        first column) first, so each task writes a few partition folders and a busy
-        partition value is still split over several tasks. The partition count is
-        left to adaptive execution, which sizes tasks (and so files) to its
-        advisory partition size.
-        """
-        done = self.committed(table, version)
-        if done:
-            return done
-        path = f"{self.root}/{table}/version={version}/attempt={uuid.uuid4().hex}"
-        writer_df = df
-        if partition_by:
-            writer_df = df.repartitionByRange(F.col(partition_by), *[F.col(c) for c in df.columns[:1]])
-        writer = writer_df.write.mode("errorifexists").format(fmt)
-        for k, v in (options or {}).items():
-            writer = writer.option(k, v)
-        if partition_by:
-            writer = writer.partitionBy(partition_by)
-        writer.save(path)
-        # One folder per commit record: concurrent writers never share an output folder.
-        entry = self.spark.createDataFrame([(table, version, path)], COMMIT_SCHEMA)
-        entry.coalesce(1).write.mode("errorifexists").json(f"{self.root}/_commits/{uuid.uuid4().hex}")
-        self._log()[(table, version)] = path
-        return path
-
-    def write_many(self, writes: list[tuple], parallel: int = 4) -> list[str]:
-        """Write several independent versions at once: ``(df, table, version, partition_by)`` each.
-
-        Spark runs jobs submitted from several driver threads side by side, so
-        small writes overlap instead of leaving executors idle between them.
-        """
-        self._log()
-        with ThreadPoolExecutor(max_workers=parallel) as pool:
-            futures = [pool.submit(self.write, df, table, version, partition_by)
-                       for df, table, version, partition_by in writes]
-            return [f.result() for f in futures]
-
-    def write_months(self, changed: DataFrame, table: str, version: str, base: str,
-                     months: list[str], partition_by: str = "business_month") -> str:
-        """Write a version that replaces only some month partitions of a base version.
-
-        ``changed`` holds the new rows of exactly the ``months`` given; every other
-        month is read from ``base`` (a committed version's path), which stays as it
-        is. Nothing is copied for untouched months.
-        """
-        done = self.committed(table, version)
-        if done:
-            return done
-        new = None
-        if months:
-            new = f"{self.root}/{table}/version={version}/attempt={uuid.uuid4().hex}"
-            (changed.repartitionByRange(F.col(partition_by), F.col(changed.columns[0]))
-             .write.mode("errorifexists").partitionBy(partition_by).parquet(new))
-        spec = "months:" + json.dumps({"base": base, "replaced": sorted(months, key=lambda m: m or ""),
-                                       "new": new, "column": partition_by})
-        entry = self.spark.createDataFrame([(table, version, spec)], COMMIT_SCHEMA)
-        entry.coalesce(1).write.mode("errorifexists").json(f"{self.root}/_commits/{uuid.uuid4().hex}")
-        self._log()[(table, version)] = spec
-        return spec
-
-    def write_append(self, rows: DataFrame, table: str, version: str, base: str,
-                     partition_by: str | None = "business_month") -> str:
-        """Write a version that is ``base`` plus ``rows``: only the new rows are written."""
-        done = self.committed(table, version)
-        if done:
-            return done
-        new = f"{self.root}/{table}/version={version}/attempt={uuid.uuid4().hex}"
-        writer_df = rows
-        if partition_by:
-            writer_df = rows.repartitionByRange(F.col(partition_by), F.col(rows.columns[0]))
-        writer = writer_df.write.mode("errorifexists")
-        if partition_by:
-            writer = writer.partitionBy(partition_by)
-        writer.parquet(new)
-        spec = "months:" + json.dumps({"base": base, "replaced": [], "new": new,
-                                       "column": partition_by or ""})
-        entry = self.spark.createDataFrame([(table, version, spec)], COMMIT_SCHEMA)
-        entry.coalesce(1).write.mode("errorifexists").json(f"{self.root}/_commits/{uuid.uuid4().hex}")
-        self._log()[(table, version)] = spec
-        return spec
-
-    def _load(self, spec: str, fmt: str, schema, options) -> DataFrame:
-        if spec.startswith("months:"):
-            parts = json.loads(spec[len("months:"):])
-            if not parts["replaced"]:
-                base = self._load(parts["base"], fmt, schema, options)
-                fresh = self._load(parts["new"], fmt, schema, options)
-                return base.unionByName(fresh.select(*base.columns))
-            month = F.col(parts["column"])
-            named = [m for m in parts["replaced"] if m is not None]
-            untouched = ~month.isin(named) if named else F.lit(True)
-            # Rows without a business date sit in a NULL month partition.
-            if None in parts["replaced"]:
-                untouched = month.isNotNull() & untouched
-            else:
-                untouched = month.isNull() | untouched
-            kept = self._load(parts["base"], fmt, schema, options).filter(untouched)
-            if parts["new"] is None:
-                return kept
-            fresh = self._load(parts["new"], fmt, schema, options)
-            return kept.unionByName(fresh.select(*kept.columns))
-        reader = self.spark.read.format(fmt)
-        if schema is not None:
-            reader = reader.schema(schema)
-        for k, v in (options or {}).items():
-            reader = reader.option(k, v)
-        return reader.load(spec)
-
-    def read(self, table: str, version: str, fmt: str = "parquet", schema=None,
-             options: dict | None = None) -> DataFrame:
-        path = self.committed(table, version)
-        if path is None:
-            raise FileNotFoundError(f"{table} version {version} is not committed under {self.root}")
-        return self._load(path, fmt, schema, options)
-
-    def read_all(self, table: str) -> DataFrame | None:
-        """Every committed version of a table, unioned (None when there is none)."""
-        frames = [self.read(table, v) for v in self.versions(table)]
-        if not frames:
-            return None
-        out = frames[0]
-        for f in frames[1:]:
-            out = out.unionByName(f)
-        return out
+        file = F.xxhash64("_metadata.file_path", "_metadata.file_modification_time", "_metadata.file_size")
+        parts.append(df.select(file.alias("file")).distinct().agg(F.bit_xor("file")).first()[0] or 0)
+    return uuid.uuid5(uuid.NAMESPACE_URL, " ".join(map(str, parts))).hex[:16]
+
+
+def write_batch(df: DataFrame, path: str, batch_id: int) -> None:
+    """Write a stream's batch; a batch that is replayed after a stop replaces its earlier attempt."""
+    df.write.mode("errorifexists").parquet(f"{path}/batch_id={batch_id}/attempt={run_name()}")
+
+
+def read_batches(spark: SparkSession, path: str, schema: str, only_last: bool = False) -> DataFrame:
+    """All batches' rows with ``batch_id``, each from its last attempt; ``only_last`` reads one batch."""
+    rows = spark.read.schema(f"{schema}, batch_id bigint, attempt string").parquet(path)
+    if only_last:
+        rows = rows.where(F.col("batch_id") == (rows.agg(F.max("batch_id")).first()[0] or 0))
+    last = rows.groupBy("batch_id").agg(F.max("attempt").alias("attempt"))
+    return rows.join(last, ["batch_id", "attempt"], "left_semi").drop("attempt")

@@ -4,9 +4,10 @@ Per document, the delete flag (any delete) and the latest update (by
 changed_at, then change_id) do not depend on arrival order and ignore
 redelivered copies, so they are kept as a streaming aggregate in the
 checkpointed state store. Each micro-batch resolves the documents whose
-aggregate changed against the document tables, reprices them, and stores the
-result and the documents' new postings as write-once deltas named by the
-batch id.
+aggregate changed against the document tables, reprices them and writes the
+result under its batch id. A batch replayed after a stop is worked out and
+written again, and its last attempt counts. The document tables and the ledger
+follow from the resolved changes, as in the batch job.
 """
 
 from __future__ import annotations
@@ -15,37 +16,15 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from bahi.operators import ledger as lg
-from bahi.schemas import DOC_KINDS, DOC_TABLE
-from bahi.sources.store import TableStore
+from bahi.schemas import DOC_KINDS
+from bahi.sources.store import read_batches, write_batch
 from bahi.streaming.sources import read_stream
 
 
 def run_changes(spark: SparkSession, books, changes_path: str, folder: str,
                 max_files: int | None = None, available_now: bool = True, kinds=DOC_KINDS):
-    store = TableStore(spark, folder)
-
     def apply(updated: DataFrame, batch_id: int) -> None:
-        version = f"{batch_id:012d}"
-        if store.committed("changed_documents", version):
-            return
-        resolved = lg.resolve_changes(books, updated, kinds)
-        store.write(resolved.withColumn("batch_id", F.lit(batch_id).cast("bigint")),
-                    "changed_documents", version)
-        changed = store.read("changed_documents", version)
-        new_tables = {}
-        for kind in kinds:
-            table = books.table(DOC_TABLE[kind])
-            mine = changed.filter((F.col("kind") == kind) & ~F.col("deleted")).select(
-                F.col("document_id").alias("id"))
-            touched = table.join(mine, "id", "left_semi")
-            new_tables[DOC_TABLE[kind]] = lg.apply_changes_to_table(touched, kind, changed)
-        postings = lg.post_documents(books.replace(**new_tables), kinds)
-        gone = changed.filter(F.col("deleted")).select(
-            F.col("kind").alias("reference_type"), F.col("document_id").alias("reference_id"),
-            F.lit(True).alias("removed"))
-        posting_delta = postings.withColumn("removed", F.lit(False)).unionByName(gone, allowMissingColumns=True)
-        store.write(posting_delta.withColumn("batch_id", F.lit(batch_id).cast("bigint")),
-                    "posting_changes", version)
+        write_batch(lg.resolve_changes(books, updated, kinds), f"{folder}/changed_documents", batch_id)
 
     changes = read_stream(spark, changes_path, "document_changes", max_files)
     state = lg.latest_changes(changes)
@@ -55,11 +34,10 @@ def run_changes(spark: SparkSession, books, changes_path: str, folder: str,
     return writer.start()
 
 
-def current_changes(spark: SparkSession, folder: str) -> DataFrame:
+def current_changes(spark: SparkSession, books, folder: str) -> DataFrame:
     """The latest resolved change of every changed document."""
-    deltas = TableStore(spark, folder).read_all("changed_documents")
-    if deltas is None:
-        raise FileNotFoundError(f"no processed changes under {folder}")
+    schema = lg.changed_documents(books).schema
+    columns = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in schema.fields)
     latest = Window.partitionBy("kind", "document_id").orderBy(F.col("batch_id").desc())
-    return (deltas.withColumn("__r", F.row_number().over(latest)).filter(F.col("__r") == 1)
-            .drop("__r", "batch_id"))
+    return (read_batches(spark, f"{folder}/changed_documents", columns).withColumn("__r", F.row_number().over(latest))
+            .filter(F.col("__r") == 1).select(*schema.fieldNames()))

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from bahi.functions.money import money, sum0
 from bahi.functions.text import eq_ci
-from bahi.sources.store import TableStore
+from bahi.sources.store import read_batches, write_batch
 from bahi.streaming.sources import read_stream
 
 TOTALS_SCHEMA = "total_credits decimal(18,2), total_debits decimal(18,2), balance decimal(18,2)"
@@ -24,15 +24,13 @@ def run_ledger_totals(spark: SparkSession, path: str, folder: str, max_files: in
                       available_now: bool = True):
     """Keep the totals in state (checkpointed) and store each batch's totals once.
 
-    The aggregate state commits with the checkpoint, and each batch's output is
-    written to a write-once version named by its batch id, so a replayed batch
-    after a restart neither counts twice nor writes twice.
+    The aggregate state commits with the checkpoint, and of a batch replayed after a restart
+    the last attempt counts, so nothing is counted twice.
     """
-    store = TableStore(spark, folder)
 
     def publish(batch: DataFrame, batch_id: int) -> None:
         rows = batch.withColumn("balance", money(F.col("total_credits") - F.col("total_debits")))
-        store.write(rows.withColumn("batch_id", F.lit(batch_id).cast("bigint")), "totals", f"{batch_id:012d}")
+        write_batch(rows, f"{folder}/totals", batch_id)
 
     ledger = read_stream(spark, path, "ledger_entries", max_files)
     writer = (totals_stream(ledger).writeStream.outputMode("complete").foreachBatch(publish)
@@ -42,10 +40,5 @@ def run_ledger_totals(spark: SparkSession, path: str, folder: str, max_files: in
 
 
 def read_totals(spark: SparkSession, folder: str) -> DataFrame:
-    """The totals of the latest stored batch (zeros before any entry arrived)."""
-    store = TableStore(spark, folder)
-    versions = store.versions("totals")
-    if not versions:
-        return spark.range(1).select(
-            *[F.lit(0).cast("decimal(18,2)").alias(n) for n in ("total_credits", "total_debits", "balance")])
-    return store.read("totals", versions[-1]).select("total_credits", "total_debits", "balance")
+    """The totals of the last batch; only that batch's file is read."""
+    return read_batches(spark, f"{folder}/totals", TOTALS_SCHEMA, only_last=True).drop("batch_id")

@@ -19,26 +19,22 @@ from pyspark.sql import functions as F
 from bahi.operators.documents import all_documents
 from bahi.operators.ledger import settled_terms, payment_totals
 from bahi.schemas import DOC_KINDS
-from bahi.sources.store import TableStore
+from bahi.sources.store import read_batches, write_batch
 from bahi.streaming.sources import read_stream
 
-SETTLED = ["kind", "document_id", "paid_amount", "payment_status", "payment_type"]
+SETTLED = "kind string, document_id bigint, paid_amount decimal(18,2), payment_status string, payment_type string"
 
 
 def run_settlement(spark: SparkSession, books, payments_path: str, folder: str, buckets: int = 64,
                    max_files: int | None = None, available_now: bool = True, kinds=DOC_KINDS):
     """Start the settlement stream; ``books`` supplies the (static) document tables."""
-    store = TableStore(spark, folder)
     docs = all_documents(books, ["id", "settlement_amount", "paid_amount"], kinds) \
         .withColumnRenamed("id", "document_id")
     cols = ["id", "kind", "document_id", "amount", "paid_at"]
 
-    log_path = f"{store.root}/payment_log"
+    log_path = f"{folder}/payment_log"
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        version = f"{batch_id:012d}"
-        if store.committed("settlement", version):
-            return
         logged = batch.select(*cols).withColumn(
             "bucket", F.pmod(F.xxhash64("kind", "document_id"), F.lit(buckets)).cast("int"))
         logged.write.mode("append").partitionBy("bucket").parquet(log_path)
@@ -54,9 +50,8 @@ def run_settlement(spark: SparkSession, books, payments_path: str, folder: str,
         paid, status, ptype = settled_terms(F.col("settlement_amount"), F.col("paid_amount"),
                                              F.col("paid_sum"), F.col("max_prefix"))
         delta = joined.select("kind", "document_id", paid.alias("paid_amount"),
-                              status.alias("payment_status"), ptype.alias("payment_type"),
-                              F.lit(batch_id).cast("bigint").alias("batch_id"))
-        store.write(delta, "settlement", version)
+                              status.alias("payment_status"), ptype.alias("payment_type"))
+        write_batch(delta, f"{folder}/settlement", batch_id)
 
     payments = read_stream(spark, payments_path, "payments", max_files)
     writer = payments.writeStream.foreachBatch(apply).option("checkpointLocation", f"{folder}/checkpoint")
@@ -66,11 +61,6 @@ def run_settlement(spark: SparkSession, books, payments_path: str, folder: str,
 
 def current_settlement(spark: SparkSession, folder: str) -> DataFrame:
     """The latest settled terms of every document the stream has seen payments for."""
-    store = TableStore(spark, folder)
-    deltas = store.read_all("settlement")
-    if deltas is None:
-        return spark.createDataFrame([], "kind string, document_id bigint, paid_amount decimal(18,2), "
-                                         "payment_status string, payment_type string")
     latest = Window.partitionBy("kind", "document_id").orderBy(F.col("batch_id").desc())
-    return (deltas.withColumn("__r", F.row_number().over(latest)).filter(F.col("__r") == 1)
-            .select(*SETTLED))
+    return (read_batches(spark, f"{folder}/settlement", SETTLED).withColumn("__r", F.row_number().over(latest))
+            .filter(F.col("__r") == 1).drop("__r", "batch_id"))

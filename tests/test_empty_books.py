@@ -1,12 +1,13 @@
 """Every read-only job on books whose tables are all empty: no failures, fixed rows still there."""
 
 import inspect
+import datetime as dt
 import os
 from decimal import Decimal
 
 import pytest
 
-from bahi.plans import jobs
+from bahi.plans import bookkeeping, jobs
 from bahi.schemas import BOOK_TABLES, SCHEMAS
 
 READ_ONLY = [name for name, fn in inspect.getmembers(jobs, inspect.isfunction)
@@ -24,15 +25,20 @@ def empty_books(spark, tmp_path_factory):
 @pytest.mark.parametrize("name", READ_ONLY)
 def test_runs_on_empty_books(spark, empty_books, name):
     rows = getattr(jobs, name)(spark, empty_books).collect()
-    fixed = {"income_statement": 7, "financial_summary": 1, "balance_sheet": 9, "gst_summary": 3,
+    fixed = {"income_statement": 7, "financial_summary": 1, "balance_sheet": 9, "balance_sheet_by_year": 54, "gst_summary": 3,
              "tax_position": 1, "tax_calendar": 12, "gstr3b": 2, "ledger_totals": 1,
              "credit_sales_summary": 1, "expense_kpis": 1, "filing_status_counts": 1}
     if name in fixed:
         assert len(rows) == fixed[name]
         for r in rows:
             for v in r:
-                assert v in (None, 0) or isinstance(v, str) or v == Decimal(0) or isinstance(v, int)
+                assert v in (None, 0) or isinstance(v, (str, dt.date)) or v == Decimal(0) or isinstance(v, int)
     elif name == "seed_default_rates":
         assert len(rows) == 7
     else:
         assert rows == []
+
+
+def test_empty_books_load_with_zero_counts(spark, empty_books, scratch):
+    rows = bookkeeping.load_books(spark, empty_books, out_dir=scratch).collect()
+    assert len(rows) == len(BOOK_TABLES) and all(tuple(r)[1:] == (0, 0, 0) for r in rows)

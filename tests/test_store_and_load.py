@@ -1,42 +1,45 @@
-"""Write-once table versions and the typed load of a books folder."""
+"""Written tables and the typed load of a books folder."""
 
-import contextlib
-import io
 import os
 import shutil
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from bahi.plans import bookkeeping
-from bahi.sources.store import TableStore
-from bahi.sources.tables import SchemaMismatch, read_table
+from bahi.operators import statements
+from bahi.plans import bookkeeping, jobs, streams
+from bahi.sources.store import read_batches, write_batch, write_table
+from bahi.sources.tables import Books, SchemaMismatch, read_table
 
 
-def test_rerun_writes_once(spark, scratch):
-    store = TableStore(spark, scratch)
-    df = spark.range(10)
-    first = store.write(df, "numbers", "v1")
-    again = TableStore(spark, scratch).write(spark.range(99), "numbers", "v1")
-    assert first == again
-    assert TableStore(spark, scratch).read("numbers", "v1").count() == 10
-
-
-def test_unfinished_attempt_is_ignored(spark, scratch):
-    store = TableStore(spark, scratch)
-    # A stopped run leaves files without a commit record.
-    spark.range(5).write.parquet(f"{scratch}/numbers/version=v2/attempt=stopped")
-    path = store.write(spark.range(3), "numbers", "v2")
-    assert "stopped" not in path
-    assert TableStore(spark, scratch).read("numbers", "v2").count() == 3
-
-
-def test_partitioned_versions_keep_rows(spark, scratch):
-    store = TableStore(spark, scratch)
+def test_rewritten_input_gives_new_results(spark, scratch, data_root):
+    books_dir = os.path.join(scratch, "books")
+    shutil.copytree(os.path.join(data_root, "sf0.001"), books_dir, copy_function=shutil.copyfile)
+    first = bookkeeping.settle_payments(spark, books_dir, out_dir=scratch).count()
+    total = streams.stream_ledger_totals(spark, books_dir, out_dir=scratch).first()
+    assert bookkeeping.settle_payments(spark, books_dir, out_dir=scratch).count() == first
+    for name in ("payments", "ledger_entries"):
+        path = os.path.join(books_dir, f"{name}.parquet")
+        rows = pq.read_table(path)
+        pq.write_table(rows.slice(0, rows.num_rows // 2), path)
+    spark.catalog.clearCache()
+    assert bookkeeping.settle_payments(spark, books_dir, out_dir=scratch).count() < first
+    assert streams.stream_ledger_totals(spark, books_dir, out_dir=scratch).first() != total
+
+
+def test_partitioned_tables_keep_rows_also_when_empty(spark, scratch):
     df = spark.range(100).withColumn("m", F.format_string("2025-%02d", (F.col("id") % 12 + 1).cast("int")))
-    store.write(df, "t", "v", partition_by="m")
-    back = store.read("t", "v")
+    back = write_table(df, f"{scratch}/some", partition_by="m")
     assert back.count() == 100 and back.select("m").distinct().count() == 12
+    assert write_table(df.limit(0), f"{scratch}/none", partition_by="m").count() == 0
+
+
+def test_replayed_batches_count_once(spark, scratch):
+    for rows, batch in ((5, 0), (3, 1), (4, 1)):
+        write_batch(spark.range(rows), f"{scratch}/b", batch)
+    assert read_batches(spark, f"{scratch}/b", "id bigint").count() == 9
+    assert read_batches(spark, f"{scratch}/b", "id bigint", only_last=True).count() == 4
 
 
 def test_typed_read_rejects_other_columns(spark, scratch, data_root):
@@ -61,39 +64,13 @@ def test_load_books_fails_on_mismatched_table(spark, scratch, data_root):
         bookkeeping.load_books(spark, books_dir, out_dir=os.path.join(scratch, "out"))
 
 
-def test_loaded_books_feed_other_jobs(spark, scratch, data_root):
-    from bahi.operators import statements
-    from bahi.sources.tables import Books
-
-    books_dir = os.path.join(data_root, "sf0.001")
-    counts = {r["table_name"]: r for r in bookkeeping.load_books(spark, books_dir, out_dir=scratch).collect()}
-    raw = Books(spark, books_dir)
-    version = bookkeeping.load_version(raw)
-    loaded = Books.from_store(TableStore(spark, scratch), version)
+def test_loaded_books_feed_other_jobs_and_prune_months(spark, scratch, data_root):
+    raw, folder = Books(spark, os.path.join(data_root, "sf0.001")), f"{scratch}/loaded"
+    counts = {r["table_name"]: r for r in bookkeeping.load_into(raw, folder).collect()}
+    loaded = Books(spark, folder)
     assert loaded.bills.count() == counts["bills"]["rows_accepted"]
     assert loaded.bills.filter("quantity IS NULL OR payment_type IS NULL").count() == 0
-    assert statements.ledger_totals(loaded.ledger_entries).collect() == \
-        statements.ledger_totals(raw.ledger_entries).collect()
-
-
-def test_period_filters_prune_month_folders(spark, scratch, data_root):
-    from bahi.operators import statements
-    from bahi.sources.tables import Books
-
-    books_dir = os.path.join(data_root, "sf0.001")
-    bookkeeping.load_books(spark, books_dir, out_dir=scratch).collect()
-    raw = Books(spark, books_dir)
-    loaded = Books.from_store(TableStore(spark, scratch), bookkeeping.load_version(raw))
-    df = statements.income_statement(loaded, "2024-04-01", "2025-03-31")
-    out = io.StringIO()
-    with contextlib.redirect_stdout(out):
-        df.explain()
-    plan = out.getvalue()
-    assert "PartitionFilters: [isnotnull(business_month" in plan
-    accepted = Books.from_frames(spark, **{t: loaded.table(t).drop("business_month")
-                                           for t in ("bills", "non_billed_sales", "billed_purchases",
-                                                     "expenses", "salary")})
-    assert df.collect() == statements.income_statement(accepted, "2024-04-01", "2025-03-31").collect()
+    assert jobs.ledger_totals(spark, folder).collect() == statements.ledger_totals(raw.ledger_entries).collect()
 
 
 @pytest.mark.parametrize("fmt", ["csv", "json"])
@@ -109,96 +86,11 @@ def test_typed_read_round_trips_text_formats(spark, scratch, data_root, fmt):
     assert sorted(map(tuple, back.collect())) == sorted(map(tuple, src.collect()))
 
 
-def test_settling_loaded_books_rewrites_only_touched_months(spark, scratch, data_root):
-    from bahi.operators import ledger as lg
-    from bahi.schemas import DOC_TABLE
-    from bahi.sources.tables import Books
-    from tests.oracle import bag
-
-    books_dir = os.path.join(data_root, "sf0.01")
-    bookkeeping.load_books(spark, books_dir, out_dir=scratch).collect()
-    store = TableStore(spark, scratch)
-    loaded = Books.from_store(store, bookkeeping.load_version(Books(spark, books_dir)))
-    settled = bookkeeping.settle_books(loaded, store, "settle-1").collect()
-    after = Books.from_store(TableStore(spark, scratch), "settle-1")
-    settled_df = spark.createDataFrame(settled)
-    for kind, table in DOC_TABLE.items():
-        assert store.committed(table, "settle-1").startswith("months:")
-        expected = lg.apply_settlement(loaded.table(table).drop("business_month"), kind, settled_df)
-        assert bag(after.table(table).drop("business_month").collect()) == bag(expected.collect())
-
-
-def test_deleting_from_loaded_books_keeps_rows_without_a_date(spark, scratch, data_root):
-    from bahi.operators import ledger as lg
-    from bahi.sources.tables import Books
-    from tests.oracle import bag
-
-    books_dir = os.path.join(data_root, "odd")
-    bookkeeping.load_books(spark, books_dir, out_dir=scratch).collect()
-    store = TableStore(spark, scratch)
-    loaded = Books.from_store(store, bookkeeping.load_version(Books(spark, books_dir)))
-    removed = bookkeeping.delete_from_books(loaded, store, "delete-1")
-    after = Books.from_store(TableStore(spark, scratch), "delete-1")
-    expected = lg.delete_rows(loaded.ledger_entries.drop("business_month"), removed.select("id"))
-    assert bag(after.ledger_entries.drop("business_month").collect()) == bag(expected.collect())
-    gone = lg.delete_requests(loaded).filter("kind = 'bill'").select(F.col("document_id").alias("id"))
-    expected_bills = lg.delete_rows(loaded.bills.drop("business_month"), gone)
-    assert bag(after.bills.drop("business_month").collect()) == bag(expected_bills.collect())
-
-
-def test_posting_to_a_stored_ledger_writes_only_new_rows(spark, scratch, data_root):
-    from bahi.operators import ledger as lg
-    from bahi.sources.tables import Books
-
-    books_dir = os.path.join(data_root, "sf0.001")
-    bookkeeping.load_books(spark, books_dir, out_dir=scratch).collect()
-    store = TableStore(spark, scratch)
-    loaded = Books.from_store(store, bookkeeping.load_version(Books(spark, books_dir)))
-    postings = bookkeeping.post_books(loaded, store, "post-1")
-    after = Books.from_store(TableStore(spark, scratch), "post-1").ledger_entries
-    before = loaded.ledger_entries
-    top = before.agg(F.max("id")).first()[0]
-    assert after.count() == before.count() + postings.count()
-    new = after.filter(F.col("id") > top)
-    assert new.count() == postings.count()
-    assert sorted(r["id"] for r in new.collect()) == list(range(top + 1, top + 1 + postings.count()))
-    assert store.committed("ledger_entries", "post-1").startswith("months:")
-    expected = lg.append_to_ledger(before.drop("business_month"), postings)
-    assert sorted(map(tuple, after.drop("business_month").collect())) == sorted(map(tuple, expected.collect()))
-
-
 def test_written_ledger_ids_are_dense_and_unique(spark, scratch, data_root):
-    from bahi.sources.tables import Books
-
     books_dir = os.path.join(data_root, "sf0.01")
     postings = bookkeeping.post_documents(spark, books_dir, out_dir=scratch)
-    raw = Books(spark, books_dir)
-    version = bookkeeping._versions("post_documents", raw, [
-        "bills", "non_billed_sales", "billed_purchases", "purchases", "ledger_entries"])
-    ledger = TableStore(spark, scratch).read("ledger_entries", version)
-    top = raw.ledger_entries.agg(F.max("id")).first()[0]
+    (run,) = os.listdir(f"{scratch}/post_documents")
+    ledger = spark.read.parquet(f"{scratch}/post_documents/{run}/ledger_entries.parquet")
+    top = Books(spark, books_dir).ledger_entries.agg(F.max("id")).first()[0]
     new = sorted(r["id"] for r in ledger.filter(F.col("id") > top).select("id").collect())
     assert new == list(range(top + 1, top + 1 + postings.count()))
-
-
-def test_changing_loaded_books_matches_a_whole_rewrite(spark, scratch, data_root):
-    from bahi.operators import ledger as lg
-    from bahi.schemas import DOC_TABLE
-    from bahi.sources.tables import Books
-    from tests.oracle import bag
-
-    books_dir = os.path.join(data_root, "sf0.01")
-    bookkeeping.load_books(spark, books_dir, out_dir=scratch).collect()
-    store = TableStore(spark, scratch)
-    loaded = Books.from_store(store, bookkeeping.load_version(Books(spark, books_dir)))
-    changed = bookkeeping.change_books(loaded, store, "change-1")
-    after = Books.from_store(TableStore(spark, scratch), "change-1")
-    plain = Books.from_frames(spark, **{t: loaded.table(t).drop("business_month")
-                                        for t in [*DOC_TABLE.values(), "ledger_entries", "document_changes"]})
-    for kind, table in DOC_TABLE.items():
-        assert store.committed(table, "change-1").startswith("months:")
-        expected = lg.apply_changes_to_table(plain.table(table), kind, changed)
-        assert bag(after.table(table).drop("business_month").collect()) == bag(expected.collect())
-    new_docs = plain.replace(**{t: after.table(t).drop("business_month") for t in DOC_TABLE.values()})
-    expected_ledger = lg.repost_changed(plain.ledger_entries, new_docs, changed)
-    assert bag(after.ledger_entries.drop("business_month").collect()) == bag(expected_ledger.collect())

@@ -91,5 +91,5 @@ def test_change_stream_out_of_order_with_redeliveries(spark, data_root, scratch)
     _move(spark, pieces[1], watched, 1)
     _move(spark, pieces[2], watched, 2)
     changes.run_changes(spark, books, watched, folder, max_files=1).awaitTermination()
-    got = changes.current_changes(spark, folder).collect()
+    got = changes.current_changes(spark, books, folder).collect()
     assert bag(got) == bag(lg.changed_documents(books).collect())
