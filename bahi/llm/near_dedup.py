@@ -33,6 +33,8 @@ _CIRCLE = 1 << 20
 _SKETCH = COORDINATES // 64
 # Bits of two sketches differ with probability (1 - similarity) / 2; six deviations above that.
 _DIFFERENT_BITS = 64 + 45
+# About how many sets, and shingles in them, one side of a tile holds while links are confirmed.
+_BLOCK_SETS, _BLOCK_SHINGLES = 128, 1 << 19
 
 SKETCHES = ("doc_id long, n_shingles long, set_a long, set_b long, bands array<long>, "
             + ", ".join(f"bits{i} long" for i in range(_SKETCH)))
@@ -132,37 +134,68 @@ def sketches(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> Dat
 
 
 def _alike(left: str, right: str) -> Column:
-    """Whether two sketches may belong to sets as similar as asked."""
+    """Whether two sketches may belong to sets as similar as asked; sets of too unlike sizes cannot be."""
     different = sum((F.bit_count(F.col(f"{left}.bits{i}").bitwiseXOR(F.col(f"{right}.bits{i}")))
                      for i in range(_SKETCH)), F.lit(0))
-    return different <= _DIFFERENT_BITS
-
+    sizes = F.col(f"{left}.n_shingles"), F.col(f"{right}.n_shingles")
+    return (100 * F.least(*sizes) >= PERCENT * F.greatest(*sizes)) & (different <= _DIFFERENT_BITS)
 
 
 def confirmed(pairs: DataFrame, docs: DataFrame, doc_id: str, text: str) -> DataFrame:
-    """The pairs ``a``, ``b`` whose full shingle sets are similar enough."""
-    ids = checkpointed(pairs.select(F.explode(F.array("a", "b")).alias("__id")).distinct())
+    """The distinct pairs ``a``, ``b`` whose full shingle sets are similar enough.
+
+    ``home`` is a bucket both sides share. The sets of a home are parted into blocks, and its
+    pairs into tiles, one for each two blocks. A set travels once to each of its tiles instead of
+    once for each pair, and a tile holds few sets, however many texts resemble each other.
+    """
+    tile = ["home", "block_a", "block_b"]
+    sides = checkpointed(pairs.select("home", F.inline(F.array(
+        F.struct(F.lit(True).alias("first"), F.col("a").alias("node")),
+        F.struct(F.lit(False).alias("first"), F.col("b").alias("node"))))).distinct())
+    ids = checkpointed(sides.select(F.col("node").alias("__id")).distinct())
 
     def shingle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            sets = [shingle_set(t.as_py()).tobytes() for t in batch.column(1)]
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(sets, pa.binary())], names=["node", "shingles"])
+            sets = [shingle_set(t.as_py()) for t in batch.column(1)]
+            yield pa.RecordBatch.from_arrays(
+                [batch.column(0), pa.array([len(s) for s in sets], pa.int64()), pa.array([s.tobytes() for s in sets], pa.binary())],
+                names=["node", "size", "shingles"])
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        here, block = None, {}
         for batch in batches:
-            keep = []
-            for a, b in zip(batch.column(2), batch.column(3), strict=True):
-                a, b = np.frombuffer(a.as_buffer(), np.uint64), np.frombuffer(b.as_buffer(), np.uint64)
-                both = np.sort(np.concatenate([a, b]), kind="stable")
-                common = int(np.count_nonzero(both[1:] == both[:-1]))
-                keep.append(100 * common >= PERCENT * (len(both) - common))
-            yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1)], names=["a", "b"]).filter(pa.array(keep))
+            found: list[tuple[int, int]] = []
+            places = zip(*[batch.column(name).to_pylist() for name in tile], strict=True)
+            for place, node, partners, shingles in zip(places, batch.column("node").to_pylist(), batch.column("partners").to_pylist(),
+                                                       batch.column("shingles"), strict=True):
+                own = np.frombuffer(shingles.as_buffer(), np.uint64)
+                if place != here:
+                    here, block = place, {}
+                if partners is None:
+                    block.setdefault(node, []).append(own)
+                    continue
+                others = [(b, s) for b in partners for s in block.get(b, ())]
+                if others:
+                    sizes, flat = np.array([len(s) for _, s in others]), np.concatenate([s for _, s in others])
+                    same = own[np.minimum(np.searchsorted(own, flat), len(own) - 1)] == flat
+                    common = np.add.reduceat(same, np.cumsum(sizes) - sizes, dtype=np.int64)
+                    alike = 100 * common >= PERCENT * (len(own) + sizes - common)
+                    found += [(node, others[i][0]) for i in np.flatnonzero(alike)]
+            yield pa.RecordBatch.from_arrays([pa.array([f[i] for f in found], pa.int64()) for i in (0, 1)], names=["a", "b"])
 
     sets = checkpointed(docs.select(F.col(doc_id).cast("long").alias("__id"), F.col(text)).join(small_side(ids), "__id", "left_semi")
-                        .mapInArrow(shingle, "node long, shingles binary"))
-    both = (pairs.join(sets.toDF("a", "set_of_a"), "a").join(sets.toDF("b", "set_of_b"), "b")
-            .select("a", "b", "set_of_a", "set_of_b"))
-    return checkpointed(both.mapInArrow(compare, "a long, b long").distinct())
+                        .mapInArrow(shingle, "node long, size long, shingles binary").where("size > 0"))
+    share = F.greatest(F.lit(1 / _BLOCK_SETS), F.col("size") / _BLOCK_SHINGLES)
+    blocks = checkpointed(sides.join(sets.select("node", "size"), "node").groupBy("home").agg(
+        *[F.ceil(F.sum(F.when(F.col("first") == side, share).otherwise(0.0))).alias(name)
+          for name, side in (("blocks_a", True), ("blocks_b", False))]))
+    placed = checkpointed(pairs.join(small_side(blocks), "home").select(
+        "home", F.pmod(F.xxhash64("a"), "blocks_a").alias("block_a"), F.pmod(F.xxhash64("b"), "blocks_b").alias("block_b"), "a", "b"))
+    asking = placed.groupBy(*tile, F.col("a").alias("node")).agg(F.collect_list("b").alias("partners"))
+    asked = placed.select(*tile, F.col("b").alias("node")).distinct().withColumn("partners", F.lit(None).cast("array<long>"))
+    rows = (asking.unionByName(asked).join(sets.select("node", "shingles"), "node").repartition(*tile)
+            .sortWithinPartitions(*tile, F.col("partners").isNotNull()))
+    return checkpointed(rows.mapInArrow(compare, "a long, b long").distinct())
 
 
 def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
@@ -172,19 +205,19 @@ def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text")
     named by its smallest id, which is the one that stays. Texts without words are linked with
     nothing. Rows with one id count as one document; rows without id are never linked and stay.
     """
-    bits = [f"bits{i}" for i in range(_SKETCH)]
+    traits = ["n_shingles", *[f"bits{i}" for i in range(_SKETCH)]]
     all_rows = checkpointed(sketches(docs, doc_id, text))
     nodes = checkpointed(all_rows.where("n_shingles > 0 and doc_id is not null").groupBy("set_a", "set_b")
                          .agg(F.min("doc_id").alias("node"), F.count("*").alias("copies"),
-                              *[F.first(c).alias(c) for c in ("bands", *bits)]))
-    members = nodes.select("node", "copies", *bits, F.posexplode("bands").alias("band", "key"))
+                              *[F.first(c).alias(c) for c in ("bands", *traits)]))
+    members = nodes.select("node", "copies", *traits, F.posexplode("bands").alias("band", "key"))
     # The leader of a bucket is the set with most copies, which near copies are most often made of.
     leaders = checkpointed(members.groupBy("band", "key").agg(
-        F.count("*").alias("size"), F.max(F.struct("copies", -F.col("node"), *bits)).alias("best"))
-        .where("size > 1").select("band", "key", (-F.col("best")["col2"]).alias("leader"), *[F.col("best")[b].alias(b) for b in bits]))
+        F.count("*").alias("size"), F.max(F.struct("copies", -F.col("node"), *traits)).alias("best"))
+        .where("size > 1").select("band", "key", (-F.col("best")["col2"]).alias("leader"), *[F.col("best")[b].alias(b) for b in traits]))
     near_leader = checkpointed(
         members.alias("m").join(leaders.alias("l"), ["band", "key"]).where((F.col("node") != F.col("leader")) & _alike("m", "l"))
-        .select(F.col("leader").alias("a"), F.col("node").alias("b")).distinct())
+        .groupBy(F.col("leader").alias("a"), F.col("node").alias("b")).agg(F.min("key").alias("home")))
     links = confirmed(near_leader, docs, doc_id, text)
     joined = connected_components(links)
 
@@ -194,12 +227,13 @@ def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text")
     leading = joined.toDF("leader", "leading")
     shared = checkpointed(shared.join(leading, "leader", "left")
                           .withColumn("main", F.col("component") == F.coalesce("leading", "leader"))
-                          .select("band", "key", "node", "component", "main", *bits))
+                          .select("band", "key", "node", "component", "main", *traits))
     apart = shared.where("not main")
     pairs = (apart.alias("m").join(shared.alias("l"), ["band", "key"])
              .where((F.col("m.component") != F.col("l.component")) & (F.col("l.main") | (F.col("m.node") < F.col("l.node")))
                     & _alike("m", "l"))
-             .select(F.least("m.node", "l.node").alias("a"), F.greatest("m.node", "l.node").alias("b")).distinct())
+             .groupBy(F.least("m.node", "l.node").alias("a"), F.greatest("m.node", "l.node").alias("b"))
+             .agg(F.min("key").alias("home")))
     tried = near_leader.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
     more = confirmed(checkpointed(pairs.join(tried, ["a", "b"], "left_anti")), docs, doc_id, text)
     components = connected_components(links.union(more))
