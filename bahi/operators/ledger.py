@@ -191,7 +191,7 @@ def post_payments(books, kinds=DOC_KINDS) -> DataFrame:
     """One posting per distinct positive payment on a known document, uncapped."""
     pays = (books.payments.filter(F.col("amount") > 0)
             .select("id", "kind", "document_id", "amount", "paid_at")
-            .repartition("kind", "document_id").dropDuplicates())
+            .dropDuplicates())  # spread by payment, so a busy document is not one task
     docs = all_documents(books, ["id"], kinds).withColumnRenamed("id", "document_id")
     known = pays.join(docs, ["kind", "document_id"], "left_semi")
     side = by_kind(F.col("kind"), POSTING_SIDE)

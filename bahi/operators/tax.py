@@ -16,7 +16,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from bahi.functions.money import as_gross, gross, money, pct_of, round_money, sum0
@@ -105,8 +105,10 @@ def filing_status_counts(filings: DataFrame, start, end) -> DataFrame:
 
 def recent_tax_transactions(tax_transactions: DataFrame, tax_rates: DataFrame, k: int = 10) -> DataFrame:
     """The ``k`` latest tax rows (ties: higher id first) with their rate's name and value."""
-    top = (distinct_facts(tax_transactions, _LISTED)
-           .orderBy(F.col("date").desc_nulls_last(), F.col("id").desc()).limit(k))
+    # Copies share a rank, and each task keeps its first k ranks: only those rows are shuffled.
+    latest = Window.orderBy(F.col("date").desc_nulls_last(), F.col("id").desc())
+    ranked = tax_transactions.withColumn("__rank", F.dense_rank().over(latest)).filter(F.col("__rank") <= k)
+    top = distinct_facts(ranked, _LISTED)
     joined = top.join(_rates(tax_rates), top["tax_rate_id"] == F.col("__rate_id"), "left")
     return (joined.select("id", "transaction_type", "reference_type", "taxable_amount", "tax_amount",
                           "date", "tax_name", "tax_rate")
