@@ -28,7 +28,7 @@ from bahi.session import checkpointed, small_side
 WORDS = 5
 PERCENT = 75
 COORDINATES = 512
-BANDS, ROWS = 25, 5  # at similarity 0.75 one pair in 900,000 shares no band
+BANDS, ROWS = 51, 5  # at similarity 0.75 one pair in a million shares no band: (1 - 0.75^5)^51
 _CIRCLE = 1 << 20
 _SKETCH = COORDINATES // 64
 # Bits of two sketches differ with probability (1 - similarity) / 2; six deviations above that.
