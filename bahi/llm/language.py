@@ -1,8 +1,9 @@
 """Language identification by compression.
 
-Each language gets a zstandard dictionary of raw sample text. A text is compressed whole with
-every dictionary; the language whose dictionary makes it smallest wins, and the margin to the
-second smallest tells how sure that is.
+Each language gets a zstandard dictionary of raw sample text. All blocks of a text are compressed
+with every dictionary; the language whose dictionary makes their sum smallest wins, and the margin
+to the second smallest tells how sure that is. Each block starts afresh from the dictionary, since
+a long text compressed in one piece soon draws on itself alone, and its margin would fade.
 """
 
 from __future__ import annotations
@@ -16,6 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 UNKNOWN = "und"
+BLOCK = 1 << 17  # bytes
 
 
 def learn_dictionaries(labelled: DataFrame, samples: int = 384, sample_chars: int = 400,
@@ -53,7 +55,8 @@ def predict(text: str | None, compressors: list) -> tuple[str, float]:
     if text is None or not compressors or not any(map(str.isalpha, text)):
         return UNKNOWN, 0.0
     data = text.lower().encode("utf-8", "replace")
-    sizes = sorted((len(c.compress(data)), name) for name, c in compressors)
+    blocks = [data[start:start + BLOCK] for start in range(0, len(data), BLOCK)]
+    sizes = sorted((sum(len(c.compress(block)) for block in blocks), name) for name, c in compressors)
     if len(sizes) == 1:
         return sizes[0][1], 1.0
     return sizes[0][1], 1 - sizes[0][0] / sizes[1][0]
