@@ -70,28 +70,31 @@ def weak_spans(text: Column, strong: Column) -> Column:
 def link_parts(found: DataFrame, keys: list[str], reach: int) -> DataFrame:
     """The weak spans of each document that have a complementary part within ``reach`` characters.
 
-    Starts are put into cells as wide as the reach, so a partner lies in the same cell or in one
-    beside it. The parts of a cell count through their first and last start, so a document with
-    very many parts gives a few rows for each of its cells and no pairs.
+    The distance runs from the end of the earlier part to the start of the later one. A part lies
+    in every cell, as wide as the reach, from its start to its end, so a partner shares a cell with
+    it or has one beside it. The parts of a cell count through their first start and last end, so
+    a document with very many parts gives a few rows for each of its cells and no pairs.
     """
     role = F.element_at(F.array(*[F.lit(ROLE[k]) for k in KINDS]), F.col("span.kind") + 1)
     with_weak = found.where(F.size("weak") > 0).distinct()
     parts = (with_weak.select(*keys, F.explode(F.concat("strong", "weak")).alias("span"))
-             .select(*keys, role.alias("role"), F.col("span.start").alias("start")))
-    anchors = (parts.groupBy(*keys, "role", F.expr(f"start div {reach}").alias("cell"))
-               .agg(F.min("start").alias("first"), F.max("start").alias("last"))
+             .select(*keys, role.alias("role"), "span.start", "span.end",
+                     F.explode(F.expr(f"sequence(span.start div {reach}, span.end div {reach})")).alias("cell")))
+    anchors = (parts.groupBy(*keys, "role", "cell")
+               .agg(F.min("start").alias("first"), F.max("end").alias("last"))
                .select(*[F.col(k).alias(f"a_{k}") for k in keys], F.col("role").alias("a_role"),
                        F.col("cell").alias("a_cell"), "first", "last"))
     weak = (with_weak.select(*keys, F.explode("weak").alias("span"))
-            .withColumn("role", role).withColumn("own", F.expr(f"span.start div {reach}"))
-            .withColumn("cell", F.explode(F.sequence(F.col("own") - 1, F.col("own") + 1))))
+            .withColumn("role", role)
+            .withColumn("from", F.expr(f"span.start div {reach}")).withColumn("to", F.expr(f"span.end div {reach}"))
+            .withColumn("cell", F.explode(F.sequence(F.col("from") - 1, F.col("to") + 1))))
     same = F.col("cell") == F.col("a_cell")
     for k in keys:
         same = same & F.col(k).eqNullSafe(F.col(f"a_{k}"))
     complement = (F.col("role") != F.col("a_role")) & ((F.col("role") == "secret") | (F.col("a_role") == "secret"))
-    near = ((F.col("cell") == F.col("own"))
-            | ((F.col("cell") < F.col("own")) & (F.col("span.start") - F.col("last") <= reach))
-            | ((F.col("cell") > F.col("own")) & (F.col("first") - F.col("span.start") <= reach)))
+    near = (F.col("cell").between(F.col("from"), F.col("to"))
+            | ((F.col("cell") < F.col("from")) & (F.col("span.start") - F.col("last") <= reach))
+            | ((F.col("cell") > F.col("to")) & (F.col("first") - F.col("span.end") <= reach)))
     return (weak.join(anchors, same & complement & near, "left_semi")
             .groupBy(*keys).agg(F.collect_set("span").alias("linked")))
 
