@@ -16,6 +16,7 @@ from bahi.functions.templates import render
 from bahi.operators.documents import (
     PAYMENT_NOUN, PAYMENT_REFERENCE, PAYMENT_TEXT, POSTING_SIDE, all_documents)
 from bahi.schemas import DOC_KINDS, PCT
+from bahi.session import checkpointed
 
 
 def by_kind(kind_col: Column, mapping: dict[str, str]) -> Column:
@@ -367,26 +368,27 @@ def ledger_reconciliation(books, kinds=DOC_KINDS) -> DataFrame:
                        n.cast("bigint").alias("posting_count")).filter(F.col("issue").isNotNull())
 
 
-def payment_audit(books, kinds=DOC_KINDS, chunk_ids: int = 1 << 16) -> DataFrame:
+def payment_audit(books, kinds=DOC_KINDS) -> DataFrame:
     """Flags per distinct payment id: repeated, unknown document, non-positive,
     dated before its document, or arrived after a later-dated payment.
 
     Ids follow arrival order. "Arrived late" needs the latest paid_at among all
-    smaller ids: a running maximum in id order, worked out per block of ids and
-    then carried across blocks, so no task sees the whole table.
+    smaller ids: a running maximum in id order, worked out inside ranges of ids and
+    then carried across them. There are as many ranges as shuffle partitions,
+    however sparse the ids, so no task sees the whole table.
     """
-    pays = books.payments.select("id", "kind", "document_id", "amount", "paid_at") \
-        .withColumn("__block", F.floor(F.col("id") / F.lit(chunk_ids)))
     # Copies of a payment are identical, so grouping on every column is grouping by id.
-    per_id = (pays.repartition("__block")
-              .groupBy("__block", "id", "kind", "document_id", "amount", "paid_at")
+    per_id = (books.payments.groupBy("id", "kind", "document_id", "amount", "paid_at")
               .agg(F.count(F.lit(1)).alias("__copies")))
-    earlier = Window.partitionBy("__block").orderBy("id").rangeBetween(Window.unboundedPreceding, -1)
-    per_id = per_id.withColumn("__max_before", F.max("paid_at").over(earlier))
-    blocks = per_id.groupBy("__block").agg(F.max("paid_at").alias("__block_max"))
-    carried = blocks.select("__block", F.max("__block_max").over(
-        Window.orderBy("__block").rowsBetween(Window.unboundedPreceding, -1)).alias("__carry"))
-    per_id = per_id.join(carried, "__block", "left")
+    parts = int(per_id.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    # Range bounds come from sampling, so the parts are kept once and read twice.
+    per_id = checkpointed(per_id.repartitionByRange(parts, "id").withColumn("__part", F.spark_partition_id()))
+    known = F.when(F.col("id").isNotNull(), F.col("paid_at"))  # a missing id comes before no other
+    earlier = Window.partitionBy("__part").orderBy("id").rangeBetween(Window.unboundedPreceding, -1)
+    carried = per_id.groupBy("__part").agg(F.max(known).alias("__part_max")).select(
+        "__part", F.max("__part_max").over(
+            Window.orderBy("__part").rowsBetween(Window.unboundedPreceding, -1)).alias("__carry"))
+    per_id = per_id.withColumn("__max_before", F.max(known).over(earlier)).join(F.broadcast(carried), "__part")
     docs = all_documents(books, ["id", "doc_date"], kinds).select(
         "kind", F.col("id").alias("document_id"), "doc_date", F.lit(True).alias("__known"))
     out = per_id.join(docs, ["kind", "document_id"], "left")
