@@ -97,6 +97,14 @@ def payment_totals(payments: DataFrame) -> DataFrame:
             .groupBy("kind", "document_id", "__day")
             .agg(F.sum("amount").alias("__s"), F.max("__prefix").alias("__m"),
                  F.count(F.lit(1)).alias("__n")))
+    return join_days(days)
+
+
+def join_days(days: DataFrame) -> DataFrame:
+    """Totals per (kind, document_id) from the sum ``__s``, largest prefix sum ``__m`` and count ``__n`` of each ``__day``.
+
+    A day may be any stretch of time, as long as those of a document do not overlap.
+    """
     before = Window.partitionBy("kind", "document_id").orderBy("__day") \
         .rowsBetween(Window.unboundedPreceding, -1)
     days = days.withColumn("__before", F.coalesce(F.sum("__s").over(before), F.lit(0)))
@@ -158,7 +166,11 @@ def settle_payments(books, kinds=DOC_KINDS, settle_gross: bool = False) -> DataF
     unknown documents are ignored. Billed purchases settle against their
     pre-tax amount (``settle_gross`` uses the gross instead).
     """
-    totals = payment_totals(books.payments)
+    return settle_totals(books, payment_totals(books.payments), kinds, settle_gross)
+
+
+def settle_totals(books, totals: DataFrame, kinds=DOC_KINDS, settle_gross: bool = False) -> DataFrame:
+    """The settled terms that follow from payment totals; see :func:`settle_payments`."""
     docs = all_documents(books, ["id", "settlement_amount", "paid_amount", "gst_percentage"], kinds)
     if settle_gross:
         from bahi.functions.money import DEFAULT_PURCHASE_RATE, gross, round_money

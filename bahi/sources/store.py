@@ -12,7 +12,8 @@ import datetime as dt
 import uuid
 from concurrent.futures import ThreadPoolExecutor
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -65,13 +66,14 @@ def _nullable(schema: StructType) -> StructType:
     return out
 
 
-def input_key(*inputs: DataFrame) -> str:
-    """A key of the inputs' files: the same while they stay as they are, another once one is rewritten."""
-    parts = []
-    for df in inputs:
-        file = F.xxhash64("_metadata.file_path", "_metadata.file_modification_time", "_metadata.file_size")
-        parts.append(df.select(file.alias("file")).distinct().agg(F.bit_xor("file")).first()[0] or 0)
-    return uuid.uuid5(uuid.NAMESPACE_URL, " ".join(map(str, parts))).hex[:16]
+def read_or_empty(spark: SparkSession, path: str, schema: str | StructType) -> DataFrame:
+    """The Parquet table at ``path``, without rows if nothing was written there yet."""
+    try:
+        return spark.read.schema(schema).parquet(path)
+    except AnalysisException as missing:
+        if missing.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], schema)
 
 
 def write_batch(df: DataFrame, path: str, batch_id: int) -> None:
@@ -81,8 +83,19 @@ def write_batch(df: DataFrame, path: str, batch_id: int) -> None:
 
 def read_batches(spark: SparkSession, path: str, schema: str, only_last: bool = False) -> DataFrame:
     """All batches' rows with ``batch_id``, each from its last attempt; ``only_last`` reads one batch."""
-    rows = spark.read.schema(f"{schema}, batch_id bigint, attempt string").parquet(path)
+    rows = read_or_empty(spark, path, f"{schema}, batch_id bigint, attempt string")
     if only_last:
         rows = rows.where(F.col("batch_id") == (rows.agg(F.max("batch_id")).first()[0] or 0))
     last = rows.groupBy("batch_id").agg(F.max("attempt").alias("attempt"))
     return rows.join(last, ["batch_id", "attempt"], "left_semi").drop("attempt")
+
+
+def latest_rows(rows: DataFrame, key: list[str]) -> DataFrame:
+    """Of each key's rows the one of the last batch, without ``batch_id``. Every batch has one row of a key at most."""
+    latest = Window.partitionBy(*key).orderBy(F.col("batch_id").desc())
+    return rows.withColumn("__r", F.row_number().over(latest)).where("__r = 1").drop("__r", "batch_id")
+
+
+def column_list(schema: StructType) -> str:
+    """The schema as text, as reading functions take it."""
+    return ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in schema.fields)

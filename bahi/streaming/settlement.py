@@ -1,66 +1,54 @@
 """Keep each document's paid amount, status and type current as payments arrive.
 
-Settlement is an ordered fold, and payments can arrive late, out of order and
-twice, so a document's result can change when an earlier-dated payment
-arrives. Each micro-batch therefore (1) appends its payments to a payment log,
-one table partitioned by a hash bucket of the document, and (2) settles again
-only the documents the batch touched, reading only their buckets of the log,
-with the same operator as the batch job. The result of each batch is stored
-as a write-once delta named by the batch id; the current state is the latest
-delta per document. The log may receive a batch twice if a batch is replayed
-after a stop, which is harmless: settlement counts identical payment rows once.
+Settlement is an ordered fold, and payments can arrive late, out of order and twice. Payments are
+therefore kept as streaming state per document and hour, as a set, so that copies count once. A
+batch looks up only the hours it brings payments for, works out their sum and largest prefix sum
+again and stores these. Reading the settlement joins the hours of each document in their order:
+after every batch it is what all payments so far amount to, and no batch reads earlier payments.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from bahi.operators.documents import all_documents
-from bahi.operators.ledger import settled_terms, payment_totals
+from bahi.operators.ledger import join_days, settle_totals
 from bahi.schemas import DOC_KINDS
-from bahi.sources.store import read_batches, write_batch
+from bahi.sources.store import latest_rows, read_batches, write_batch
 from bahi.streaming.sources import read_stream
 
-SETTLED = "kind string, document_id bigint, paid_amount decimal(18,2), payment_status string, payment_type string"
+HOURS = "kind string, document_id bigint, hour timestamp_ntz, total decimal(38,2), highest decimal(38,2), payments bigint"
 
 
-def run_settlement(spark: SparkSession, books, payments_path: str, folder: str, buckets: int = 64,
-                   max_files: int | None = None, available_now: bool = True, kinds=DOC_KINDS):
-    """Start the settlement stream; ``books`` supplies the (static) document tables."""
-    docs = all_documents(books, ["id", "settlement_amount", "paid_amount"], kinds) \
-        .withColumnRenamed("id", "document_id")
-    cols = ["id", "kind", "document_id", "amount", "paid_at"]
+def _running(payments: Column) -> Column:
+    """Sum and largest prefix sum of payments (time, id, amount) in their order."""
+    start = F.struct(F.lit(0).cast("decimal(38,2)").alias("total"), F.lit(None).cast("decimal(38,2)").alias("highest"))
 
-    log_path = f"{folder}/payment_log"
+    def add(so_far: Column, payment: Column) -> Column:
+        total = (so_far["total"] + F.coalesce(payment["amount"], F.lit(0))).cast("decimal(38,2)")
+        return F.struct(total.alias("total"), F.greatest(so_far["highest"], total).alias("highest"))
 
-    def apply(batch: DataFrame, batch_id: int) -> None:
-        logged = batch.select(*cols).withColumn(
-            "bucket", F.pmod(F.xxhash64("kind", "document_id"), F.lit(buckets)).cast("int"))
-        logged.write.mode("append").partitionBy("bucket").parquet(log_path)
-        touched = logged.select("kind", "document_id", "bucket").distinct()
-        # At most ``buckets`` small integers: the partitions of the log this batch must read.
-        hit = [r["bucket"] for r in touched.select("bucket").distinct().collect()]
-        if not hit:
-            return
-        history = spark.read.parquet(log_path).filter(F.col("bucket").isin(hit))
-        mine = history.join(touched.drop("bucket"), ["kind", "document_id"], "left_semi")
-        totals = payment_totals(mine.select(*cols))
-        joined = totals.join(docs, ["kind", "document_id"])
-        paid, status, ptype = settled_terms(F.col("settlement_amount"), F.col("paid_amount"),
-                                             F.col("paid_sum"), F.col("max_prefix"))
-        delta = joined.select("kind", "document_id", paid.alias("paid_amount"),
-                              status.alias("payment_status"), ptype.alias("payment_type"))
-        write_batch(delta, f"{folder}/settlement", batch_id)
+    return F.aggregate(F.array_sort(payments), start, add)
+
+
+def run_settlement(spark: SparkSession, payments_path: str, folder: str, max_files: int | None = None, available_now: bool = True):
+    """Start the settlement stream over the payments that arrive at ``payments_path``."""
+
+    def publish(hours: DataFrame, batch_id: int) -> None:
+        rows = hours.withColumn("sums", _running(F.col("payments"))).select(
+            "kind", "document_id", "hour", "sums.total", "sums.highest", F.size("payments").cast("bigint").alias("payments"))
+        write_batch(rows, f"{folder}/hours", batch_id)
 
     payments = read_stream(spark, payments_path, "payments", max_files)
-    writer = payments.writeStream.foreachBatch(apply).option("checkpointLocation", f"{folder}/checkpoint")
+    hours = payments.groupBy("kind", "document_id", F.date_trunc("hour", "paid_at").cast("timestamp_ntz").alias("hour")).agg(
+        F.collect_set(F.struct("paid_at", "id", "amount")).alias("payments"))
+    writer = hours.writeStream.outputMode("update").foreachBatch(publish).option("checkpointLocation", f"{folder}/checkpoint")
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
     return writer.start()
 
 
-def current_settlement(spark: SparkSession, folder: str) -> DataFrame:
-    """The latest settled terms of every document the stream has seen payments for."""
-    latest = Window.partitionBy("kind", "document_id").orderBy(F.col("batch_id").desc())
-    return (read_batches(spark, f"{folder}/settlement", SETTLED).withColumn("__r", F.row_number().over(latest))
-            .filter(F.col("__r") == 1).drop("__r", "batch_id"))
+def current_settlement(spark: SparkSession, books, folder: str, kinds=DOC_KINDS) -> DataFrame:
+    """The settled terms of every document of ``books`` that the stream has seen payments for."""
+    hours = latest_rows(read_batches(spark, f"{folder}/hours", HOURS), ["kind", "document_id", "hour"])
+    days = hours.withColumnsRenamed({"hour": "__day", "total": "__s", "highest": "__m", "payments": "__n"})
+    return settle_totals(books, join_days(days), kinds)

@@ -5,8 +5,9 @@ import os
 from pyspark.sql import functions as F
 
 from bahi.operators import ledger as lg
+from bahi.plans import streams
 from bahi.operators import statements as st
-from bahi.schemas import DOC_TABLE
+from bahi.schemas import DOC_TABLE, SCHEMAS
 from bahi.sources.tables import Books
 from bahi.streaming import changes, ledger_totals, postings, settlement
 from tests.oracle import bag
@@ -42,10 +43,10 @@ def test_settlement_stream_with_late_repeats_and_restart(spark, data_root, scrat
     folder = f"{scratch}/state"
     for n, piece in enumerate(pieces[:2]):
         _move(spark, piece, watched, n)
-    settlement.run_settlement(spark, books, watched, folder, max_files=1).awaitTermination()
+    settlement.run_settlement(spark, watched, folder, max_files=1).awaitTermination()
     _move(spark, pieces[2], watched, 2)
-    settlement.run_settlement(spark, books, watched, folder, max_files=1).awaitTermination()
-    got = settlement.current_settlement(spark, folder).collect()
+    settlement.run_settlement(spark, watched, folder, max_files=1).awaitTermination()
+    got = settlement.current_settlement(spark, books, folder).collect()
     assert bag(got) == bag(lg.settle_payments(books).collect())
 
 
@@ -93,3 +94,61 @@ def test_change_stream_out_of_order_with_redeliveries(spark, data_root, scratch)
     changes.run_changes(spark, books, watched, folder, max_files=1).awaitTermination()
     got = changes.current_changes(spark, books, folder).collect()
     assert bag(got) == bag(lg.changed_documents(books).collect())
+
+
+def test_tables_are_current_after_every_batch_of_changes(spark, data_root, scratch):
+    books = Books(spark, os.path.join(data_root, "sf0.001"))
+    pieces = _drop_in(books.document_changes, f"{scratch}/pieces", 2, "changed_at")
+    watched, folder = f"{scratch}/landing", f"{scratch}/state"
+    for n, piece in enumerate(pieces):
+        _move(spark, piece, watched, n)
+        changes.run_changes(spark, books, watched, folder).awaitTermination()
+        so_far = lg.changed_documents(books.replace(document_changes=spark.read.parquet(watched)))
+        after = {table: lg.apply_changes_to_table(books.table(table), kind, so_far) for kind, table in DOC_TABLE.items()}
+        expected = after | {"ledger_entries": lg.repost_changed(books.ledger_entries, books.replace(**after), so_far)}
+        for table, rows in expected.items():
+            assert bag(changes.current_table(spark, books, folder, table).collect()) == bag(rows.collect()), table
+
+
+def _batches(folder, name):
+    """The stream batches that a job's checkpoint below ``folder`` has finished."""
+    return sum(len([f for f in files if f.isdigit()]) for at, _, files in os.walk(folder) if at.endswith("checkpoint/commits") and name in at)
+
+
+def test_jobs_go_on_with_files_that_arrive_between_runs(spark, data_root, scratch):
+    source = Books(spark, os.path.join(data_root, "sf0.001"))
+    folder, out = f"{scratch}/books", f"{scratch}/out"
+    later = {}
+    for table in (*DOC_TABLE.values(), "payments", "ledger_entries", "document_changes"):
+        first = "changed_at" if table == "document_changes" else "id"
+        pieces = _drop_in(source.table(table), f"{scratch}/pieces/{table}", 2, first)
+        _move(spark, pieces[0], f"{folder}/{table}.parquet", 0)
+        later[table] = pieces[1]
+    jobs = {"stream_postings": (["bills"], lambda b: lg.post_documents(b)),
+            "stream_settlement": (["payments"], lambda b: lg.settle_payments(b)),
+            "stream_ledger_totals": (["ledger_entries"], lambda b: st.ledger_totals(b.ledger_entries)),
+            "stream_document_changes": (["document_changes"], lambda b: lg.changed_documents(b))}
+    for run in (0, 1):
+        for name, (grows, twin) in jobs.items():
+            if run:
+                for table in grows:
+                    if table in later:
+                        _move(spark, later.pop(table), f"{folder}/{table}.parquet", 1)
+            got = getattr(streams, name)(spark, folder, out_dir=out).collect()
+            assert bag(got) == bag(twin(Books(spark, folder)).collect()), name
+    assert _batches(out, "stream_settlement") == _batches(out, "stream_ledger_totals") == 2  # each file was read once
+    # A rewritten file starts the stream anew, so nothing of the old file is left in the result.
+    spark.read.parquet(f"{folder}/ledger_entries.parquet/batch0.parquet").limit(5).coalesce(1).write.parquet(f"{scratch}/rewritten")
+    (part,) = [f for f in os.listdir(f"{scratch}/rewritten") if f.endswith(".parquet")]
+    os.replace(f"{scratch}/rewritten/{part}", f"{folder}/ledger_entries.parquet/batch0.parquet")
+    got = streams.stream_ledger_totals(spark, folder, out_dir=out).collect()
+    assert bag(got) == bag(st.ledger_totals(Books(spark, folder).ledger_entries).collect())
+
+
+def test_settlement_without_payments_is_empty(spark, scratch):
+    b = Books(spark, scratch)
+    os.makedirs(f"{scratch}/landing")
+    settlement.run_settlement(spark, f"{scratch}/landing", f"{scratch}/state").awaitTermination()
+    for table in DOC_TABLE.values():
+        spark.createDataFrame([], SCHEMAS[table]).write.parquet(f"{scratch}/{table}.parquet")
+    assert settlement.current_settlement(spark, b, f"{scratch}/state").count() == 0
