@@ -447,10 +447,12 @@ def delete_rows(table: DataFrame, keys: DataFrame, key: str = "id") -> DataFrame
 
 
 def upsert(table: DataFrame, changes: DataFrame, key: str = "id",
-           order: list[Column] | None = None) -> DataFrame:
+           order: list[Column] | None = None, latest_by: list[str] | None = None) -> DataFrame:
     """Rows with a key update that row (an unknown key is a no-op); rows without are inserted.
 
-    Of several updates of one key the greatest counts, compared column by column.
+    Of several updates of one key the last counts, in the order of the columns ``latest_by`` of
+    ``changes`` (say, when each was made). Without that order, and among equals, it is the one with
+    the greatest values, compared column by column.
 
     Updates set every column, NULL included. Inserted rows get ids above the
     current maximum, in ``order`` (default: the table's columns).
@@ -459,7 +461,7 @@ def upsert(table: DataFrame, changes: DataFrame, key: str = "id",
     updates = changes.filter(F.col(key).isNotNull())
     inserts = changes.filter(F.col(key).isNull())
     values = F.struct(*[F.col(c) for c in cols if c != key])
-    upd = (updates.groupBy(F.col(key).alias("__key")).agg(F.max(values).alias("__u"))
+    upd = (updates.groupBy(F.col(key).alias("__key")).agg(F.max_by(values, F.struct(*(latest_by or []), values)).alias("__u"))
            .select("__key", *[F.col("__u")[c].alias(f"__u_{c}") for c in cols if c != key]))
     joined = table.join(upd, table[key] == upd["__key"], "left")
     hit = F.col("__key").isNotNull()

@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from bahi.functions.money import money, sum0
-from bahi.functions.numbering import number_rows
-from bahi.functions.periods import add_months, month_end, to_date
+from bahi.functions.numbering import number_rows, running_totals
+from bahi.functions.periods import add_months, month_end, to_date, up_to
 from bahi.functions.templates import render
 from bahi.functions.text import fold_spellings
 from bahi.schemas import BUDGET_VERSIONS, MONEY
@@ -137,6 +137,18 @@ def default_listing(table: DataFrame, date_col: str | None = "date") -> DataFram
     return out.orderBy("position")
 
 
+def default_listings(books) -> DataFrame:
+    """Every row of the dated tables with its position in its table's list: newest first, undated last, then id descending.
+
+    All tables are numbered together, table after table.
+    """
+    rows = None
+    for name, date_col in LISTING_DATE.items():
+        listed = books.table(name).select(F.lit(name).alias("table_name"), "id", F.col(date_col).cast(T.TimestampNTZType()).alias("listed_at"))
+        rows = listed if rows is None else rows.unionByName(listed)
+    return running_totals(rows, [F.col("listed_at").desc_nulls_last(), F.col("id").desc()], by=("table_name",), position="position")
+
+
 def latest_sales(books, k: int = 5) -> DataFrame:
     """The ``k`` highest ids of each sales table, with payment type and status."""
     def top(df, kind):
@@ -179,6 +191,23 @@ def stock_totals(stock: DataFrame) -> DataFrame:
                      F.sum("q").cast("bigint").alias("total_quantity"))
 
 
+def stock_valuation(stock_items: DataFrame, as_of) -> DataFrame:
+    """Quantity and cost of each item held on ``as_of``, and of all items together (line ``total``).
+
+    Lots without a date are left out. A missing quantity adds nothing, a missing rate no value;
+    names equal ignoring case and accents are one item, outer spaces make another.
+    """
+    lots = stock_items.where(up_to(stock_items, "date_added", as_of))
+    spelled = lots.groupBy("item_name").agg(F.sum("quantity").alias("quantity"),
+                                            F.sum((F.col("quantity") * F.col("rate")).cast("decimal(38,2)")).cast("decimal(38,2)").alias("value"))
+    items = fold_spellings(spelled, "item_name", sums=("quantity", "value"))
+    total = items.agg(F.sum("quantity").alias("quantity"), F.sum("value").alias("value"))
+    lines = items.select(F.lit("item").alias("line"), "item_name", "quantity", "value").unionByName(
+        total.select(F.lit("total").alias("line"), F.lit(None).cast("string").alias("item_name"), "quantity", "value"))
+    return lines.select("line", "item_name", F.coalesce("quantity", F.lit(0)).cast("bigint").alias("quantity"),
+                        F.coalesce("value", F.lit(0)).cast("decimal(38,2)").alias("value")).orderBy("line", "item_name")
+
+
 def target_bands(targets: DataFrame) -> DataFrame:
     """Band each staff target: success at 75% or more, warning at 50% or more, else danger."""
     pct = F.col("percentage_achieved")
@@ -187,6 +216,7 @@ def target_bands(targets: DataFrame) -> DataFrame:
 
 
 def budget_listing(budget: DataFrame) -> DataFrame:
-    """Budget lines by year, account and version (declared order Actual, Budget, Forecast)."""
+    """Budget lines by year, account and version (declared order Actual, Budget, Forecast; Budget if none is given)."""
+    budget = budget.withColumn("version", F.coalesce("version", F.lit("Budget")))
     pos = F.array_position(F.array(*[F.lit(v) for v in BUDGET_VERSIONS]), F.col("version"))
     return budget.orderBy("year", "account_name", F.when(pos > 0, pos).otherwise(F.lit(99)), "id")

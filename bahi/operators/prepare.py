@@ -19,6 +19,7 @@ from bahi.functions.periods import to_date
 from bahi.functions.text import ci_ai, eq_ci
 from bahi.operators.documents import all_documents
 from bahi.schemas import BOOK_TABLES, DOC_KINDS, DOC_TABLE, MONEY, PAYMENT_STATUSES, PCT, RATE
+from bahi.session import checkpointed, small_side
 
 # ---------------------------------------------------------------- N1, N2, N3
 
@@ -289,3 +290,51 @@ def seed_default_rates(tax_rates: DataFrame, defaults=DEFAULT_RATES, effective_f
     new = added.select("id", "name", "type", "rate", F.lit(True).alias("is_active"),
                        F.lit(to_date(effective_from)).alias("effective_from"), F.lit(True).alias("seeded"))
     return existing.unionByName(new)
+
+
+DEFAULT_RATE_NAME = "GST 18%"
+
+
+def seed_default_settings(settings: DataFrame, tax_rates: DataFrame, business_name: str = "", due_days: int = 20) -> DataFrame:
+    """The tax settings, or one default row if there are none: monthly filings, due ``due_days`` after the period.
+
+    The default rate is the one named ``GST 18%``, null if there is none.
+    """
+    present = settings.select(F.count(F.lit(1))).scalar()
+    rate = tax_rates.where(F.col("name") == DEFAULT_RATE_NAME).select(F.min("id")).scalar()
+    values = {"id": F.lit(1), "business_name": F.lit(business_name), "tax_period": F.lit("Monthly"), "gst_filing_due_date": F.lit(due_days),
+              "default_tax_rate_id": rate}
+    default = settings.sparkSession.range(1).where(present == 0).select(
+        *[values.get(f.name, F.lit(None)).cast(f.dataType).alias(f.name) for f in settings.schema.fields])
+    return settings.unionByName(default)
+
+
+# Tables that are typed in, and what each shows as an entry's amount.
+ENTERED = {"bills": "total_amount", "non_billed_sales": "amount", "billed_purchases": "amount", "purchases": "amount",
+           "ledger_entries": "amount", "expenses": "amount", "salary": "amount"}
+
+
+def repeated_rows(table: DataFrame, amount: str) -> DataFrame:
+    """``id``, ``original_id`` and ``amount`` of every row that equals one of a smaller id in all but id and entry time.
+
+    A fingerprint of each row finds the few that may have a copy; only these are compared in full.
+    Missing values equal each other, and text compares exactly.
+    """
+    values = [c for c in table.columns if c not in ("id", "created_at")]
+    # Hashes skip nulls, so which values are missing is hashed too.
+    missing = F.concat(*[F.when(F.col(c).isNull(), "1").otherwise("0") for c in values])
+    marked = table.select("id", F.struct(*values).alias("row"), F.xxhash64(missing, *values).alias("print"))
+    shared = checkpointed(marked.groupBy("print").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("print"))
+    rows = marked.join(small_side(shared), "print", "left_semi")
+    # Within rows, missing values count as equal.
+    first = rows.groupBy("row").agg(F.min("id").alias("original_id"))
+    return rows.join(first, "row").where(F.col("id") > F.col("original_id")).select("id", "original_id", F.col("row")[amount].alias("amount"))
+
+
+def double_entries(books) -> DataFrame:
+    """Documents, ledger entries, expenses and salaries keyed in more than once, each with the entry it repeats."""
+    out = None
+    for name, amount in ENTERED.items():
+        found = repeated_rows(books.table(name), amount).select(F.lit(name).alias("table_name"), "id", "original_id", "amount")
+        out = found if out is None else out.unionByName(found)
+    return out

@@ -17,16 +17,20 @@ Conventions kept from the books' own reports:
 
 from __future__ import annotations
 
+import datetime as dt
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from bahi.functions.money import as_gross, gross, money, round_money, sum0
-from bahi.functions.periods import day_of, in_period, month_key, to_date, up_to
+from bahi.functions.periods import Period, day_of, in_period, month_key, to_date, up_to
 from bahi.functions.text import eq_ci, fold_spellings
 from bahi.schemas import MONEY
 
 EXACT = T.DecimalType(38, 6)
+EPOCH = dt.date(1970, 1, 1)
 
 
 def _exact(c: Column) -> Column:
@@ -252,12 +256,13 @@ _FIXED_LINES = [("Revenue", "Billed Sales", "billed"), ("Revenue", "Non-Billed S
                 ("Expenses", "Salary", "salary"), ("Expenses", "Purchases", "purchases")]
 
 
-def _fixed_arms(books, keep, include_non_billed_purchases: bool, month: bool = False) -> DataFrame:
+def _fixed_arms(books, keep, include_non_billed_purchases: bool, key: Callable[[DataFrame, str], Column] | None = None) -> DataFrame:
+    """The amounts of the fixed lines, with the column that ``key`` gives for a table and its date column."""
     def arm(df, date_col, line, amount):
         df = df.filter(keep(df, date_col))
         cols = [F.lit(line).alias("line"), _exact(amount).alias("amt")]
-        if month:
-            cols.insert(0, month_key(day_of(df, date_col)).alias("__key_month"))
+        if key:
+            cols.insert(0, key(df, date_col))
         return df.select(*cols)
 
     bills, nbs, sa, bp = books.bills, books.non_billed_sales, books.salary, books.billed_purchases
@@ -280,8 +285,8 @@ def _fixed_sums(arms: DataFrame, by: list[str]) -> DataFrame:
     return (arms.groupBy(*by) if by else arms).agg(*aggs)
 
 
-def _statement_lines(fixed: DataFrame, cats: DataFrame, by: list[str]) -> DataFrame:
-    """Fixed lines, category lines and the three totals, as (keys..., line_type, category, amount)."""
+def _statement_lines(fixed: DataFrame, cats: DataFrame, by: list[str], with_totals: bool = True) -> DataFrame:
+    """Fixed lines, category lines and (if asked) the three totals, as (keys..., line_type, category, amount)."""
     fixed_rows = _stack(fixed, [(t, c, tag) for t, c, tag in _FIXED_LINES], ("line_type", "category"))
     fixed_rows = fixed_rows.withColumn("__order", F.when(F.col("__order") < 2, F.col("__order"))
                                        .otherwise(F.col("__order") + 100))
@@ -289,6 +294,8 @@ def _statement_lines(fixed: DataFrame, cats: DataFrame, by: list[str]) -> DataFr
                            F.coalesce(F.col("amount"), F.lit(0)).cast(EXACT).alias("amount"),
                            F.lit(50).alias("__order"))
     lines = fixed_rows.unionByName(cat_rows)
+    if not with_totals:
+        return lines
     totals = (lines.groupBy(*by) if by else lines).agg(
         sum0(F.when(F.col("line_type") == "Revenue", F.col("amount"))).cast(EXACT).alias("rev"),
         sum0(F.when(F.col("line_type") == "Expenses", F.col("amount"))).cast(EXACT).alias("exp"))
@@ -300,12 +307,12 @@ def _statement_lines(fixed: DataFrame, cats: DataFrame, by: list[str]) -> DataFr
 
 
 def income_statement(books, start, end, whole_end_day: bool = False,
-                     include_non_billed_purchases: bool = False) -> DataFrame:
+                     include_non_billed_purchases: bool = False, with_totals: bool = True) -> DataFrame:
     """(line_type, category, amount) for a period.
 
     Revenue: Billed Sales, Non-Billed Sales. Expenses: one line per expense
     category (spellings equal ignoring case and accents merged), Salary, and
-    Purchases at billed gross. Total: Total Revenue, Total Expenses, Net Income.
+    Purchases at billed gross. Total: Total Revenue, Total Expenses, Net Income (``with_totals``).
     Fixed lines appear at 0; amounts are summed exactly, then rounded half-up.
     """
     def keep(df, c):
@@ -316,7 +323,7 @@ def income_statement(books, start, end, whole_end_day: bool = False,
     spelled = (ex.filter(keep(ex, "date")).groupBy("category")
                .agg(F.sum("amount").cast(EXACT).alias("amount")))
     cats = fold_spellings(spelled, "category", sums=("amount",))
-    lines = _statement_lines(fixed, cats, [])
+    lines = _statement_lines(fixed, cats, [], with_totals)
     return (lines.orderBy("__order", "category")
             .select("line_type", "category", round_money("amount").alias("amount")))
 
@@ -331,7 +338,8 @@ def income_statement_by_month(books, include_non_billed_purchases: bool = False)
     def keep(df, c):
         return F.col(c).isNotNull()
 
-    arms = _fixed_arms(books, keep, include_non_billed_purchases, month=True)
+    arms = _fixed_arms(books, keep, include_non_billed_purchases,
+                       lambda df, c: month_key(day_of(df, c)).alias("__key_month"))
     ex = books.expenses
     ex_m = ex.filter(F.col("date").isNotNull()).select(
         month_key(F.to_date("date")).alias("__key_month"), "category", "amount")
@@ -351,6 +359,84 @@ def income_statement_by_month(books, include_non_billed_purchases: bool = False)
                     round_money("amount").alias("amount")))
 
 
+def _moment(df: DataFrame, column: str) -> Column:
+    """Half days since 1970: an even number for a date or midnight, the next odd one for a later time of that day."""
+    day = 2 * F.unix_date(F.to_date(column))
+    if isinstance(df.schema[column].dataType, T.DateType):
+        return day
+    return day + (F.col(column) > F.to_date(column).cast(T.TimestampNTZType())).cast("int")
+
+
+def period_comparison(books, periods: dict[str, Period], include_non_billed_purchases: bool = False) -> DataFrame:
+    """The lines of :func:`income_statement`, without totals, for several named periods that may overlap.
+
+    The periods' bounds cut time into spans. The books are read once and summed per span; the few
+    sums then count in each period that holds their span.
+    """
+    spark = books.spark
+    bounds = {name: (2 * (start - EPOCH).days, 2 * (end - EPOCH).days) for name, (start, end) in periods.items()}
+    cuts = sorted({first for first, _ in bounds.values()} | {last + 1 for _, last in bounds.values()})
+    numbers = {name: number for number, name in enumerate(periods)}
+    names = spark.createDataFrame([(numbers[n], n, *periods[n]) for n in periods], "__key_period int, period_name string, period_start date, period_end date")
+    holds = spark.createDataFrame([(span, numbers[name]) for name, (first, last) in bounds.items() for span, cut in enumerate(cuts, 1) if first <= cut <= last],
+                                  "__key_span int, __key_period int")
+    first_day, last_day = min(start for start, _ in periods.values()), max(end for _, end in periods.values())
+
+    def keep(df, c):
+        return in_period(df, c, first_day, last_day)
+
+    def span(df, c):
+        return sum(((_moment(df, c) >= cut).cast("int") for cut in cuts), F.lit(0)).alias("__key_span")
+
+    ex = books.expenses
+    tags = [tag for _, _, tag in _FIXED_LINES]
+    sums = _fixed_sums(_fixed_arms(books, keep, include_non_billed_purchases, span), ["__key_span"])
+    fixed = names.select("__key_period").join(sums.join(holds, "__key_span"), "__key_period", "left").groupBy("__key_period").agg(
+        *[sum0(tag).cast(EXACT).alias(tag) for tag in tags])
+    spelled = ex.filter(keep(ex, "date")).groupBy(span(ex, "date"), "category").agg(F.sum("amount").cast(EXACT).alias("amount"))
+    spelled = spelled.join(holds, "__key_span").groupBy("__key_period", "category").agg(F.sum("amount").cast(EXACT).alias("amount"))
+    cats = fold_spellings(spelled, "category", by=("__key_period",), sums=("amount",))
+    lines = _statement_lines(fixed, cats, ["__key_period"], with_totals=False)
+    return (lines.join(F.broadcast(names), "__key_period").orderBy("__key_period", "__order", "category")
+            .select("period_name", "period_start", "period_end", "line_type", "category", round_money("amount").alias("amount")))
+
+
+def budget_variance(books, fy_start_month: int = 4) -> DataFrame:
+    """Results of every financial year against its budget and forecast, per account.
+
+    Accounts are the lines of the income statement (timestamps count by whole day) and whatever else
+    was budgeted; names equal ignoring case and accents are one account under their smallest
+    spelling. Both sides are stacked and added up, so an account may lack either. Budget lines of
+    version Actual are left out, since the books give the results.
+    """
+    def year(day: Column) -> Column:
+        return F.year(F.add_months(day, 1 - fy_start_month)).alias("__key_year")
+
+    def keep(df, c):
+        return F.col(c).isNotNull()
+
+    ex = books.expenses
+    fixed = _fixed_sums(_fixed_arms(books, keep, False, lambda df, c: year(day_of(df, c))), ["__key_year"])
+    spelled = ex.filter(keep(ex, "date")).groupBy(year(F.to_date("date")), "category").agg(F.sum("amount").cast(EXACT).alias("amount"))
+    cats = fold_spellings(spelled, "category", by=("__key_year",), sums=("amount",))
+    results = _statement_lines(fixed, cats, ["__key_year"], with_totals=False).select(
+        F.col("__key_year").alias("year"), F.col("category").alias("account"), round_money("amount").alias("actual"))
+    version = F.coalesce("version", F.lit("Budget"))
+    plans = books.budget.where(eq_ci(version, "Budget") | eq_ci(version, "Forecast")).select(
+        "year", F.col("account_name").alias("account"), F.when(eq_ci(version, "Budget"), F.col("amount")).alias("budgeted"),
+        F.when(eq_ci(version, "Forecast"), F.col("amount")).alias("forecast"))
+    # A year with expenses or plans only has the fixed lines too.
+    years = plans.select("year").union(cats.select("__key_year")).distinct()
+    fixed_names = F.explode(F.array(*[F.lit(name) for _, name, _ in _FIXED_LINES])).alias("account")
+    rows = results.unionByName(plans, allowMissingColumns=True).unionByName(years.select("year", fixed_names), allowMissingColumns=True)
+    figures = ("actual", "budgeted", "forecast")
+    spelled = rows.groupBy("year", "account").agg(*[F.sum(c).alias(c) for c in figures])
+    out = fold_spellings(spelled, "account", by=("year",), sums=figures)
+    actual, budgeted, forecast = (money(F.coalesce(c, F.lit(0))) for c in figures)
+    return out.select("year", "account", actual.alias("actual"), budgeted.alias("budgeted"), forecast.alias("forecast"),
+                      money(actual - budgeted).alias("variance")).orderBy("year", "account")
+
+
 # ---------------------------------------------------------------- R4 to R9: registers
 
 def cash_flow(ledger: DataFrame, start, end, whole_end_day: bool = False) -> DataFrame:

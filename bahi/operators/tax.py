@@ -25,6 +25,7 @@ from bahi.functions.periods import (
     filing_period, fiscal_year_from, in_period, month_key, month_period, on_days, to_date)
 from bahi.functions.text import eq_ci
 from bahi.schemas import FILING_TYPES, MONEY, RATE_TYPES
+from bahi.session import small_side
 
 
 FACT_COLUMNS = ["id", "transaction_type", "reference_id", "reference_type", "tax_rate_id",
@@ -143,6 +144,35 @@ def tax_by_rate(tax_transactions: DataFrame, tax_rates: DataFrame, fy_start,
         .orderBy(F.col("tax_rate").desc_nulls_last(), "tax_rate_id")
 
 
+def tax_by_rate_totals(tax_transactions: DataFrame, tax_rates: DataFrame, fy_start_month: int = 4) -> DataFrame:
+    """:func:`tax_by_rate` for every financial year at once, with a line per year and one for all years.
+
+    Documents are counted once in each line, so the finer counts need not add up. Rows are first
+    summed per rate and document; the grouping sets then see one row for each of these.
+    """
+    tx = distinct_facts(tax_transactions.where(F.col("date").isNotNull()), [*_BY_RATE, "date"])
+    shifted = F.add_months("date", 1 - fy_start_month)
+    fy = F.make_date(F.year(shifted), F.lit(fy_start_month), F.lit(1))
+    joined = tx.withColumn("fy_start", fy).join(_rates(tax_rates), tx["tax_rate_id"] == F.col("__rate_id"), "left")
+    line = ["fy_start", "__rate_id", "tax_name", "tax_rate"]
+    documents = joined.groupBy(*line, "reference_id").agg(
+        F.sum(_collected()).alias("c"), F.sum(_paid()).alias("p"), F.count(_collected()).alias("nc"), F.count(_paid()).alias("np"))
+    sets = [[*line, "reference_id"], ["fy_start", "reference_id"], ["reference_id"]]
+    per_line = documents.groupingSets(sets, *line, "reference_id").agg(
+        (F.grouping("__rate_id") + F.grouping("fy_start")).cast("int").alias("level"),
+        *[F.sum(c).alias(c) for c in ("c", "p", "nc", "np")])
+    # The line over all years is there without any data too.
+    nothing = tx.sparkSession.range(1).select(F.lit(2).alias("level"))
+    counted = per_line.unionByName(nothing, allowMissingColumns=True).groupBy("level", *line).agg(
+        money(sum0("c")).alias("collected"), money(sum0("p")).alias("paid"),
+        F.count(F.when((F.col("nc") > 0) & F.col("reference_id").isNotNull(), 1)).alias("collected_count"),
+        F.count(F.when((F.col("np") > 0) & F.col("reference_id").isNotNull(), 1)).alias("paid_count"))
+    return counted.select(
+        F.element_at(F.array(*map(F.lit, ("rate", "year", "all"))), F.col("level") + 1).alias("level"), "fy_start",
+        F.col("__rate_id").alias("tax_rate_id"), "tax_name", "tax_rate", "collected", "paid", money(F.col("collected") - F.col("paid")).alias("net"),
+        "collected_count", "paid_count").orderBy(F.col("fy_start").asc_nulls_last(), "level", F.col("tax_rate").desc_nulls_last(), "tax_rate_id")
+
+
 def monthly_tax_trend(tax_transactions: DataFrame, fy_start) -> DataFrame:
     """Collected, paid and liability per month of the year that has tax rows."""
     start, end = fiscal_year_from(fy_start)
@@ -200,7 +230,7 @@ def hsn_summary(tax_transactions: DataFrame, tax_rates: DataFrame, fy_start, k:
 # ---------------------------------------------------------------- T10: filing generation
 
 def generate_filing(tax_transactions: DataFrame, as_of, filing_type: str = "GST",
-                    period_type: str = "Monthly", due_days: int = 20,
+                    period_type: str = "Monthly", due_days: int | Column = 20,
                     fy_start_month: int = 4) -> DataFrame:
     """A Pending filing for the last closed period, with the tax fact's amounts.
 
@@ -211,11 +241,43 @@ def generate_filing(tax_transactions: DataFrame, as_of, filing_type: str = "GST"
     pos = tax_position(tax_transactions, start, end)
     return pos.select(
         F.lit(filing_type).alias("filing_type"), F.lit(start).alias("period_start"),
-        F.lit(end).alias("period_end"), F.lit(end + dt.timedelta(days=due_days)).alias("due_date"),
+        F.lit(end).alias("period_end"), F.date_add(F.lit(end), due_days).alias("due_date"),
         F.lit("Pending").alias("status"), F.col("collected").alias("collected_amount"),
         F.col("paid").alias("paid_amount"), F.col("liability").alias("net_payable"))
 
 
+def due_days(settings: DataFrame) -> Column:
+    """Days from a period's end to the due date of its filing, from the settings."""
+    return settings.select(F.coalesce(F.min_by("gst_filing_due_date", "id"), F.lit(20))).scalar()
+
+
+def filing_audit(filings: DataFrame, tax_transactions: DataFrame, settings: DataFrame) -> DataFrame:
+    """Every filing against the tax facts of its period: amounts, due date and days late.
+
+    A fact counts in every filing whose period holds it. Facts are summed per day and added up over
+    the calendar, so a period's sum is the difference of two days' totals: filings look up two rows
+    each and never meet the facts, however many periods overlap.
+    """
+    facts = distinct_facts(tax_transactions, _BY_MONTH).groupBy(F.col("date").alias("day")).agg(F.sum(_collected()).alias("c"), F.sum(_paid()).alias("p"))
+    bounds = filings.select(F.explode(F.array(F.date_sub("period_start", 1), F.col("period_end"))).alias("day")).distinct()
+    # One row for each day with facts or at a period's bound; there are no more than the calendar has.
+    days = bounds.join(facts, "day", "full_outer").where("day is not null")
+    so_far = Window.orderBy("day").rowsBetween(Window.unboundedPreceding, 0)
+    totals = days.select("day", *[F.coalesce(F.sum(c).over(so_far), F.lit(0)).alias(c) for c in ("c", "p")])
+    before, upto = totals.toDF("__before", "c0", "p0"), totals.toDF("__upto", "c1", "p1")
+    found = filings.join(before, F.date_sub("period_start", 1) == F.col("__before"), "left").join(upto, F.col("period_end") == F.col("__upto"), "left")
+
+    def amounts(start: str, end: str, stored: str) -> tuple[Column, Column]:
+        total = money(F.when(F.col("period_end") >= F.col("period_start"), F.col(end) - F.col(start)).otherwise(F.lit(0)))
+        return total, money(total - F.coalesce(stored, F.lit(0)))
+
+    (collected, collected_diff), (paid, paid_diff) = amounts("c0", "c1", "collected_amount"), amounts("p0", "p1", "paid_amount")
+    due = F.date_add("period_end", due_days(settings))
+    return found.select("id", collected.alias("fact_collected"), collected_diff.alias("collected_diff"), paid.alias("fact_paid"), paid_diff.alias("paid_diff"),
+                        due.alias("expected_due_date"), (~F.col("due_date").eqNullSafe(due)).alias("due_date_differs"),
+                        F.datediff("filing_date", "due_date").alias("days_late"))
+
+
 # ---------------------------------------------------------------- T11 to T13: returns
 
 def gstr1(bills: DataFrame, tax_transactions: DataFrame, tax_rates: DataFrame, month: str,
@@ -229,9 +291,10 @@ def gstr1(bills: DataFrame, tax_transactions: DataFrame, tax_rates: DataFrame, m
     month_bills = bills.filter(on_days(bills, "date", start, end))
     facts = tax_transactions.filter(F.col("reference_type") == "Bill").select(
         F.col("id").alias("tax_transaction_id"), F.col("reference_id").alias("__ref"), "tax_rate_id")
-    # Join first, then drop repeated fact copies: only facts of the month's bills are shuffled.
-    with_tax = month_bills.join(facts, month_bills["id"] == F.col("__ref"), "left").dropDuplicates(
-        ["id", "tax_transaction_id"])
+    # The month's bill ids go to the facts, if they are few enough to be sent: only facts of these bills are shuffled.
+    named = small_side(month_bills.select(F.col("id").alias("__ref")))
+    facts = facts.join(named, "__ref", "left_semi").distinct()
+    with_tax = month_bills.join(facts, month_bills["id"] == F.col("__ref"), "left")
     joined = with_tax.join(_rates(tax_rates), F.col("tax_rate_id") == F.col("__rate_id"), "left")
     gstin = F.when(F.upper("customer_number").contains("GSTIN"), F.col("customer_number")).otherwise(F.lit(""))
     return joined.select(

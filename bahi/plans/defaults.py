@@ -18,5 +18,5 @@ TOP_K = 10
 LATEST_K = 5
 PAGE, PAGE_SIZE = 2, 10
 SEARCH_TEXT, SEARCH_CATEGORY, SEARCH_WINDOW = "bill", "Utilities", "this-year"
-FILING_TYPE, PERIOD_TYPE, DUE_DAYS = "GST", "Monthly", 20
-LISTING_TABLE = "bills"
+FILING_TYPE, PERIOD_TYPE = "GST", "Monthly"
+COMPARED_PERIODS = ("today", "week", "month", "quarter", "year", "last_month", "2024-04-01_2025-03-31")

@@ -8,12 +8,15 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from bahi.functions.periods import resolve_period
+from bahi.operators import accounts as ac
 from bahi.operators import ledger as lg
 from bahi.operators import operations as op
 from bahi.operators import prepare as pr
 from bahi.operators import statements as st
 from bahi.operators import tax as tx
 from bahi.plans import defaults as d
+from bahi.plans.bookkeeping import tax_settings
 from bahi.sources.tables import Books
 
 
@@ -41,6 +44,16 @@ def income_statement_by_month(spark, books_dir) -> DataFrame:
     return st.income_statement_by_month(_books(spark, books_dir))
 
 
+def period_comparison(spark, books_dir, as_of=d.RUN_DATE, periods=d.COMPARED_PERIODS) -> DataFrame:
+    """Income statement lines of several named periods side by side, as seen on ``as_of``."""
+    return st.period_comparison(_books(spark, books_dir), {name: resolve_period(name, as_of) for name in periods})
+
+
+def budget_variance(spark, books_dir) -> DataFrame:
+    """Results of every financial year against its budget and forecast, per account."""
+    return st.budget_variance(_books(spark, books_dir))
+
+
 def balance_sheet(spark, books_dir, as_of=d.BALANCE_AS_OF, whole_end_day=False) -> DataFrame:
     """Balance sheet as of a date; it need not balance."""
     return st.balance_sheet(_books(spark, books_dir), as_of, whole_end_day)
@@ -97,12 +110,12 @@ def credit_purchases(spark, books_dir) -> DataFrame:
 
 
 def receivables_ageing(spark, books_dir, as_of=d.BALANCE_AS_OF) -> DataFrame:
-    """Open credit-sale balances per customer by age on ``as_of``: 0-30, 31-60, 61-90."""
+    """Open credit-sale balances per customer by age on ``as_of``: up to 30, 60 and 90 days, and over."""
     return st.receivables_ageing(_books(spark, books_dir), as_of)
 
 
 def payables_ageing(spark, books_dir, as_of=d.BALANCE_AS_OF) -> DataFrame:
-    """Open credit-purchase balances (pre-tax) per vendor by age on ``as_of``, as."""
+    """Open credit-purchase balances (pre-tax) per vendor by age on ``as_of``."""
     return st.payables_ageing(_books(spark, books_dir), as_of)
 
 
@@ -111,6 +124,11 @@ def party_balances(spark, books_dir) -> DataFrame:
     return st.party_balances(_books(spark, books_dir))
 
 
+def party_statements(spark, books_dir) -> DataFrame:
+    """Statement of account of every customer and vendor, with the balance after each entry."""
+    return ac.party_statements(_books(spark, books_dir))
+
+
 def ledger_export(spark, books_dir) -> DataFrame:
     """The whole ledger newest first, with formatted times and a readable source label."""
     return st.ledger_export(_books(spark, books_dir).ledger_entries)
@@ -165,7 +183,7 @@ def ledger_reconciliation(spark, books_dir) -> DataFrame:
 
 
 def payment_audit(spark, books_dir) -> DataFrame:
-    """Flags per distinct payment id: repeated, unknown document, non-positive,."""
+    """Flags per distinct payment id: repeated, unknown document, not positive, before its document, late."""
     return lg.payment_audit(_books(spark, books_dir))
 
 
@@ -204,6 +222,12 @@ def approx_tax_by_rate(spark, books_dir, fy_start=d.FY_START) -> DataFrame:
     return tx.tax_by_rate(b.tax_transactions, b.tax_rates, fy_start, approximate=True)
 
 
+def tax_by_rate_totals(spark, books_dir) -> DataFrame:
+    """Tax per rate for every financial year, with a line per year and one for all years."""
+    b = _books(spark, books_dir)
+    return tx.tax_by_rate_totals(b.tax_transactions, b.tax_rates)
+
+
 def monthly_tax_trend(spark, books_dir, fy_start=d.FY_START) -> DataFrame:
     """Collected, paid and liability per month of the year that has tax rows."""
     return tx.monthly_tax_trend(_books(spark, books_dir).tax_transactions, fy_start)
@@ -237,7 +261,7 @@ def gstr2(spark, books_dir, month=d.TAX_MONTH) -> DataFrame:
 
 
 def gstr3b(spark, books_dir, month=d.TAX_MONTH) -> DataFrame:
-    """Summary return: outward and inward taxable value and tax per rate value, then."""
+    """Summary return: outward and inward taxable value and tax per rate value, with total and net tax."""
     b = _books(spark, books_dir)
     return tx.gstr3b(b.tax_transactions, b.tax_rates, month)
 
@@ -267,6 +291,12 @@ def filing_listing(spark, books_dir, as_of=d.FILINGS_AS_OF) -> DataFrame:
     return tx.filing_listing(_books(spark, books_dir).tax_filing, as_of)
 
 
+def filing_audit(spark, books_dir) -> DataFrame:
+    """Every tax filing against the tax facts of its period: amounts, due date and days late."""
+    b = _books(spark, books_dir)
+    return tx.filing_audit(b.tax_filing, b.tax_transactions, tax_settings(b))
+
+
 def gst_reconciliation(spark, books_dir) -> DataFrame:
     """Per month: GST on the documents against GST in the tax fact, and the differences."""
     return tx.gst_reconciliation(_books(spark, books_dir))
@@ -289,8 +319,13 @@ def check_keys(spark, books_dir) -> DataFrame:
     return pr.check_keys(_books(spark, books_dir))
 
 
+def double_entries(spark, books_dir) -> DataFrame:
+    """Rows keyed in more than once under different ids, each with the entry it repeats."""
+    return pr.double_entries(_books(spark, books_dir))
+
+
 def payment_terms(spark, books_dir) -> DataFrame:
-    """Starting terms of each document: Credit only for exactly ``Credit``; Credit starts."""
+    """Starting terms of each document: Credit only for exactly ``Credit``, else Cash."""
     return pr.payment_terms(_books(spark, books_dir))
 
 
@@ -330,16 +365,15 @@ def prepare_filings(spark, books_dir) -> DataFrame:
 
 
 def seed_default_rates(spark, books_dir) -> DataFrame:
-    """Existing rates (seeded false) plus each default whose (name, type) is missing,."""
+    """Existing rates (seeded false) plus each default whose (name, type) is missing."""
     return pr.seed_default_rates(_books(spark, books_dir).tax_rates)
 
 
 # ---------------------------------------------------------------- operations
 
-def default_listings(spark, books_dir, table_name=d.LISTING_TABLE) -> DataFrame:
-    """Every row of one book table with its list position: business date newest first, then id."""
-    table = _books(spark, books_dir).table(table_name)
-    return op.default_listing(table, op.LISTING_DATE[table_name])
+def default_listings(spark, books_dir) -> DataFrame:
+    """Every row of every dated book table with its list position: business date newest first, then id."""
+    return op.default_listings(_books(spark, books_dir))
 
 
 def latest_sales(spark, books_dir, k=d.LATEST_K) -> DataFrame:
@@ -369,7 +403,7 @@ def expense_categories(spark, books_dir) -> DataFrame:
 
 def search_expenses(spark, books_dir, text=d.SEARCH_TEXT, category=d.SEARCH_CATEGORY,
                     window=d.SEARCH_WINDOW, as_of=d.RUN_DATE) -> DataFrame:
-    """Expenses whose name contains ``text`` (ignoring case), in ``category`` (exactly),."""
+    """Expenses whose name contains ``text`` (ignoring case), in ``category`` (exactly) and the time window."""
     return op.search_expenses(_books(spark, books_dir).expenses, text, category, window, as_of)
 
 
@@ -378,3 +412,28 @@ def paginate_expenses(spark, books_dir, page=d.PAGE, size=d.PAGE_SIZE, text=d.SE
     """(id, position, page_count) of one page of the expense search, newest first."""
     return op.paginate_expenses(_books(spark, books_dir).expenses, page, size, text=text,
                                 category=category, window=window, as_of=as_of)
+
+
+def stock_summary(spark, books_dir) -> DataFrame:
+    """Received quantity per stock item, largest first."""
+    return op.stock_summary(_books(spark, books_dir).stock)
+
+
+def stock_totals(spark, books_dir) -> DataFrame:
+    """Number of distinct stock items and the total quantity received."""
+    return op.stock_totals(_books(spark, books_dir).stock)
+
+
+def stock_valuation(spark, books_dir, as_of=d.BALANCE_AS_OF) -> DataFrame:
+    """Inventory at cost on a date, per item and in total."""
+    return op.stock_valuation(_books(spark, books_dir).stock_items, as_of)
+
+
+def target_bands(spark, books_dir) -> DataFrame:
+    """Staff sales targets banded by the achievement percentage typed in."""
+    return op.target_bands(_books(spark, books_dir).employee_targets)
+
+
+def budget_listing(spark, books_dir) -> DataFrame:
+    """Budget lines by year, account and version."""
+    return op.budget_listing(_books(spark, books_dir).budget)

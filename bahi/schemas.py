@@ -86,7 +86,13 @@ SCHEMAS: dict[str, T.StructType] = {
         "amount money, quantity int, gst_percentage pct, payment_type str, doc_date date,"
         "details str"
     ),
-    # Optional tables: stock receipts, staff targets and budget lines.
+    # One row of settings; books without it get the defaults.
+    "tax_settings": _struct(
+        "id id, business_name str, gstin str, pan str, tax_period str, financial_year_start date,"
+        "gst_filing_due_date int, default_tax_rate_id id, created_at ts, updated_at ts"
+    ),
+    # Stock receipts and lots, staff targets and budget lines.
+    "stock_items": _struct("id id, item_name str, quantity int, rate money, date_added date"),
     "stock": _struct("id id, item_name str, quantity int, added_at ts"),
     "employee_targets": _struct(
         "id id, name str, target_per_year int, target_per_month int,"

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 from bahi.schemas import SCHEMAS
+from bahi.sources.store import read_or_empty
 
 
 class SchemaMismatch(ValueError):
@@ -76,6 +77,12 @@ class Books:
                                             strict=self.strict)
         return self._frames[name]
 
+    def table_or_empty(self, name: str) -> DataFrame:
+        """A table that the books may lack."""
+        if name in self._frames:
+            return self._frames[name]
+        return read_or_empty(self.spark, table_path(self.root, name), SCHEMAS[name])
+
     def replace(self, **frames: DataFrame) -> "Books":
         """A copy of these books with some tables replaced by new versions."""
         merged = dict(self._frames)

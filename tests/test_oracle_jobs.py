@@ -12,6 +12,7 @@ from tests.oracle import assert_same, bag, sql_text
 WRITERS = {
     "load_books": bookkeeping.load_books,
     "post_documents": bookkeeping.post_documents,
+    "rebuild_ledger": bookkeeping.rebuild_ledger,
     "settle_payments": bookkeeping.settle_payments,
     "post_payments": bookkeeping.post_payments,
     "apply_document_changes": bookkeeping.apply_document_changes,

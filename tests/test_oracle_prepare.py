@@ -8,7 +8,7 @@ from tests.oracle import assert_same, sql_text
 QUERIES = ["conform_documents", "validate_documents", "check_keys", "payment_terms",
            "audit_bill_pricing", "price_purchases", "prepare_expenses", "stamp_documents",
            "backfill_totals", "backfill_paid", "prepare_filings", "seed_default_rates",
-           "default_listings", "latest_sales", "salary_slips", "expense_kpis",
+           "default_listings", "latest_sales", "double_entries", "stock_summary", "stock_totals", "stock_valuation", "target_bands", "salary_slips", "expense_kpis",
            "expenses_by_category", "expense_categories", "search_expenses", "paginate_expenses"]
 
 
