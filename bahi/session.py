@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import tempfile
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -59,6 +60,14 @@ def checkpointed(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
+def stored(df: DataFrame) -> DataFrame:
+    """``df`` written once to a new table in the shared folder: smaller than a checkpoint, and read by column."""
+    spark = df.sparkSession
+    path = f"{shared_dir(spark)}/bahi/stored/{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
+
+
 def small_side(stored: DataFrame, rows: int = 200_000) -> DataFrame:
     """A stored table for a join: broadcast if it has few rows, else left for Spark to shuffle and split."""
     return F.broadcast(stored) if stored.count() <= rows else stored
