@@ -5,10 +5,11 @@ Signature coordinate k is the smallest value, under the second permutation turne
 set's places. One table serves all coordinates: those of a shingle are neighbours in it.
 
 Documents with equal sets become one node. Runs of coordinates (bands) put similar nodes into
-common buckets, one more bit of each coordinate rules out most unlike pairs, and every
-remaining link is confirmed on the full sets. Buckets are joined in two steps, so that a group
-of many thousand copies never expands into all its pairs: first each node with its bucket's
-leader; then only what this left apart, against everything in its buckets.
+common buckets. Every link is confirmed on the full sets, in two steps, so that a group of many
+thousand copies never expands into all its pairs: first each node meets the leader of each of its
+buckets; then only what this left apart meets the rest of its buckets. That happens inside tasks, a
+block of a bucket at a time: one more bit of each coordinate rules out most unlike pairs, and a task
+gives out one row for each node with the partners left to compare.
 """
 
 from __future__ import annotations
@@ -19,11 +20,11 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from bahi.llm.components import connected_components
-from bahi.session import checkpointed, small_side
+from bahi.session import small_side, stored
 
 WORDS = 5
 PERCENT = 75
@@ -33,8 +34,9 @@ _CIRCLE = 1 << 20
 _SKETCH = COORDINATES // 64
 # Bits of two sketches differ with probability (1 - similarity) / 2; six deviations above that.
 _DIFFERENT_BITS = 64 + 45
-# About how many sets, and shingles in them, one side of a tile holds while links are confirmed.
-_BLOCK_SETS, _BLOCK_SHINGLES = 128, 1 << 19
+# About how many sets, and shingles in them, a task holds while others are compared with them.
+_BLOCK_SETS, _BLOCK_SHINGLES = 256, 1 << 20
+_SLICE = 500  # texts worked on at once
 
 SKETCHES = ("doc_id long, n_shingles long, set_a long, set_b long, bands array<long>, "
             + ", ".join(f"bits{i} long" for i in range(_SKETCH)))
@@ -122,8 +124,8 @@ def sketches(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> Dat
 
     def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for start in range(0, batch.num_rows, 1000):
-                part = batch.slice(start, 1000)
+            for start in range(0, batch.num_rows, _SLICE):
+                part = batch.slice(start, _SLICE)
                 columns = list(zip(*[_sketch(t.as_py()) for t in part.column(1)], strict=True))
                 yield pa.RecordBatch.from_arrays(
                     [part.column(0), *[pa.array(c, pa.list_(pa.int64()) if i == 3 else pa.int64())
@@ -133,49 +135,43 @@ def sketches(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> Dat
     return docs.select(F.col(doc_id).cast("long"), F.col(text).cast("string")).mapInArrow(sketch, SKETCHES)
 
 
-def _alike(left: str, right: str) -> Column:
-    """Whether two sketches may belong to sets as similar as asked; sets of too unlike sizes cannot be."""
-    different = sum((F.bit_count(F.col(f"{left}.bits{i}").bitwiseXOR(F.col(f"{right}.bits{i}")))
-                     for i in range(_SKETCH)), F.lit(0))
-    sizes = F.col(f"{left}.n_shingles"), F.col(f"{right}.n_shingles")
-    return (100 * F.least(*sizes) >= PERCENT * F.greatest(*sizes)) & (different <= _DIFFERENT_BITS)
+def _in_places(rows: DataFrame) -> DataFrame:
+    """The rows brought together by ``home`` and ``block``; at each place those that wait come before those that ask."""
+    return rows.repartition("home", "block").sortWithinPartitions("home", "block", "asks")
 
 
-def confirmed(pairs: DataFrame, docs: DataFrame, doc_id: str, text: str) -> DataFrame:
-    """The distinct pairs ``a``, ``b`` whose full shingle sets are similar enough.
+def confirmed(asked: DataFrame, docs: DataFrame, doc_id: str, text: str) -> DataFrame:
+    """The links ``a``, ``b`` whose full shingle sets are similar enough.
 
-    ``home`` is a bucket both sides share. The sets of a home are parted into blocks, and its
-    pairs into tiles, one for each two blocks. A set travels once to each of its tiles instead of
-    once for each pair, and a tile holds few sets, however many texts resemble each other.
+    ``asked`` has places (``home``, ``block``) where nodes wait (``partners`` null) and others ask for
+    some of them. A set travels once to each of its places, however many partners it has there.
     """
-    tile = ["home", "block_a", "block_b"]
-    sides = checkpointed(pairs.select("home", F.inline(F.array(
-        F.struct(F.lit(True).alias("first"), F.col("a").alias("node")),
-        F.struct(F.lit(False).alias("first"), F.col("b").alias("node"))))).distinct())
-    ids = checkpointed(sides.select(F.col("node").alias("__id")).distinct())
+    place = ["home", "block"]
+    asked = stored(asked)
+    ids = stored(asked.select(F.col("node").alias("__id")).distinct())
 
     def shingle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            sets = [shingle_set(t.as_py()) for t in batch.column(1)]
-            yield pa.RecordBatch.from_arrays(
-                [batch.column(0), pa.array([len(s) for s in sets], pa.int64()), pa.array([s.tobytes() for s in sets], pa.binary())],
-                names=["node", "size", "shingles"])
+            for start in range(0, batch.num_rows, _SLICE):
+                part = batch.slice(start, _SLICE)
+                sets = [shingle_set(t.as_py()).tobytes() for t in part.column(1)]
+                yield pa.RecordBatch.from_arrays([part.column(0), pa.array(sets, pa.binary())], names=["node", "shingles"])
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        here, block = None, {}
+        here, waiting = None, {}
         for batch in batches:
             found: list[tuple[int, int]] = []
-            places = zip(*[batch.column(name).to_pylist() for name in tile], strict=True)
-            for place, node, partners, shingles in zip(places, batch.column("node").to_pylist(), batch.column("partners").to_pylist(),
-                                                       batch.column("shingles"), strict=True):
+            for home, block, node, partners, shingles in zip(*[batch.column(c).to_pylist() for c in (*place, "node", "partners")], batch.column("shingles"), strict=True):
                 own = np.frombuffer(shingles.as_buffer(), np.uint64)
-                if place != here:
-                    here, block = place, {}
+                if (home, block) != here:
+                    here, waiting = (home, block), {}
                 if partners is None:
-                    block.setdefault(node, []).append(own)
+                    waiting[node] = own.copy()
                     continue
-                others = [(b, s) for b in partners for s in block.get(b, ())]
-                if others:
+                for start in range(0, len(partners), _BLOCK_SETS):
+                    others = [(b, waiting[b]) for b in partners[start:start + _BLOCK_SETS] if b in waiting]
+                    if not others:
+                        continue
                     sizes, flat = np.array([len(s) for _, s in others]), np.concatenate([s for _, s in others])
                     same = own[np.minimum(np.searchsorted(own, flat), len(own) - 1)] == flat
                     common = np.add.reduceat(same, np.cumsum(sizes) - sizes, dtype=np.int64)
@@ -183,19 +179,48 @@ def confirmed(pairs: DataFrame, docs: DataFrame, doc_id: str, text: str) -> Data
                     found += [(node, others[i][0]) for i in np.flatnonzero(alike)]
             yield pa.RecordBatch.from_arrays([pa.array([f[i] for f in found], pa.int64()) for i in (0, 1)], names=["a", "b"])
 
-    sets = checkpointed(docs.select(F.col(doc_id).cast("long").alias("__id"), F.col(text)).join(small_side(ids), "__id", "left_semi")
-                        .mapInArrow(shingle, "node long, size long, shingles binary").where("size > 0"))
-    share = F.greatest(F.lit(1 / _BLOCK_SETS), F.col("size") / _BLOCK_SHINGLES)
-    blocks = checkpointed(sides.join(sets.select("node", "size"), "node").groupBy("home").agg(
-        *[F.ceil(F.sum(F.when(F.col("first") == side, share).otherwise(0.0))).alias(name)
-          for name, side in (("blocks_a", True), ("blocks_b", False))]))
-    placed = checkpointed(pairs.join(small_side(blocks), "home").select(
-        "home", F.pmod(F.xxhash64("a"), "blocks_a").alias("block_a"), F.pmod(F.xxhash64("b"), "blocks_b").alias("block_b"), "a", "b"))
-    asking = placed.groupBy(*tile, F.col("a").alias("node")).agg(F.collect_list("b").alias("partners"))
-    asked = placed.select(*tile, F.col("b").alias("node")).distinct().withColumn("partners", F.lit(None).cast("array<long>"))
-    rows = (asking.unionByName(asked).join(sets.select("node", "shingles"), "node").repartition(*tile)
-            .sortWithinPartitions(*tile, F.col("partners").isNotNull()))
-    return checkpointed(rows.mapInArrow(compare, "a long, b long").distinct())
+    sets = stored(docs.select(F.col(doc_id).cast("long").alias("__id"), F.col(text).cast("string")).join(small_side(ids), "__id", "left_semi")
+                  .mapInArrow(shingle, "node long, shingles binary").where("length(shingles) > 0"))
+    rows = asked.join(sets, "node").withColumn("asks", F.col("partners").isNotNull())
+    return stored(_in_places(rows).mapInArrow(compare, "a long, b long").distinct())
+
+
+def _candidates(members: DataFrame) -> DataFrame:
+    """What :func:`confirmed` has to compare among ``members``, who wait or ask in the blocks of their buckets.
+
+    Nodes of one component are linked already. A pair that shares several buckets is compared in the
+    first of them only, which the keys of both tell.
+    """
+
+    def meet(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        here, waiting, table, needed = None, [], None, set()
+        for batch in batches:
+            out: list[tuple] = []
+            columns = [batch.column(c).to_pylist() for c in ("home", "block", "band", "node", "component", "apart", "n_shingles", "asks")]
+            bits = np.stack([batch.column(f"bits{i}").to_numpy() for i in range(_SKETCH)], 1)
+            keys = batch.column("bands").flatten().to_numpy().reshape(-1, BANDS)
+            for row, (home, block, band, node, component, apart, size, asks) in enumerate(zip(*columns, strict=True)):
+                if (home, block) != here:
+                    here, waiting, table, needed = (home, block), [], None, set()
+                if not asks:
+                    waiting.append((node, component, apart, size, bits[row], keys[row]))
+                    continue
+                if not waiting:
+                    continue
+                table = table or [np.array(c) for c in zip(*waiting, strict=True)]
+                nodes, components, parted, sizes, sketched, bands = table
+                near = np.flatnonzero((components != component) & (~parted | (nodes < node))
+                                      & (100 * np.minimum(sizes, size) >= PERCENT * np.maximum(sizes, size)))
+                near = near[np.bitwise_count((sketched[near] ^ bits[row]).view(np.uint64)).sum(1) <= _DIFFERENT_BITS]
+                partners = nodes[near[(bands[near] == keys[row]).argmax(1) == band]].tolist()
+                if partners:
+                    out.append((home, block, node, partners))
+                    out += [(home, block, partner, None) for partner in partners if partner not in needed]
+                    needed.update(partners)
+            yield pa.RecordBatch.from_arrays([pa.array([o[i] for o in out], t) for i, t in enumerate((pa.int64(), pa.int32(), pa.int64(), pa.list_(pa.int64())))],
+                                             names=["home", "block", "node", "partners"])
+
+    return _in_places(members).mapInArrow(meet, "home long, block int, node long, partners array<long>")
 
 
 def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
@@ -204,42 +229,49 @@ def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text")
     Texts are linked when 100 x common shingles >= 75 x all shingles of both; a component is
     named by its smallest id, which is the one that stays. Texts without words are linked with
     nothing. Rows with one id count as one document; rows without id are never linked and stay.
+    A pair right at the threshold shares no band, and is not seen, about once in a million pairs;
+    more alike ones are missed far more rarely still.
     """
-    traits = ["n_shingles", *[f"bits{i}" for i in range(_SKETCH)]]
-    all_rows = checkpointed(sketches(docs, doc_id, text))
-    nodes = checkpointed(all_rows.where("n_shingles > 0 and doc_id is not null").groupBy("set_a", "set_b")
-                         .agg(F.min("doc_id").alias("node"), F.count("*").alias("copies"),
-                              *[F.first(c).alias(c) for c in ("bands", *traits)]))
-    members = nodes.select("node", "copies", *traits, F.posexplode("bands").alias("band", "key"))
+    sketch = [f"bits{i}" for i in range(_SKETCH)]
+    all_rows = stored(sketches(docs, doc_id, text))
+    nodes = stored(all_rows.where("n_shingles > 0 and doc_id is not null").groupBy("set_a", "set_b")
+                   .agg(F.min("doc_id").alias("node"), F.count("*").alias("copies"), *[F.first(c).alias(c) for c in ("bands", "n_shingles", *sketch)]))
+    # Narrow rows find the buckets with several members; keys and sketches join only what is left of them.
+    tasks = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    members = (nodes.select("node", "copies", "n_shingles", F.posexplode("bands").alias("band", "key"))
+               .select("node", "copies", "n_shingles", "band", F.xxhash64("band", "key").alias("home")).repartition(tasks, "home"))
     # The leader of a bucket is the set with most copies, which near copies are most often made of.
-    leaders = checkpointed(members.groupBy("band", "key").agg(
-        F.count("*").alias("size"), F.max(F.struct("copies", -F.col("node"), *traits)).alias("best"))
-        .where("size > 1").select("band", "key", (-F.col("best")["col2"]).alias("leader"), *[F.col("best")[b].alias(b) for b in traits]))
-    near_leader = checkpointed(
-        members.alias("m").join(leaders.alias("l"), ["band", "key"]).where((F.col("node") != F.col("leader")) & _alike("m", "l"))
-        .groupBy(F.col("leader").alias("a"), F.col("node").alias("b")).agg(F.min("key").alias("home")))
-    links = confirmed(near_leader, docs, doc_id, text)
+    leaders = (members.groupBy("home").agg(F.count("*").alias("members"), F.max(F.struct("copies", (-F.col("node")).alias("less"))).alias("best"))
+               .where("members > 1").select("home", "members", (-F.col("best.less")).alias("leader")))
+    shared = stored(members.drop("copies").join(leaders, "home"))
+
+    led = shared.where("node <> leader").select("leader", "node").distinct()
+    traits = nodes.select("node", "n_shingles", *sketch)
+    leading = traits.select(F.col("node").alias("leader"), F.col("n_shingles").alias("l_shingles"), *[F.col(b).alias(f"l_{b}") for b in sketch])
+    different = sum((F.bit_count(F.col(b).bitwiseXOR(F.col(f"l_{b}"))) for b in sketch), F.lit(0))
+    alike = (100 * F.least("n_shingles", "l_shingles") >= PERCENT * F.greatest("n_shingles", "l_shingles")) & (different <= _DIFFERENT_BITS)
+    near = stored(led.join(traits, "node").join(leading, "leader").where(alike).select(F.col("leader").alias("home"), "node"))
+    crowds = near.groupBy("home").agg(F.ceil(F.count("*") / 4096).alias("blocks"))
+    asking = near.join(crowds, "home").select("home", F.pmod(F.xxhash64("node"), "blocks").cast("int").alias("block"), "node", F.array("home").alias("partners"))
+    leaders_wait = asking.select("home", "block", F.col("home").alias("node"), F.lit(None).cast("array<long>").alias("partners")).distinct()
+    links = confirmed(asking.unionByName(leaders_wait), docs, doc_id, text)
     joined = connected_components(links)
 
-    # What is still apart from its bucket's leader meets all others of the bucket.
-    shared = (members.join(leaders.select("band", "key", "leader"), ["band", "key"])
-              .join(joined, "node", "left").withColumn("component", F.coalesce("component", "node")))
-    leading = joined.toDF("leader", "leading")
-    shared = checkpointed(shared.join(leading, "leader", "left")
-                          .withColumn("main", F.col("component") == F.coalesce("leading", "leader"))
-                          .select("band", "key", "node", "component", "main", *traits))
-    apart = shared.where("not main")
-    pairs = (apart.alias("m").join(shared.alias("l"), ["band", "key"])
-             .where((F.col("m.component") != F.col("l.component")) & (F.col("l.main") | (F.col("m.node") < F.col("l.node")))
-                    & _alike("m", "l"))
-             .groupBy(F.least("m.node", "l.node").alias("a"), F.greatest("m.node", "l.node").alias("b"))
-             .agg(F.min("key").alias("home")))
-    tried = near_leader.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
-    more = confirmed(checkpointed(pairs.join(tried, ["a", "b"], "left_anti")), docs, doc_id, text)
+    # What is still apart from its bucket's leader meets the others of the bucket, if there are any.
+    parted = stored(shared.where("members > 2").join(joined, "node", "left").withColumn("component", F.coalesce("component", "node"))
+                    .join(joined.toDF("leader", "leading"), "leader", "left").where("node <> leader")
+                    .select("home", "band", "node", "n_shingles", "component", (F.col("component") != F.coalesce("leading", "leader")).alias("apart")))
+    share = F.greatest(F.lit(1 / _BLOCK_SETS), F.col("n_shingles") / _BLOCK_SHINGLES)
+    open_buckets = parted.groupBy("home").agg(F.ceil(F.sum(share)).cast("int").alias("blocks"), F.max("apart").alias("open"), F.count("*").alias("left")).where("open and left > 1")
+    left = parted.join(open_buckets.select("home", "blocks"), "home")
+    waits = left.withColumn("block", F.pmod(F.xxhash64("node"), "blocks").cast("int")).withColumn("asks", F.lit(False))
+    asks = left.where("apart").withColumn("block", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))).withColumn("asks", F.lit(True))
+    met = waits.unionByName(asks).drop("blocks").join(nodes.select("node", "bands", *sketch), "node")
+    more = confirmed(_candidates(met), docs, doc_id, text)
     components = connected_components(links.union(more))
 
-    named = checkpointed(nodes.select("set_a", "set_b", "node").join(components, "node", "left")
-                         .select("set_a", "set_b", F.coalesce("component", "node").alias("component_id")))
+    named = stored(nodes.select("set_a", "set_b", "node").join(components, "node", "left")
+                   .select("set_a", "set_b", F.coalesce("component", "node").alias("component_id")))
     return (all_rows.select("doc_id", "n_shingles", "set_a", "set_b").join(named, ["set_a", "set_b"], "left")
             .select("doc_id", "n_shingles",
                     F.when(F.col("doc_id").isNotNull(), F.coalesce("component_id", "doc_id")).alias("component_id"))
@@ -248,5 +280,5 @@ def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text")
 
 def drop_near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
     """The first document of each component, with all columns."""
-    dropped = checkpointed(near_duplicates(docs, doc_id, text).where("not kept").select(F.col("doc_id").alias("__dropped")).distinct())
+    dropped = stored(near_duplicates(docs, doc_id, text).where("not kept").select(F.col("doc_id").alias("__dropped")).distinct())
     return docs.join(small_side(dropped), F.col(doc_id) == F.col("__dropped"), "left_anti")
