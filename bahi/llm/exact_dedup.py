@@ -14,7 +14,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from bahi.session import checkpointed, small_side
+from bahi.session import small_side, stored
 
 # A chunk has 512 characters or more and ends before a vowel, two consonants of the first and
 # second half of the alphabet, and a vowel; text without such a place is cut at 8192 characters.
@@ -80,8 +80,28 @@ def copy_groups(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
         "doc_id", "keep_id", "group_size", F.col("doc_id").eqNullSafe(F.col("keep_id")).alias("kept"), *(carry or {}))
 
 
+def text_key(text: Column) -> Column:
+    """A hash that, with a document's id, names its row."""
+    return F.xxhash64(F.coalesce(text, F.lit("")))
+
+
+def without_rows(docs: DataFrame, dropped: DataFrame, doc_id: str, text: str, anti: bool = True) -> DataFrame:
+    """``docs`` without the rows whose id and text are named in ``dropped`` (``doc_id``, ``text_key``), or (not ``anti``) only these."""
+    names = small_side(dropped.select(F.col("doc_id").alias("__doc_id"), F.col("text_key").alias("__text_key")))
+    return docs.join(names, F.col(doc_id).eqNullSafe(F.col("__doc_id")) & (text_key(F.col(text)) == F.col("__text_key")), "left_anti" if anti else "left_semi")
+
+
 def drop_copies(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
-    """The documents without copies, with all their columns. Rows without an id stay."""
-    dropped = checkpointed(copy_groups(docs, doc_id, text).where("not kept and doc_id is not null")
-                           .select(F.col("doc_id").alias("__dropped")).distinct())
-    return docs.join(small_side(dropped), F.col(doc_id) == F.col("__dropped"), "left_anti")
+    """One document of each group of equal texts, with all its columns.
+
+    Rows are told apart by id and text, so rows with one id and different texts are judged each on
+    its own, and of fully repeated rows one stays. Null is an id like others.
+    """
+    judged = stored(copy_groups(docs, doc_id, text, carry={"text_key": text_key(F.col(text))}).where("group_size > 1")
+                    .groupBy("doc_id", "text_key", "kept").agg(F.count(F.lit(1)).alias("rows")))
+    stay = without_rows(docs, judged.where("not kept"), doc_id, text)
+    again = judged.where("kept and rows > 1")
+    if again.isEmpty():
+        return stay
+    one_each = without_rows(docs, again, doc_id, text, anti=False).dropDuplicates([doc_id, text])
+    return without_rows(stay, again, doc_id, text).unionByName(one_each)

@@ -22,13 +22,14 @@ BLOCK = 1 << 17  # bytes
 
 def learn_dictionaries(labelled: DataFrame, samples: int = 384, sample_chars: int = 400,
                        lang: str = "lang", text: str = "text") -> dict[str, bytes]:
-    """Raw-content dictionaries by language, of up to ``samples`` texts' first ``sample_chars`` characters.
+    """Raw-content dictionaries by language, of passages of ``sample_chars`` characters from up to ``samples`` texts.
 
-    The sample is fixed by the hash of the texts: one text for each of ``samples`` hash cells.
-    Rows without a language or text teach nothing.
+    The sample is fixed by the hash of the texts: one text for each of ``samples`` hash cells, and a
+    passage from anywhere in it. Rows without a language or text teach nothing.
     """
-    excerpt = F.substring(F.col(text), 1, sample_chars)
-    order = F.xxhash64(excerpt)
+    order = F.xxhash64(F.col(text))
+    start = F.pmod(order, F.greatest(F.length(text) - sample_chars, F.lit(0)) + 1).cast("int") + 1
+    excerpt = F.substring(F.col(text), start, F.lit(sample_chars))
     chosen = (labelled.where(F.col(lang).isNotNull() & F.col(text).isNotNull())
               .select(F.col(lang).alias("lang"), excerpt.alias("excerpt"), order.alias("order"),
                       F.pmod(order, F.lit(samples)).alias("cell"))
@@ -62,6 +63,26 @@ def predict(text: str | None, compressors: list) -> tuple[str, float]:
     return sizes[0][1], 1 - sizes[0][0] / sizes[1][0]
 
 
+def _judge(texts, compressors: list, least_margin: float) -> list[tuple[str, float, bool]]:
+    found = [predict(t.as_py(), compressors) for t in texts]
+    return [(name, score, name != UNKNOWN and score >= least_margin) for name, score in found]
+
+
+def with_known_language(docs: DataFrame, dictionaries: dict[str, bytes], text: str = "text", level: int = 6,
+                        least_margin: float = 0.002) -> DataFrame:
+    """The documents that :func:`identify_language` accepts, with all their columns, whatever these are named.
+
+    Only the texts pass through Python.
+    """
+    known = tuple(sorted(dictionaries.items()))
+
+    @F.arrow_udf("boolean")
+    def accepted(texts: pa.Array) -> pa.Array:
+        return pa.array([a for _, _, a in _judge(texts, _compressors(known, level), least_margin)], pa.bool_())
+
+    return docs.where(accepted(F.col(text)))
+
+
 def identify_language(docs: DataFrame, dictionaries: dict[str, bytes], text: str = "text", level: int = 6,
                       least_margin: float = 0.002, carry: list[str | Column] | None = None) -> DataFrame:
     """``carry`` columns (all by default) with ``lang_pred``, ``score`` and ``accepted``.
@@ -77,9 +98,8 @@ def identify_language(docs: DataFrame, dictionaries: dict[str, bytes], text: str
     def identify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         compressors = _compressors(known, level)
         for batch in batches:
-            found = [predict(t.as_py(), compressors) for t in batch.column(batch.num_columns - 1)]
-            extra = [pa.array([f[0] for f in found], pa.string()), pa.array([f[1] for f in found], pa.float64()),
-                     pa.array([f[0] != UNKNOWN and f[1] >= least_margin for f in found], pa.bool_())]
+            found = _judge(batch.column(batch.num_columns - 1), compressors, least_margin)
+            extra = [pa.array([f[i] for f in found], t) for i, t in enumerate((pa.string(), pa.float64(), pa.bool_()))]
             yield pa.RecordBatch.from_arrays([*batch.columns[:-1], *extra], names=names)
 
     schema = kept.select("*", F.lit("").alias("lang_pred"), F.lit(0.0).alias("score"), F.lit(True).alias("accepted")).schema

@@ -24,6 +24,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from bahi.llm.components import connected_components
+from bahi.llm.exact_dedup import text_key, without_rows
 from bahi.session import small_side, stored
 
 WORDS = 5
@@ -38,7 +39,7 @@ _DIFFERENT_BITS = 64 + 45
 _BLOCK_SETS, _BLOCK_SHINGLES = 256, 1 << 20
 _SLICE = 500  # texts worked on at once
 
-SKETCHES = ("doc_id long, n_shingles long, set_a long, set_b long, bands array<long>, "
+SKETCHES = ("doc_id long, text_key long, n_shingles long, set_a long, set_b long, bands array<long>, "
             + ", ".join(f"bits{i} long" for i in range(_SKETCH)))
 
 
@@ -120,7 +121,7 @@ def _sketch(text: str | None) -> tuple:
 
 
 def sketches(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
-    """Set size, set name, band keys and one-bit sketch of every document."""
+    """Text key, set size, set name, band keys and one-bit sketch of every document."""
 
     def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -128,11 +129,11 @@ def sketches(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> Dat
                 part = batch.slice(start, _SLICE)
                 columns = list(zip(*[_sketch(t.as_py()) for t in part.column(1)], strict=True))
                 yield pa.RecordBatch.from_arrays(
-                    [part.column(0), *[pa.array(c, pa.list_(pa.int64()) if i == 3 else pa.int64())
+                    [part.column(0), part.column(2), *[pa.array(c, pa.list_(pa.int64()) if i == 3 else pa.int64())
                                        for i, c in enumerate(columns)]],
-                    names=["doc_id", "n_shingles", "set_a", "set_b", "bands", *[f"bits{i}" for i in range(_SKETCH)]])
+                    names=["doc_id", "text_key", "n_shingles", "set_a", "set_b", "bands", *[f"bits{i}" for i in range(_SKETCH)]])
 
-    return docs.select(F.col(doc_id).cast("long"), F.col(text).cast("string")).mapInArrow(sketch, SKETCHES)
+    return docs.select(F.col(doc_id).cast("long"), F.col(text).cast("string"), text_key(F.col(text))).mapInArrow(sketch, SKETCHES)
 
 
 def _in_places(rows: DataFrame) -> DataFrame:
@@ -140,7 +141,7 @@ def _in_places(rows: DataFrame) -> DataFrame:
     return rows.repartition("home", "block").sortWithinPartitions("home", "block", "asks")
 
 
-def confirmed(asked: DataFrame, docs: DataFrame, doc_id: str, text: str) -> DataFrame:
+def confirmed(asked: DataFrame, nodes: DataFrame, docs: DataFrame, doc_id: str, text: str) -> DataFrame:
     """The links ``a``, ``b`` whose full shingle sets are similar enough.
 
     ``asked`` has places (``home``, ``block``) where nodes wait (``partners`` null) and others ask for
@@ -148,7 +149,8 @@ def confirmed(asked: DataFrame, docs: DataFrame, doc_id: str, text: str) -> Data
     """
     place = ["home", "block"]
     asked = stored(asked)
-    ids = stored(asked.select(F.col("node").alias("__id")).distinct())
+    rows = stored(nodes.join(asked.select("node").distinct(), "node", "left_semi").select(
+        F.col("node").alias("__node"), F.col("first_id").alias("__id"), F.col("text_key").alias("__key")))
 
     def shingle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -179,8 +181,8 @@ def confirmed(asked: DataFrame, docs: DataFrame, doc_id: str, text: str) -> Data
                     found += [(node, others[i][0]) for i in np.flatnonzero(alike)]
             yield pa.RecordBatch.from_arrays([pa.array([f[i] for f in found], pa.int64()) for i in (0, 1)], names=["a", "b"])
 
-    sets = stored(docs.select(F.col(doc_id).cast("long").alias("__id"), F.col(text).cast("string")).join(small_side(ids), "__id", "left_semi")
-                  .mapInArrow(shingle, "node long, shingles binary").where("length(shingles) > 0"))
+    texts = docs.select(F.col(doc_id).cast("long").alias("__id"), text_key(F.col(text)).alias("__key"), F.col(text).cast("string").alias("__text"))
+    sets = stored(texts.join(small_side(rows), ["__id", "__key"]).select("__node", "__text").mapInArrow(shingle, "node long, shingles binary"))
     rows = asked.join(sets, "node").withColumn("asks", F.col("partners").isNotNull())
     return stored(_in_places(rows).mapInArrow(compare, "a long, b long").distinct())
 
@@ -224,18 +226,24 @@ def _candidates(members: DataFrame) -> DataFrame:
 
 
 def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
-    """One row per document: ``doc_id``, ``n_shingles``, ``component_id`` and ``kept``.
+    """One row per document: ``doc_id``, ``n_shingles``, ``component_id``, ``kept`` and ``text_key``.
 
     Texts are linked when 100 x common shingles >= 75 x all shingles of both; a component is
     named by its smallest id, which is the one that stays. Texts without words are linked with
-    nothing. Rows with one id count as one document; rows without id are never linked and stay.
+    nothing. Rows that share an id are judged each by its text; rows without id are never linked and stay.
     A pair right at the threshold shares no band, and is not seen, about once in a million pairs;
     more alike ones are missed far more rarely still.
     """
     sketch = [f"bits{i}" for i in range(_SKETCH)]
     all_rows = stored(sketches(docs, doc_id, text))
+    first = F.min(F.struct("doc_id", "text_key"))
     nodes = stored(all_rows.where("n_shingles > 0 and doc_id is not null").groupBy("set_a", "set_b")
-                   .agg(F.min("doc_id").alias("node"), F.count("*").alias("copies"), *[F.first(c).alias(c) for c in ("bands", "n_shingles", *sketch)]))
+                   .agg(first["doc_id"].alias("first_id"), first["text_key"].alias("text_key"), F.count("*").alias("copies"),
+                        *[F.first(c).alias(c) for c in ("bands", "n_shingles", *sketch)]))
+    # A node bears its first document's id. Where one id has several texts, their nodes get names of their own.
+    several = stored(nodes.groupBy(F.col("first_id").alias("__several")).agg(F.count("*").alias("n")).where("n > 1").select("__several"))
+    nodes = nodes.join(small_side(several), F.col("first_id") == F.col("__several"), "left").withColumn(
+        "node", F.when(F.col("__several").isNull(), F.col("first_id")).otherwise(F.xxhash64("set_a", "set_b"))).drop("__several")
     # Narrow rows find the buckets with several members; keys and sketches join only what is left of them.
     tasks = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     members = (nodes.select("node", "copies", "n_shingles", F.posexplode("bands").alias("band", "key"))
@@ -254,7 +262,7 @@ def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text")
     crowds = near.groupBy("home").agg(F.ceil(F.count("*") / 4096).alias("blocks"))
     asking = near.join(crowds, "home").select("home", F.pmod(F.xxhash64("node"), "blocks").cast("int").alias("block"), "node", F.array("home").alias("partners"))
     leaders_wait = asking.select("home", "block", F.col("home").alias("node"), F.lit(None).cast("array<long>").alias("partners")).distinct()
-    links = confirmed(asking.unionByName(leaders_wait), docs, doc_id, text)
+    links = confirmed(asking.unionByName(leaders_wait), nodes, docs, doc_id, text)
     joined = connected_components(links)
 
     # What is still apart from its bucket's leader meets the others of the bucket, if there are any.
@@ -267,18 +275,17 @@ def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text")
     waits = left.withColumn("block", F.pmod(F.xxhash64("node"), "blocks").cast("int")).withColumn("asks", F.lit(False))
     asks = left.where("apart").withColumn("block", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))).withColumn("asks", F.lit(True))
     met = waits.unionByName(asks).drop("blocks").join(nodes.select("node", "bands", *sketch), "node")
-    more = confirmed(_candidates(met), docs, doc_id, text)
+    more = confirmed(_candidates(met), nodes, docs, doc_id, text)
     components = connected_components(links.union(more))
 
-    named = stored(nodes.select("set_a", "set_b", "node").join(components, "node", "left")
-                   .select("set_a", "set_b", F.coalesce("component", "node").alias("component_id")))
-    return (all_rows.select("doc_id", "n_shingles", "set_a", "set_b").join(named, ["set_a", "set_b"], "left")
-            .select("doc_id", "n_shingles",
-                    F.when(F.col("doc_id").isNotNull(), F.coalesce("component_id", "doc_id")).alias("component_id"))
-            .withColumn("kept", F.col("doc_id").eqNullSafe(F.col("component_id"))))
+    reached = stored(nodes.select("set_a", "set_b", "node", "first_id").join(components, "node", "left").withColumn("component", F.coalesce("component", "node")))
+    named = reached.join(reached.groupBy("component").agg(F.min("first_id").alias("component_id")), "component").select("set_a", "set_b", "component_id")
+    return (all_rows.select("doc_id", "text_key", "n_shingles", "set_a", "set_b").join(named, ["set_a", "set_b"], "left")
+            .withColumn("component_id", F.when(F.col("doc_id").isNotNull(), F.coalesce("component_id", "doc_id")))
+            .select("doc_id", "n_shingles", "component_id", F.col("doc_id").eqNullSafe(F.col("component_id")).alias("kept"), "text_key"))
 
 
 def drop_near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
-    """The first document of each component, with all columns."""
-    dropped = stored(near_duplicates(docs, doc_id, text).where("not kept").select(F.col("doc_id").alias("__dropped")).distinct())
-    return docs.join(small_side(dropped), F.col(doc_id) == F.col("__dropped"), "left_anti")
+    """The first document of each component, with all columns. Rows are told apart by id and text."""
+    dropped = near_duplicates(docs, doc_id, text).where("not kept").select("doc_id", "text_key").distinct()
+    return without_rows(docs, stored(dropped), doc_id, text)

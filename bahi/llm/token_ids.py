@@ -42,8 +42,8 @@ class WordEncoder:
     def __init__(self, path: str, remember: int = 1_500_000):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs a task for each core
         self.tokenizer = Tokenizer.from_file(path)
-        # Texts are data: a special token's name inside one is ordinary text.
-        self.tokenizer.encode_special_tokens = True
+        # The library looks for these in a whole text before anything else.
+        self.named = [token.content for token in self.tokenizer.get_added_tokens_decoder().values()]
         self.dtype = np.dtype(np.uint16 if self.tokenizer.get_vocab_size() <= 1 << 16 else np.uint32)
         self.keeps_space = bool(self._ids("\n"))
         # Between words of a joined text: a character with one id of its own.
@@ -61,7 +61,12 @@ class WordEncoder:
     def _pack(self, ids) -> bytes:
         return array(self.dtype.char, ids).tobytes()
 
+    def _names_token(self, text: str) -> bool:
+        return any(name in text for name in self.named)
+
     def _words(self, text: str) -> list[str]:
+        if self._names_token(text):
+            return [text]
         if not self.keeps_space:
             return text.replace("\n", " ").split(" ")
         if "\0" in text or _INSIDE_SPACES.search(text):
@@ -89,6 +94,9 @@ class WordEncoder:
         """Ids of new words; those with white space or the mark inside are encoded one by one."""
         new, alone, joined = {}, [], []
         for word in words:
+            if self._names_token(word):
+                alone.append(word)
+                continue
             ids = self._letters_and_marks(word)
             if ids is not None:
                 new[word] = ids
