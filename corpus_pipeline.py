@@ -1,7 +1,8 @@
 """From raw documents to packed training sequences, stage by stage.
 
 Each stage takes (spark, docs, folder) and returns a DataFrame; all but the last return
-documents with their columns. ``run`` writes every stage's result to the shared folder and
+documents with their columns, whatever further ones there are and however they are named. An empty
+table gives empty results. ``run`` writes every stage's result to the shared folder and
 reads it again, so a lost executor never repeats earlier stages.
 """
 
@@ -17,24 +18,23 @@ from bahi.session import shared_dir
 
 
 def known_language(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Documents whose language is recognised."""
-    found = language.identify_language(docs, language.learn_dictionaries(docs))
-    return found.where("accepted").select(*docs.columns)
+    """Documents whose language is recognised; a null text and one without letters have none."""
+    return language.with_known_language(docs, language.learn_dictionaries(docs))
 
 
 def without_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """One document of each group of equal texts."""
+    """One document of each group of equal texts, told apart by id and text, so repeated ids do no harm."""
     return exact_dedup.drop_copies(docs)
 
 
 def without_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """One document of each group of near-duplicates."""
+    """One document of each group of near-duplicates. A document without id is never dropped."""
     return near_dedup.drop_near_duplicates(docs)
 
 
 def mixed_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Every document once, and documents of smaller sources up to a quarter of them twice."""
-    return mixing.mix_sources(docs, repetitions=1.25).select(*docs.columns)
+    return mixing.mix_sources(docs, repetitions=1.25, names=("__pass", "__order")).select(*docs.columns)
 
 
 def packed_sequences(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
