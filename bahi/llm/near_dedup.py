@@ -36,7 +36,7 @@ _SKETCH = COORDINATES // 64
 # Bits of two sketches differ with probability (1 - similarity) / 2; six deviations above that.
 _DIFFERENT_BITS = 64 + 45
 # About how many sets, and shingles in them, a task holds while others are compared with them.
-_BLOCK_SETS, _BLOCK_SHINGLES = 256, 1 << 20
+_BLOCK_SETS, _BLOCK_SHINGLES = 1024, 1 << 20
 _SLICE = 500  # texts worked on at once
 
 SKETCHES = ("doc_id long, text_key long, n_shingles long, set_a long, set_b long, bands array<long>, "
