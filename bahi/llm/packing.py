@@ -19,6 +19,8 @@ from pyspark.sql import functions as F
 from bahi.llm.token_ids import word_encoder
 
 PIECES = ("doc_id long, start long, length long, doc_tokens long, sequence_id long, offset long, ids binary")
+# Words whose ids a worker remembers while it packs: about 200 bytes each.
+REMEMBER = 500_000
 
 
 class OpenWindows:
@@ -91,7 +93,7 @@ def pack_documents(docs: DataFrame, tokenizer: str, window: int = 2048, end_id:
                 first + max(number) + 1)
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = word_encoder(tokenizer)
+        encoder = word_encoder(tokenizer, REMEMBER)
         width, end = encoder.dtype.itemsize, np.asarray([end_id], encoder.dtype).tobytes()
         # The task's number in the high bits keeps sequences of different tasks apart.
         sequence = TaskContext.get().partitionId() << 40

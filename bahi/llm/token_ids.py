@@ -128,6 +128,6 @@ class WordEncoder:
 
 
 @lru_cache(maxsize=4)
-def word_encoder(path: str) -> WordEncoder:
+def word_encoder(path: str, remember: int = 1_500_000) -> WordEncoder:
     """One encoder for each file and Python process, shared by the tasks that run in it."""
-    return WordEncoder(path)
+    return WordEncoder(path, remember)
