@@ -21,6 +21,7 @@ from bahi.llm.token_ids import word_encoder
 PIECES = ("doc_id long, start long, length long, doc_tokens long, sequence_id long, offset long, ids binary")
 # Words whose ids a worker remembers while it packs: about 200 bytes each.
 REMEMBER = 500_000
+_SLICE = 1000  # texts read, or pieces given out, at once
 
 
 class OpenWindows:
@@ -82,15 +83,16 @@ def pack_documents(docs: DataFrame, tokenizer: str, window: int = 2048, end_id:
     little-endian unsigned 32-bit integers. Rows that repeat an id are packed each on its own.
     """
 
-    def place(pieces: list[tuple], first: int) -> tuple[pa.RecordBatch, int]:
+    def place(pieces: list[tuple], first: int) -> Iterator[pa.RecordBatch]:
+        """The pieces with their places, in short batches; returns the next free sequence number."""
         number, offset = best_fit_decreasing([p[2] for p in pieces], window)
-        ids = [np.frombuffer(p[4], p[5]).astype("<u4").tobytes() for p in pieces]
-        columns = list(zip(*[p[:4] for p in pieces], strict=True))
-        arrays = [pa.array(c, pa.int64()) for c in columns]
-        arrays += [pa.array([first + n for n in number], pa.int64()), pa.array(offset, pa.int64()),
-                   pa.array(ids, pa.binary())]
-        return (pa.RecordBatch.from_arrays(arrays, names=["doc_id", "start", "length", "doc_tokens", "sequence_id", "offset", "ids"]),
-                first + max(number) + 1)
+        for at in range(0, len(pieces), _SLICE):
+            part = pieces[at:at + _SLICE]
+            arrays = [pa.array(c, pa.int64()) for c in zip(*[p[:4] for p in part], strict=True)]
+            arrays += [pa.array([first + n for n in number[at:at + _SLICE]], pa.int64()), pa.array(offset[at:at + _SLICE], pa.int64()),
+                       pa.array([np.frombuffer(p[4], p[5]).astype("<u4").tobytes() for p in part], pa.binary())]
+            yield pa.RecordBatch.from_arrays(arrays, names=["doc_id", "start", "length", "doc_tokens", "sequence_id", "offset", "ids"])
+        return first + max(number) + 1
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = word_encoder(tokenizer, REMEMBER)
@@ -98,7 +100,7 @@ def pack_documents(docs: DataFrame, tokenizer: str, window: int = 2048, end_id:
         # The task's number in the high bits keeps sequences of different tasks apart.
         sequence = TaskContext.get().partitionId() << 40
         pieces, held = [], 0
-        for batch in batches:
+        for batch in (b.slice(at, _SLICE) for b in batches for at in range(0, b.num_rows, _SLICE)):
             for row_id, ids in zip(batch.column(0).to_pylist(), encoder.encode(batch.column(1).to_pylist()), strict=True):
                 ids += end
                 tokens = len(ids) // width
@@ -107,10 +109,9 @@ def pack_documents(docs: DataFrame, tokenizer: str, window: int = 2048, end_id:
                     pieces.append((row_id, start, len(part) // width, tokens, part, encoder.dtype))
                     held += len(part) // width
                     if held >= group_tokens:
-                        out, sequence = place(pieces, sequence)
-                        yield out
+                        sequence = yield from place(pieces, sequence)
                         pieces, held = [], 0
         if pieces:
-            yield place(pieces, sequence)[0]
+            yield from place(pieces, sequence)
 
     return docs.select(F.col(doc_id).cast("long"), F.col(text).cast("string")).mapInArrow(pack, PIECES)

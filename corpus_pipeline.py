@@ -17,8 +17,14 @@ from bahi.llm import exact_dedup, language, mixing, near_dedup, packing
 from bahi.session import shared_dir
 
 
+def _short_batches(spark: SparkSession) -> None:
+    """Send texts to Python a thousand at a time: Spark's usual ten thousand are a large buffer in every task."""
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", 1000)
+
+
 def known_language(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents whose language is recognised; a null text and one without letters have none."""
+    _short_batches(spark)
     return language.with_known_language(docs, language.learn_dictionaries(docs))
 
 
@@ -29,6 +35,7 @@ def without_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFra
 
 def without_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """One document of each group of near-duplicates. A document without id is never dropped."""
+    _short_batches(spark)
     return near_dedup.drop_near_duplicates(docs)
 
 
@@ -39,6 +46,7 @@ def mixed_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFram
 
 def packed_sequences(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """The documents' token ids in windows of 2048."""
+    _short_batches(spark)
     return packing.pack_documents(docs, os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
 
 
