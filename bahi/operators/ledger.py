@@ -219,7 +219,7 @@ def post_payments(books, kinds=DOC_KINDS) -> DataFrame:
 
 # ---------------------------------------------------------------- L2, L3: document changes
 
-_CHANGE_FIELDS = ["party_name", "amount", "quantity", "gst_percentage", "payment_type",
+CHANGE_FIELDS = ["party_name", "amount", "quantity", "gst_percentage", "payment_type",
                   "doc_date", "details"]
 
 
@@ -230,7 +230,7 @@ def latest_changes(changes: DataFrame) -> DataFrame:
     no de-duplication pass is needed; the aggregate combines partially per task.
     """
     order = F.when(F.col("op") == "update", F.struct("changed_at", "change_id"))
-    values = F.struct(*_CHANGE_FIELDS)
+    values = F.struct(*CHANGE_FIELDS)
     return changes.groupBy("kind", "document_id").agg(
         F.bool_or(F.col("op") == "delete").alias("deleted"),
         F.max_by(values, order).alias("__latest"))
@@ -245,29 +245,26 @@ def changed_documents(books, kinds=DOC_KINDS) -> DataFrame:
     return resolve_changes(books, latest_changes(books.document_changes), kinds)
 
 
+def edited_values(v: Column) -> dict[str, Column]:
+    """What an edit with the fields ``v`` makes of a document of the row's ``kind``."""
+    is_bill = F.col("kind") == "bill"
+    credit = v["payment_type"] == "Credit"
+    rate = F.when(F.col("kind").isin("bill", "billed_purchase"), v["gst_percentage"]).cast(PCT)
+    total = F.when(is_bill, money(v["amount"] + bill_gst(v["amount"], rate))).otherwise(v["amount"])
+    return {"party_name": v["party_name"], "amount": v["amount"], "quantity": v["quantity"], "gst_percentage": rate,
+            "total_amount": money(total),
+            "payment_type": F.when(credit, F.lit("Credit")).otherwise(F.lit("Cash")),
+            "payment_status": F.when(credit, F.lit("Pending")).otherwise(F.lit("Paid")),
+            "doc_date": v["doc_date"], "details": v["details"]}
+
+
 def resolve_changes(books, latest: DataFrame, kinds=DOC_KINDS) -> DataFrame:
     """Resolve aggregated changes (see :func:`latest_changes`) against the existing documents."""
     docs = all_documents(books, ["id"], kinds).withColumnRenamed("id", "document_id")
     known = latest.join(docs, ["kind", "document_id"], "left_semi")
-    v = F.col("__latest")
-    alive = ~F.col("deleted")
-
-    def keep(c: Column) -> Column:
-        return F.when(alive, c)
-
-    is_bill = F.col("kind") == "bill"
-    rated = F.col("kind").isin("bill", "billed_purchase")
-    credit = v["payment_type"] == "Credit"
-    rate = F.when(rated, v["gst_percentage"]).cast(PCT)
-    total = F.when(is_bill, money(v["amount"] + bill_gst(v["amount"], rate))).otherwise(v["amount"])
-    return known.select(
-        "kind", "document_id", "deleted",
-        keep(v["party_name"]).alias("party_name"), keep(v["amount"]).alias("amount"),
-        keep(v["quantity"]).alias("quantity"), keep(rate).alias("gst_percentage"),
-        keep(money(total)).alias("total_amount"),
-        keep(F.when(credit, F.lit("Credit")).otherwise(F.lit("Cash"))).alias("payment_type"),
-        keep(F.when(credit, F.lit("Pending")).otherwise(F.lit("Paid"))).alias("payment_status"),
-        keep(v["doc_date"]).alias("doc_date"), keep(v["details"]).alias("details"))
+    values = edited_values(F.col("__latest"))
+    return known.select("kind", "document_id", "deleted",
+                        *[F.when(~F.col("deleted"), value).alias(name) for name, value in values.items()])
 
 
 # Stored column of each conformed change field, per kind (None: the kind has no such column).

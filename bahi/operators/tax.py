@@ -22,9 +22,9 @@ from pyspark.sql import functions as F
 from bahi.functions.money import as_gross, gross, money, pct_of, round_money, sum0
 from bahi.functions.numbering import number_rows
 from bahi.functions.periods import (
-    filing_period, fiscal_year_from, in_period, month_key, month_period, on_days, to_date)
+    day_of, filing_period, fiscal_year_from, in_period, month_key, month_period, on_days, to_date)
 from bahi.functions.text import eq_ci
-from bahi.schemas import FILING_TYPES, MONEY, RATE_TYPES
+from bahi.schemas import FILING_TYPES, MONEY, RATE, RATE_TYPES
 from bahi.session import small_side
 
 
@@ -348,6 +348,36 @@ def gstr3b(tax_transactions: DataFrame, tax_rates: DataFrame, month: str, as_of=
             .orderBy("__part", F.col("__rate").asc_nulls_first()).drop("__part", "__rate"))
 
 
+# ---------------------------------------------------------------- building the tax fact
+
+def tax_facts(books) -> DataFrame:
+    """Tax rows of bills (collected), billed purchases and expenses (paid), with the rate in force on their day.
+
+    Rows without a date or tax are left out. Of several fitting rates the one with the smallest id
+    counts. The rates of one percentage and type come as one list, so no document is repeated by the join.
+    """
+    def facts(table: DataFrame, kind: str, side: str, taxable: str, tax: Column, rated: bool = True) -> DataFrame:
+        rate, rate_type = F.lit(None), F.lit(None)
+        if rated:
+            rate, rate_type = F.col("gst_percentage"), F.when(F.upper(F.trim("gst_type")) == "IGST", "IGST").otherwise("GST")
+        return table.select(
+            F.lit(side).alias("transaction_type"), F.lit(kind).alias("reference_type"), F.col("id").alias("reference_id"),
+            money(F.coalesce(F.col(taxable), F.lit(0))).alias("taxable_amount"), money(tax).alias("tax_amount"),
+            day_of(table, "date").alias("date"), rate.cast(RATE).alias("__rate"), rate_type.cast("string").alias("__type"))
+
+    rows = (facts(books.bills, "Bill", "Collected", "basic_amount", F.col("gst_amount"))
+            .unionByName(facts(books.billed_purchases, "Purchase", "Paid", "amount", round_money(pct_of("amount", "gst_percentage"))))
+            .unionByName(facts(books.expenses, "Expense", "Paid", "amount", F.col("gst"), rated=False))
+            .where("date is not null and tax_amount is not null"))
+    rates = (books.tax_rates.where("is_active").groupBy(F.col("rate").alias("__rate"), F.col("type").alias("__type"))
+             .agg(F.sort_array(F.collect_list(F.struct("id", "hsn_code", "effective_from", "effective_to"))).alias("__rates")))
+    fitting = F.filter("__rates", lambda r: (r["effective_from"] <= F.col("date"))
+                       & (r["effective_to"].isNull() | (r["effective_to"] >= F.col("date"))))
+    return (rows.join(rates, ["__rate", "__type"], "left").withColumn("__fits", F.get(fitting, F.lit(0)))
+            .select("transaction_type", "reference_type", "reference_id", F.col("__fits.id").alias("tax_rate_id"),
+                    "taxable_amount", "tax_amount", F.col("__fits.hsn_code").alias("hsn_code"), "date"))
+
+
 # ---------------------------------------------------------------- T14 to T19: rates and filings
 
 def active_rates(tax_rates: DataFrame, as_of) -> DataFrame:

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from bahi.functions.periods import resolve_period
 from bahi.operators import accounts as ac
+from bahi.operators import history
 from bahi.operators import ledger as lg
 from bahi.operators import operations as op
 from bahi.operators import prepare as pr
@@ -437,3 +438,8 @@ def target_bands(spark, books_dir) -> DataFrame:
 def budget_listing(spark, books_dir) -> DataFrame:
     """Budget lines by year, account and version."""
     return op.budget_listing(_books(spark, books_dir).budget)
+
+
+def return_amendments(spark, books_dir) -> DataFrame:
+    """Invoices changed or deleted after their GST return was filed, with filed and current figures."""
+    return history.return_amendments(_books(spark, books_dir))

@@ -17,6 +17,8 @@ WRITERS = {
     "post_payments": bookkeeping.post_payments,
     "apply_document_changes": bookkeeping.apply_document_changes,
     "delete_documents": bookkeeping.delete_documents,
+    "document_history": bookkeeping.document_history,
+    "build_tax_facts": bookkeeping.build_tax_facts,
     "generate_filing": bookkeeping.generate_filing,
     "upsert_records": bookkeeping.upsert_records,
     "gst_return_exports": publishing.gst_return_exports,
