settle_payments: whole documents are shuffled once instead of twice

Symptom: settle_payments shuffled more than five times what it read.
Evidence: On 0.05 GB of books 240 of 280 shuffled MB were whole document rows, sent once by id to join the settled terms and once more by month to be written.
Fix: The narrow settled terms look up the months of their documents and go to where these are written, so one shuffle of the documents serves the join and the writing, which also needs no sort of its own.
Effect: at 1 GB of input CPU 716 -> 762 s, shuffle 2.86 -> 1.73 GB, spill 0.00 -> 0.00 GB, read 0.72 -> 0.81 GB, longest task 7 -> 11 s, peak JVM execution memory of a task 294 -> 294 MB; at 6 GB of input CPU 1780 -> 1855 s, shuffle 17.24 -> 10.47 GB, spill 0.00 -> 0.00 GB, read 4.26 -> 4.76 GB, longest task 17 -> 17 s, peak JVM execution memory of a task 1309 -> 1309 MB; with hot keys, at 1 GB of input CPU 658 -> 786 s, shuffle 2.85 -> 1.72 GB, spill 0.00 -> 0.00 GB, read 0.72 -> 0.80 GB, longest task 6 -> 11 s, peak JVM execution memory of a task 294 -> 294 MB.

@@ -17,6 +17,7 @@ from bahi.operators.documents import (
     PAYMENT_NOUN, PAYMENT_REFERENCE, PAYMENT_TEXT, POSTING_SIDE, all_documents)
 from bahi.schemas import DOC_KINDS, PCT
 from bahi.session import checkpointed
+from bahi.sources.store import places
 
 
 def by_kind(kind_col: Column, mapping: dict[str, str]) -> Column:
@@ -186,11 +187,20 @@ def settle_totals(books, totals: DataFrame, kinds=DOC_KINDS, settle_gross: bool
 
 
 def apply_settlement(table: DataFrame, kind: str, settled: DataFrame) -> DataFrame:
-    """A new version of one document table with settled terms; other documents unchanged."""
+    """A new version of one document table with settled terms; other documents unchanged.
+
+    ``table`` has the ``business_month`` it is written by, which must not be null. The narrow settled
+    terms look up the months of their documents and go where these are written. So whole documents
+    are shuffled once, for the join and for the writing, within :func:`bahi.session.joins_keep_places`.
+    """
     mine = settled.filter(F.col("kind") == kind).select(
         F.col("document_id").alias("__sid"), F.col("paid_amount").alias("__paid"),
         F.col("payment_status").alias("__status"), F.col("payment_type").alias("__type"))
-    joined = table.join(mine, table["id"] == mine["__sid"], "left")
+    months = table.select(F.col("id").alias("__sid"), F.col("business_month").alias("__month")).repartition("__sid").distinct()
+    here, there = places("business_month", "id"), places("__month", "__sid")
+    same_place = [a == b for a, b in zip(here, there, strict=True)]
+    joined = table.repartition(*here).join(mine.join(months, "__sid").repartition(*there),
+                                           [*same_place, F.col("id") == F.col("__sid")], "left")
     hit = F.col("__sid").isNotNull()
     out = (joined.withColumn("paid_amount", F.when(hit, F.col("__paid")).otherwise(F.col("paid_amount")))
            .withColumn("payment_status", F.when(hit, F.col("__status")).otherwise(F.col("payment_status")))

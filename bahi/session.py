@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -32,6 +34,21 @@ def build_session(master: str | None = None, app_name: str = "bahi", **conf: str
     return builder.getOrCreate()
 
 
+@contextmanager
+def joins_keep_places(spark: SparkSession) -> Iterator[None]:
+    """Within this block, joins leave rows where ``repartition`` put them if both sides are dealt by some of the join keys.
+
+    Spark otherwise shuffles such sides again by all keys. The results are the same either way.
+    """
+    key = "spark.sql.requireAllClusterKeysForCoPartition"
+    before = spark.conf.get(key)
+    spark.conf.set(key, "false")
+    try:
+        yield
+    finally:
+        spark.conf.set(key, before)
+
+
 def shared_dir(spark: SparkSession) -> str:
     """The folder that every executor and the driver can reach, the same in every session.
 

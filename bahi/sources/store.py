@@ -13,7 +13,7 @@ import uuid
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -32,16 +32,22 @@ def run_folder(spark: SparkSession, job: str, out_dir: str | None = None) -> str
     return f"{(out_dir or f'{shared_dir(spark)}/bahi').rstrip('/')}/{job}/run={run_name()}"
 
 
+def places(partition_by: str, key: str) -> list[Column]:
+    """What rows are dealt by before they are written: their partition column and a salt from ``key``."""
+    return [F.col(partition_by), F.pmod(F.xxhash64(key), F.lit(_SALTS))]
+
+
 def write_table(df: DataFrame, path: str, partition_by: str | None = None, key: str | None = None,
                 fmt: str = "parquet", options: dict | None = None) -> DataFrame:
     """Write ``df`` to the new folder ``path`` and return what was written, also when it is empty.
 
     With ``partition_by`` rows are dealt by that column and a salt from ``key``, so a task writes
-    few partition folders and a busy partition is still shared by several tasks.
+    few partition folders and a busy partition is still shared by several tasks. Spark leaves this
+    shuffle out for rows that lie in these :func:`places` already.
     """
     rows = df
     if partition_by:
-        rows = df.repartition(F.col(partition_by), F.pmod(F.xxhash64(key or df.columns[0]), F.lit(_SALTS)))
+        rows = df.repartition(*places(partition_by, key or df.columns[0]))
     writer = rows.write.mode("errorifexists").format(fmt).options(**(options or {}))
     if partition_by:
         writer = writer.partitionBy(partition_by)

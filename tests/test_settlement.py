@@ -5,9 +5,13 @@ from decimal import Decimal
 
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from bahi.operators import ledger as lg
-from tests.books import books
+from bahi.plans import bookkeeping
+from bahi.session import joins_keep_places
+from bahi.sources.store import places
+from tests.books import books, table
 
 D = Decimal
 T0 = dt.datetime(2025, 4, 1, 10, 0)
@@ -97,3 +101,31 @@ def test_timeline_matches_each_step_of_the_fold(spark, cents, total_cents):
     steps = [r["paid_after"] for r in lg.payment_timeline(b).orderBy("paid_at", "payment_id").collect()]
     expected = [_fold(total, D(0), amounts[: k + 1]) for k in range(len(amounts))]
     assert steps == expected
+
+
+def _settled(spark, *ids):
+    return spark.createDataFrame([("bill", i, D("5.00"), "Partially Paid", "Credit") for i in ids],
+                                 "kind string, document_id long, paid_amount decimal(18,2), payment_status string, payment_type string")
+
+
+def test_new_versions_keep_undated_repeated_and_unpaid_documents(spark, scratch):
+    may = T0 + dt.timedelta(days=40)
+    rows = [_credit_bill() | {"id": i, "date": date} for i, date in
+            [(1, T0), (2, None), (3, T0), (3, may), (4, may), (5, None)]]
+    payments = [_payments(["40"], i)[0] | {"document_id": i} for i in (1, 2, 3)]
+    for name, frame in books(spark, bills=rows, payments=payments)._frames.items():
+        frame.write.parquet(f"{scratch}/in/{name}.parquet")
+    bookkeeping.settle_payments(spark, f"{scratch}/in", out_dir=f"{scratch}/out")
+    got = spark.read.parquet(f"{scratch}/out/settle_payments/*/bills.parquet").select("id", "date", "paid_amount", "payment_status").collect()
+    # Both documents under id 3 are settled, and each takes the terms of both.
+    part = (D("40.00"), "Partially Paid")
+    expected = [(1, T0, *part), (2, None, *part), *[(3, day, *part) for day in (T0, T0, may, may)], (4, may, None, "Pending"), (5, None, None, "Pending")]
+    assert sorted(map(str, map(tuple, got))) == sorted(map(str, expected))
+
+
+def test_whole_documents_are_shuffled_once(spark):
+    bills = table(spark, "bills", [_credit_bill()]).withColumn("business_month", F.coalesce(F.date_format("date", "yyyy-MM"), F.lit("")))
+    written = lg.apply_settlement(bills, "bill", _settled(spark, 1).hint("merge")).repartition(*places("business_month", "id"))
+    with joins_keep_places(spark):
+        plan = written._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning(business_month") == 1 and "hashpartitioning(id" not in plan
