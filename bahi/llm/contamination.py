op12_prefix_join_contamination: short texts are looked through together, for half the CPU time

Symptom: op12_prefix_join_contamination used 325 CPU seconds a GB, nearly all of them in Python.
Evidence: For every text it looked up shingles of one, two and three words although all windows had shingles of three, added a table as long as all shingles for each of these lengths, and spent a fixed cost on each step over the few words of a text.
Fix: Only the lengths that the windows have are looked up, only shingles that occur are counted, and neighbouring short texts of up to 64 KB are looked through at once. Longer texts are still taken one by one.
Effect, together with 3 more commits on this code: at 0.6 GB of input CPU 452 -> 277 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 1.21 -> 1.21 GB, longest task 20 -> 8 s, peak JVM execution memory of a task 34 -> 34 MB; at 6 GB of input CPU 2879 -> 1128 s, shuffle 0.01 -> 0.01 GB, spill 0.00 -> 0.00 GB, read 12.07 -> 12.07 GB, longest task 47 -> 17 s, peak JVM execution memory of a task 34 -> 34 MB; with hot keys, at 0.6 GB of input CPU 338 -> 215 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.35 -> 0.35 GB, longest task 14 -> 5 s, peak JVM execution memory of a task 34 -> 34 MB.

@@ -10,8 +10,9 @@ words of that window-sized stretch are compared one by one.
 
 from __future__ import annotations
 
+from bisect import bisect_right
 from collections import defaultdict
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -28,6 +29,8 @@ IN_WORD = np.array([48 <= b < 58 or 97 <= b < 123 or b >= 128 for b in range(256
 # Windows compared by one worker, which holds about 300 bytes for each. Further windows make further blocks.
 BLOCK = 1 << 18
 _CHAINED = 4  # blocks whose workers run side by side
+# Bytes of short texts that are looked through together, since each step over words has a fixed cost.
+_TOGETHER = 1 << 16
 
 
 def _words(text: str | None) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
@@ -35,6 +38,28 @@ def _words(text: str | None) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.nda
     return data, *word_hashes(data, IN_WORD)
 
 
+def together(texts: Iterable[str | None]) -> Iterator[list[bytes]]:
+    """The texts' bytes, with A-Z in lower case, in groups of neighbours. A long text is a group of its own."""
+    group, size = [], 0
+    for text in texts:
+        data = lower_bytes(text).tobytes()
+        if group and size + len(data) >= _TOGETHER:
+            yield group
+            group, size = [], 0
+        group.append(data)
+        size += len(data) + 1
+    if group:
+        yield group
+
+
+def _group_words(group: list[bytes]) -> tuple[tuple, np.ndarray]:
+    """The words of a group as those of one text, and the number of each text's first word, with the number of all at the end."""
+    data = np.frombuffer(b" ".join(group), np.uint8)
+    words = word_hashes(data, IN_WORD)
+    begins = np.cumsum([0, *[len(text) + 1 for text in group]])
+    return (data, *words), np.searchsorted(words[0], begins)
+
+
 def _stretch(text: tuple, start: int, length: int) -> bytes:
     """The ``length`` words from number ``start`` on, with one space between."""
     data, starts, ends, _ = text
@@ -63,18 +88,26 @@ def item_windows(items: DataFrame, item_id: str, text: str, window: int) -> Data
             .dropDuplicates(["item", "words"]))
 
 
-def _shingle_counts(docs: DataFrame, text: str, wanted: np.ndarray) -> dict[int, int]:
-    """How often each of the ``wanted`` shingles (sorted hashes) occurs in all documents."""
+def shingles_found(group: list[bytes], wanted: np.ndarray, lengths: list[int]) -> np.ndarray:
+    """Where in ``wanted`` (sorted hashes) the texts' shingles of these ``lengths`` are, once for each time they occur."""
+    words, first = _group_words(group)
+    text_of, found = np.repeat(np.arange(len(group)), np.diff(first)), []
+    for length in lengths:
+        runs = run_hashes(words[3], length).view(np.int64)
+        runs = runs[text_of[:len(runs)] == text_of[length - 1:]]  # without those that pass from one text to the next
+        at = np.minimum(np.searchsorted(wanted, runs), len(wanted) - 1)
+        found.append(at[wanted[at] == runs])
+    return np.concatenate(found)
+
+
+def _shingle_counts(docs: DataFrame, text: str, wanted: np.ndarray, lengths: list[int]) -> dict[int, int]:
+    """How often each of the ``wanted`` shingles (sorted hashes), which have these ``lengths``, occurs in all documents."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         found = np.zeros(len(wanted), np.int64)
         for batch in batches:
-            for content in batch.column(0):
-                hashes = _words(content.as_py())[3]
-                for length in range(1, SHINGLE + 1):  # the short ones are of items with few words
-                    runs = run_hashes(hashes, length).view(np.int64)
-                    at = np.minimum(np.searchsorted(wanted, runs), len(wanted) - 1)
-                    found += np.bincount(at[wanted[at] == runs], minlength=len(wanted)) if len(runs) else 0
+            for group in together(content.as_py() for content in batch.column(0)):
+                np.add.at(found, shingles_found(group, wanted, lengths), 1)
         some = np.flatnonzero(found)
         yield pa.RecordBatch.from_arrays([pa.array(wanted[some]), pa.array(found[some])], names=["shingle", "n"])
 
@@ -100,23 +133,24 @@ class Windows:
         self.windows = [f[1:] for f in found]
         self.shingle_lengths = sorted({min(SHINGLE, f[2]) for f in found})
 
-    def search(self, text: str | None) -> tuple[int, list[tuple[int, int]], set[str]]:
-        """The number of words, the stretches of words (start, end) that windows cover, and the items these belong to."""
-        words = _words(text)
-        total, covered, items = len(words[1]), set(), set()
+    def search(self, group: list[bytes]) -> list[tuple[int, list[tuple[int, int]], set[str]]]:
+        """For each text of a group the number of words, the stretches of words (start, end) that windows cover, and the items these belong to."""
+        words, first = _group_words(group)
+        first = first.tolist()
+        covered, items = [set() for _ in group], [set() for _ in group]
         for shingle in self.shingle_lengths:
             runs = run_hashes(words[3], shingle).view(np.int64)
-            first = np.searchsorted(self.rarest, runs)
-            for at in np.flatnonzero(self.rarest[np.minimum(first, len(self.rarest) - 1)] == runs).tolist():
-                window = int(first[at])
+            lowest = np.searchsorted(self.rarest, runs)
+            for at in np.flatnonzero(self.rarest[np.minimum(lowest, len(self.rarest) - 1)] == runs).tolist():
+                window, text = int(lowest[at]), bisect_right(first, at) - 1
                 while window < len(self.rarest) and self.rarest[window] == runs[at]:
                     place, length, wanted, holders = self.windows[window]
                     start = at - place
-                    if start >= 0 and start + length <= total and _stretch(words, start, length) == wanted:
-                        covered.add((start, start + length))
-                        items.update(holders)
+                    if start >= first[text] and start + length <= first[text + 1] and _stretch(words, start, length) == wanted:
+                        covered[text].add((start - first[text], start - first[text] + length))
+                        items[text].update(holders)
                     window += 1
-        return total, merged(covered), items
+        return [(first[i + 1] - first[i], merged(covered[i]), items[i]) for i in range(len(group))]
 
 
 def merged(spans) -> list[tuple[int, int]]:
@@ -138,8 +172,8 @@ def _searched(rows: DataFrame, windows: Windows, keep_text: bool) -> DataFrame:
         table = shared.value
         for batch in batches:
             totals, spans, items = [], [], []
-            for content, old_spans, old_items in zip(batch.column(1), batch.column(3).to_pylist(), batch.column(4).to_pylist(), strict=True):
-                total, found, holders = table.search(content.as_py())
+            searched = (result for group in together(content.as_py() for content in batch.column(1)) for result in table.search(group))
+            for (total, found, holders), old_spans, old_items in zip(searched, batch.column(3).to_pylist(), batch.column(4).to_pylist(), strict=True):
                 totals.append(total)
                 spans.append([{"start": a, "end": b} for a, b in merged([(s["start"], s["end"]) for s in old_spans] + found)])
                 items.append(sorted(holders.union(old_items)))
@@ -169,8 +203,9 @@ def find_items(docs: DataFrame, items: DataFrame, window: int = 10, doc_id: str
     for number in range(blocks):
         part = numbered.where((F.col("position") > number * block) & (F.col("position") <= (number + 1) * block)).collect()
         wanted = np.unique(np.array([s for row in part for s in row["shingles"]], np.int64))
+        lengths = sorted({min(SHINGLE, row["length"]) for row in part})  # windows of few words have short shingles
         last = number == blocks - 1
-        rows = _searched(rows, Windows(part, _shingle_counts(docs, text, wanted)), keep_text=not last)
+        rows = _searched(rows, Windows(part, _shingle_counts(docs, text, wanted, lengths)), keep_text=not last)
         if not last and number % _CHAINED == _CHAINED - 1:
             rows = checkpointed(rows)
     return rows.select("doc_id", "n_words", "spans", "items")

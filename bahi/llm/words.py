@@ -34,7 +34,9 @@ def lower_bytes(text: str | None) -> np.ndarray:
 
 def word_hashes(data: np.ndarray, in_word: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Start, end and hash of each maximal run of bytes whose value ``in_word`` (256 booleans) allows."""
-    edges = np.flatnonzero(np.diff(in_word[data], prepend=False, append=False))
+    inside = np.zeros(len(data) + 2, bool)
+    inside[1:-1] = in_word[data]
+    edges = np.flatnonzero(inside[1:] != inside[:-1])
     starts, ends = edges[::2], edges[1::2]
     up, down = _powers(1 << max(16, len(data).bit_length()))
     # A word's hash is a difference of one running polynomial, turned back to the word's start.

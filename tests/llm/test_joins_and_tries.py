@@ -5,10 +5,12 @@ import random
 import re
 from collections import Counter, defaultdict
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from bahi.llm import contamination, prefix_trie, spelling
+from bahi.llm.words import run_hashes
 
 
 def one_edit(word: str, letters: str) -> set[str]:
@@ -57,6 +59,17 @@ def test_no_words_give_no_groups(spark):
 WORD = re.compile(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+")
 
 
+def test_short_texts_are_looked_through_together_and_apart():
+    groups = list(contamination.together(["a B", None, "", "c a b c", "x" * 70_000, "b"]))
+    assert [len(group) for group in groups] == [4, 1, 1]
+    ab, bc = run_hashes(contamination._words("a b c")[3], 2).view(np.int64)
+    wanted = np.sort([ab, bc])
+    found = Counter(wanted[contamination.shingles_found(groups[0], wanted, [2])].tolist())
+    assert found == {ab: 2, bc: 1}  # the "b" and "c" of neighbouring texts make no shingle
+    windows = contamination.Windows([{"words": b"b c", "length": 2, "shingles": [bc], "item": "7"}], {})
+    assert windows.search(groups[0]) == [(2, [], set()), (0, [], set()), (0, [], set()), (4, [(2, 4)], {"7"})]
+
+
 def test_contamination_matches_brute_force(spark):
     rng = random.Random(4)
 
